@@ -1,0 +1,191 @@
+"""Plain-SQL statements of what the jobs return, for DuckDB over the landed tables.
+
+Each constant is one self-contained statement over views named after the
+landed tables (``price_bars``, ``macro_points`` ...). They state results
+independently of the Spark plans and serve as test oracles; doubles are
+compared with a tolerance. Constants are named after the job they describe.
+"""
+
+from __future__ import annotations
+
+# NaN is matched by its text form: DuckDB's isnan misses some NaN bit patterns
+# read from Parquet.
+# Stored prices -> cleaned bars -> returns -> volatility -> per-ticker regimes.
+PANEL_CTES = """
+bars AS (
+  SELECT ingest_seq, ticker, date,
+    CASE WHEN lower(CAST(open AS VARCHAR)) LIKE '%nan' THEN NULL ELSE open END AS open,
+    CASE WHEN lower(CAST(high AS VARCHAR)) LIKE '%nan' THEN NULL ELSE high END AS high,
+    CASE WHEN lower(CAST(low AS VARCHAR)) LIKE '%nan' THEN NULL ELSE low END AS low,
+    CASE WHEN lower(CAST(close AS VARCHAR)) LIKE '%nan' THEN NULL ELSE close END AS close,
+    CASE WHEN lower(CAST(adj_close AS VARCHAR)) LIKE '%nan' THEN NULL ELSE adj_close END AS adj_close,
+    volume
+  FROM price_bars
+),
+stored AS (
+  SELECT date, ticker, open, high, low, close, adj_close, volume FROM (
+    SELECT *, row_number() OVER (PARTITION BY ticker, date ORDER BY ingest_seq DESC) AS rn
+    FROM bars WHERE close IS NOT NULL
+  ) WHERE rn = 1
+),
+valid AS (
+  SELECT * FROM stored
+  WHERE high IS NOT NULL AND low IS NOT NULL AND low <= high
+    AND (open IS NULL OR open BETWEEN low AND high)
+    AND (close IS NULL OR close BETWEEN low AND high)
+),
+filled AS (
+  SELECT date, ticker,
+    last_value(open IGNORE NULLS) OVER w AS open,
+    last_value(high IGNORE NULLS) OVER w AS high,
+    last_value(low IGNORE NULLS) OVER w AS low,
+    last_value(close IGNORE NULLS) OVER w AS close,
+    last_value(adj_close IGNORE NULLS) OVER w AS adj_close,
+    last_value(volume IGNORE NULLS) OVER w AS volume
+  FROM valid
+  WINDOW w AS (PARTITION BY ticker ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+),
+clean AS (SELECT * FROM filled WHERE adj_close > 0),
+rets AS (
+  SELECT date, ticker,
+    adj_close / lag(adj_close) OVER p - 1 AS daily_return,
+    ln(adj_close / lag(adj_close) OVER p) AS log_return,
+    lag(adj_close) OVER p AS prev
+  FROM clean
+  WINDOW p AS (PARTITION BY ticker ORDER BY date)
+),
+returns AS (SELECT date, ticker, daily_return, log_return FROM rets WHERE prev IS NOT NULL),
+vol0 AS (
+  SELECT date, ticker, count(daily_return) OVER w30 AS n,
+    stddev_samp(daily_return) OVER w30 * sqrt(252) AS sd
+  FROM returns
+  WINDOW w30 AS (PARTITION BY ticker ORDER BY date ROWS BETWEEN 29 PRECEDING AND CURRENT ROW)
+),
+volatility AS (SELECT date, ticker, sd AS rolling_vol FROM vol0 WHERE n = 30),
+vranked AS (
+  SELECT ticker, rolling_vol AS v, row_number() OVER (PARTITION BY ticker ORDER BY rolling_vol) - 1 AS rk,
+    count(*) OVER (PARTITION BY ticker) AS n
+  FROM volatility
+),
+thr AS (SELECT ticker, {q33} AS lower, {q66} AS upper FROM vranked GROUP BY ticker, n),
+regimes AS (
+  SELECT v.date, v.ticker, v.rolling_vol,
+    CASE WHEN v.rolling_vol < t.lower THEN 'Normal' WHEN v.rolling_vol < t.upper THEN 'Elevated'
+         ELSE 'Stress' END AS regime
+  FROM volatility v JOIN thr t USING (ticker)
+)
+"""
+
+
+def quantile(num: int, den: int, v: str = "v", rk: str = "rk", n: str = "n") -> str:
+    """Aggregate expression: quantile ``num/den`` of ``v`` over a group ranked 0.. by ``rk``.
+
+    The position ``(n - 1) * num / den`` is split in integer arithmetic, so a
+    position that lands on a rank takes that value exactly.
+    """
+    scaled = f"(({n} - 1) * {num})"
+    k = f"({scaled} // {den})"
+    lo = f"max(CASE WHEN {rk} = {k} THEN {v} END)"
+    hi = f"coalesce(max(CASE WHEN {rk} = {k} + 1 THEN {v} END), {lo})"
+    frac = f"(CAST({scaled} % {den} AS DOUBLE) / CAST({den} AS DOUBLE))"
+    return f"(CASE WHEN {scaled} % {den} = 0 THEN {lo} ELSE {lo} + ({hi} - {lo}) * {frac} END)"
+
+
+def with_panel(select: str, extra: str = "") -> str:
+    """A statement over the panel CTEs, with optional extra CTEs after them."""
+    panel = PANEL_CTES.replace("{q33}", quantile(33, 100)).replace("{q66}", quantile(66, 100))
+    ctes = panel.strip() + ("," + extra.strip() if extra else "")
+    return "WITH " + ctes + "\n" + select.strip()
+
+
+PRICE_INGEST = with_panel("SELECT * FROM stored")
+RETURNS_REFRESH = with_panel("SELECT * FROM returns")
+VOLATILITY_REFRESH = with_panel("SELECT * FROM volatility")
+MARKET_VOLATILITY = with_panel("SELECT date, avg(rolling_vol) AS market_vol FROM volatility GROUP BY date")
+REGIME_COUNTS = with_panel(
+    "SELECT date, regime, count(*) AS ticker_count FROM regimes WHERE regime IS NOT NULL GROUP BY date, regime"
+)
+MARKET_OVERVIEW = with_panel(
+    """
+SELECT a.date, a.avg_rolling_vol, m.regime AS market_regime
+FROM (SELECT date, avg(rolling_vol) AS avg_rolling_vol FROM regimes GROUP BY date) a
+JOIN (
+  SELECT date, regime FROM (
+    SELECT date, regime, row_number() OVER (PARTITION BY date ORDER BY n DESC, regime) AS rn
+    FROM (SELECT date, regime, count(*) AS n FROM regimes WHERE regime IS NOT NULL GROUP BY date, regime)
+  ) WHERE rn = 1
+) m USING (date)
+"""
+)
+CURRENT_OVERVIEW = f"SELECT * FROM ({MARKET_OVERVIEW}) o WHERE o.date = (SELECT max(date) FROM ({MARKET_OVERVIEW}))"
+LATEST_VOLATILITY = with_panel(
+    """
+SELECT ticker, date, rolling_vol, regime FROM (
+  SELECT *, row_number() OVER (PARTITION BY ticker ORDER BY date DESC) AS rn FROM regimes
+) WHERE rn = 1
+"""
+)
+LATEST_REGIME = with_panel(
+    """
+SELECT date, regime, market_vol, ticker_count FROM (
+  SELECT date, regime, count(*) AS ticker_count, avg(rolling_vol) AS market_vol
+  FROM regimes WHERE date = (SELECT max(date) FROM regimes) GROUP BY date, regime
+) ORDER BY ticker_count DESC, regime ASC NULLS LAST LIMIT 1
+"""
+)
+GLOBAL_THRESHOLDS_CTE = f"""
+granked AS (
+  SELECT rolling_vol AS v, row_number() OVER (ORDER BY rolling_vol) - 1 AS rk, count(*) OVER () AS n FROM volatility
+),
+gthr AS (SELECT {quantile(33, 100)} AS lower, {quantile(66, 100)} AS upper FROM granked GROUP BY n)
+"""
+REGIME_THRESHOLDS = with_panel("SELECT lower, upper FROM gthr", GLOBAL_THRESHOLDS_CTE)
+GLOBAL_PERCENTILE_REGIMES = with_panel(
+    """
+SELECT v.date, v.ticker, v.rolling_vol,
+  CASE WHEN v.rolling_vol < g.lower THEN 'Normal' WHEN v.rolling_vol < g.upper THEN 'Elevated' ELSE 'Stress' END AS regime
+FROM volatility v, gthr g
+""",
+    GLOBAL_THRESHOLDS_CTE,
+)
+TICKER_SHARPE = with_panel(
+    """
+SELECT ticker, CASE WHEN stddev_samp(daily_return) > 0
+  THEN avg(daily_return) / stddev_samp(daily_return) * sqrt(252) END AS sharpe
+FROM returns GROUP BY ticker
+"""
+)
+CUMULATIVE_RETURNS = with_panel(
+    """
+SELECT ticker, date, exp(sum(ln(1 + daily_return)) OVER (PARTITION BY ticker ORDER BY date
+  ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)) AS growth
+FROM returns
+"""
+)
+TICKER_DRAWDOWN = with_panel(
+    """
+SELECT ticker, date, drawdown, min(drawdown) OVER (PARTITION BY ticker) AS max_drawdown FROM (
+  SELECT ticker, date, adj_close / max(adj_close) OVER (PARTITION BY ticker ORDER BY date
+    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) - 1 AS drawdown
+  FROM clean
+)
+"""
+)
+BAR_QUALITY_REPORT = with_panel(
+    """
+SELECT l.ticker, l.landed, l.no_close,
+  coalesce(s.stored, 0) AS stored, coalesce(s.invalid_range, 0) AS invalid_range,
+  coalesce(s.non_positive, 0) AS non_positive, coalesce(s.kept, 0) AS kept
+FROM (SELECT ticker, count(*) AS landed, count(*) FILTER (WHERE close IS NULL) AS no_close FROM bars GROUP BY ticker) l
+LEFT JOIN (
+  SELECT st.ticker, count(*) AS stored,
+    count(*) - count(v.ticker) AS invalid_range,
+    count(v.ticker) - count(c.ticker) AS non_positive,
+    count(c.ticker) AS kept
+  FROM stored st
+  LEFT JOIN valid v ON v.ticker = st.ticker AND v.date = st.date
+  LEFT JOIN clean c ON c.ticker = st.ticker AND c.date = st.date
+  GROUP BY st.ticker
+) s USING (ticker)
+"""
+)

@@ -189,3 +189,157 @@ LEFT JOIN (
 ) s USING (ticker)
 """
 )
+
+# Stock dimension, validated holdings and portfolio return series.
+NORM = "NULLIF(upper(regexp_replace({c}, '^\\s+|\\s+$', '', 'g')), '')"
+PORTFOLIO_CTES = f"""
+ulines AS (SELECT *, {NORM.format(c="ticker")} AS norm FROM universe_rows),
+uclass AS (
+  SELECT *, CASE WHEN norm IS NULL THEN 'missing_ticker'
+    WHEN count(*) OVER (PARTITION BY file_name, norm) > 1 THEN 'duplicate_ticker' END AS reason
+  FROM ulines
+),
+stocks AS (
+  SELECT ticker, name, sector, industry FROM (
+    SELECT norm AS ticker, name, sector, industry,
+      row_number() OVER (PARTITION BY norm ORDER BY universe_name, file_name, line_no) AS rn
+    FROM uclass WHERE reason IS NULL
+  ) WHERE rn = 1
+),
+hl AS (
+  SELECT portfolio_id, {NORM.format(c="ticker")} AS ticker, weight, submitted_at FROM portfolio_holdings
+  QUALIFY submitted_at = max(submitted_at) OVER (PARTITION BY portfolio_id)
+),
+hchk AS (
+  SELECT h.portfolio_id, h.submitted_at,
+    CASE WHEN p.portfolio_id IS NULL THEN 'unknown_portfolio'
+      WHEN count(DISTINCT h.ticker) < count(h.ticker) THEN 'duplicate_ticker'
+      WHEN abs(sum(h.weight) - 1) > 1.1e-5 THEN 'weights_not_one' END AS reason,
+    sum(h.weight) AS weight_sum
+  FROM hl h LEFT JOIN (SELECT DISTINCT portfolio_id FROM portfolios) p ON p.portfolio_id = h.portfolio_id
+  GROUP BY h.portfolio_id, h.submitted_at, p.portfolio_id
+),
+hcur AS (
+  SELECT portfolio_id, ticker, weight FROM hl
+  WHERE portfolio_id IN (SELECT portfolio_id FROM hchk WHERE reason IS NULL)
+),
+pdaily AS (
+  SELECT h.portfolio_id, r.date, sum(h.weight * r.daily_return) AS portfolio_return
+  FROM hcur h JOIN returns r ON r.ticker = h.ticker GROUP BY h.portfolio_id, r.date
+),
+cal AS (SELECT DISTINCT date FROM returns),
+pseries AS (
+  SELECT a.portfolio_id, c.date, coalesce(d.portfolio_return, 0.0) AS portfolio_return
+  FROM (SELECT DISTINCT portfolio_id FROM pdaily) a CROSS JOIN cal c
+  LEFT JOIN pdaily d ON d.portfolio_id = a.portfolio_id AND d.date = c.date
+),
+pgrowth AS (
+  SELECT portfolio_id, date, product(1 + portfolio_return) OVER (PARTITION BY portfolio_id ORDER BY date
+    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS g
+  FROM pseries
+),
+pdd AS (
+  SELECT portfolio_id, date, g / max(g) OVER (PARTITION BY portfolio_id ORDER BY date
+    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) - 1 AS drawdown
+  FROM pgrowth
+),
+ploss AS (
+  SELECT portfolio_id, -portfolio_return AS v,
+    row_number() OVER (PARTITION BY portfolio_id ORDER BY -portfolio_return) - 1 AS rk,
+    count(*) OVER (PARTITION BY portfolio_id) AS n
+  FROM pseries
+),
+pvar AS (
+  SELECT portfolio_id, {quantile(95, 100)} AS var_95, {quantile(99, 100)} AS var_99
+  FROM ploss GROUP BY portfolio_id, n
+),
+pcvar AS (
+  SELECT l.portfolio_id, max(q.var_95) AS var_95,
+    coalesce(avg(CASE WHEN l.v >= q.var_95 THEN l.v END), max(q.var_95)) AS cvar_95,
+    max(q.var_99) AS var_99,
+    coalesce(avg(CASE WHEN l.v >= q.var_99 THEN l.v END), max(q.var_99)) AS cvar_99
+  FROM ploss l JOIN pvar q ON q.portfolio_id = l.portfolio_id GROUP BY l.portfolio_id
+),
+prisk AS (
+  SELECT s.portfolio_id, last.date, s.volatility, c.var_95, c.cvar_95, c.var_99, c.cvar_99, s.sharpe, d.drawdown
+  FROM (
+    SELECT portfolio_id, stddev_samp(portfolio_return) * sqrt(252) AS volatility,
+      CASE WHEN stddev_samp(portfolio_return) > 0
+        THEN avg(portfolio_return) / stddev_samp(portfolio_return) * sqrt(252) END AS sharpe
+    FROM pseries GROUP BY portfolio_id
+  ) s
+  JOIN pcvar c ON c.portfolio_id = s.portfolio_id
+  JOIN (SELECT portfolio_id, min(drawdown) AS drawdown FROM pdd GROUP BY portfolio_id) d ON d.portfolio_id = s.portfolio_id
+  JOIN (SELECT portfolio_id, max(date) AS date FROM pdaily GROUP BY portfolio_id) last ON last.portfolio_id = s.portfolio_id
+),
+overview AS (
+  SELECT a.date, m.regime AS market_regime
+  FROM (SELECT DISTINCT date FROM regimes) a
+  JOIN (
+    SELECT date, regime FROM (
+      SELECT date, regime, row_number() OVER (PARTITION BY date ORDER BY n DESC, regime) AS rn
+      FROM (SELECT date, regime, count(*) AS n FROM regimes WHERE regime IS NOT NULL GROUP BY date, regime)
+    ) WHERE rn = 1
+  ) m USING (date)
+)
+"""
+
+
+def with_portfolios(select: str, extra: str = "") -> str:
+    return with_panel(select, PORTFOLIO_CTES + ("," + extra.strip() if extra else ""))
+
+
+UNIVERSE_INGEST = with_portfolios("SELECT * FROM stocks")
+UNIVERSE_VIOLATIONS = with_portfolios(
+    "SELECT file_name, line_no, norm AS ticker, reason FROM uclass WHERE reason IS NOT NULL"
+)
+HOLDINGS_CURRENT = with_portfolios("SELECT * FROM hcur")
+HOLDINGS_VIOLATIONS = with_portfolios("SELECT * FROM hchk WHERE reason IS NOT NULL")
+EQUAL_WEIGHT_PORTFOLIOS = with_portfolios(
+    """
+SELECT portfolio_id, ticker, 1.0 / count(*) OVER (PARTITION BY portfolio_id) AS weight
+FROM hl WHERE portfolio_id IN (SELECT portfolio_id FROM portfolios)
+  AND portfolio_id NOT IN (
+    SELECT portfolio_id FROM hl GROUP BY portfolio_id
+    HAVING count(DISTINCT ticker) < count(*)
+  )
+"""
+)
+PORTFOLIO_DAILY_RETURN = with_portfolios("SELECT * FROM pdaily")
+PORTFOLIO_RETURN_SERIES = with_portfolios("SELECT * FROM pseries")
+PORTFOLIO_DRAWDOWN_SERIES = with_portfolios("SELECT * FROM pdd")
+PORTFOLIO_RISK_REFRESH = with_portfolios("SELECT * FROM prisk")
+PARAMETRIC_VAR_CVAR = with_portfolios(
+    """
+SELECT portfolio_id,
+  -avg(portfolio_return) + 1.6448536270 * stddev_samp(portfolio_return) AS var_95,
+  -avg(portfolio_return) + 2.0627128075 * stddev_samp(portfolio_return) AS cvar_95,
+  -avg(portfolio_return) + 2.3263478740 * stddev_samp(portfolio_return) AS var_99,
+  -avg(portfolio_return) + 2.6652142203 * stddev_samp(portfolio_return) AS cvar_99
+FROM pseries GROUP BY portfolio_id
+"""
+)
+VAR_BY_MARKET_REGIME = with_portfolios(
+    f"""
+SELECT portfolio_id, market_regime, max(n) AS n_days, {quantile(95, 100)} AS var_95 FROM (
+  SELECT s.portfolio_id, o.market_regime, -s.portfolio_return AS v,
+    row_number() OVER (PARTITION BY s.portfolio_id, o.market_regime ORDER BY -s.portfolio_return) - 1 AS rk,
+    count(*) OVER (PARTITION BY s.portfolio_id, o.market_regime) AS n
+  FROM pseries s JOIN overview o ON o.date = s.date
+) GROUP BY portfolio_id, market_regime, n
+"""
+)
+SECTOR_EXPOSURE = with_portfolios(
+    """
+SELECT h.portfolio_id, s.sector, sum(h.weight) AS total_weight
+FROM hcur h JOIN stocks s ON s.ticker = h.ticker GROUP BY h.portfolio_id, s.sector
+"""
+)
+SECTOR_REGIME_EXPOSURE = with_portfolios(
+    """
+SELECT r.date, coalesce(s.sector, 'Unknown') AS sector, r.regime, count(*) AS ticker_count,
+  avg(r.rolling_vol) AS avg_rolling_vol
+FROM regimes r LEFT JOIN stocks s ON s.ticker = r.ticker
+GROUP BY r.date, coalesce(s.sector, 'Unknown'), r.regime
+"""
+)

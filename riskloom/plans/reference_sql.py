@@ -343,3 +343,136 @@ FROM regimes r LEFT JOIN stocks s ON s.ticker = r.ticker
 GROUP BY r.date, coalesce(s.sector, 'Unknown'), r.regime
 """
 )
+
+# Wide macro table, market volatility and rate-change events.
+MACRO_CTES = """
+mpts AS (
+  SELECT lower(regexp_replace(series, '^\\s+|\\s+$', '', 'g')) AS series, obs_date,
+    CASE WHEN lower(CAST(value AS VARCHAR)) LIKE '%nan' THEN NULL ELSE value END AS value, loaded_at
+  FROM macro_points
+),
+mwin AS (
+  SELECT series, obs_date, value FROM (
+    SELECT *, row_number() OVER (PARTITION BY series, obs_date ORDER BY loaded_at DESC, value DESC) AS rn
+    FROM mpts
+    WHERE series IN ('cash_rate', 'cpi', 'unemployment', 'aud_usd', 'iron_ore_price') AND value IS NOT NULL
+  ) WHERE rn = 1
+),
+mwide AS (
+  SELECT obs_date AS date,
+    max(CASE WHEN series = 'cash_rate' THEN value END) AS cash_rate,
+    max(CASE WHEN series = 'cpi' THEN value END) AS cpi,
+    max(CASE WHEN series = 'unemployment' THEN value END) AS unemployment,
+    max(CASE WHEN series = 'aud_usd' THEN value END) AS aud_usd,
+    max(CASE WHEN series = 'iron_ore_price' THEN value END) AS iron_ore_price
+  FROM mwin GROUP BY obs_date
+),
+macro AS (
+  SELECT date,
+    last_value(cash_rate IGNORE NULLS) OVER w AS cash_rate,
+    last_value(cpi IGNORE NULLS) OVER w AS cpi,
+    last_value(unemployment IGNORE NULLS) OVER w AS unemployment,
+    aud_usd, iron_ore_price
+  FROM mwide
+  WINDOW w AS (ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+),
+mvol AS (SELECT date, avg(rolling_vol) AS market_vol FROM volatility GROUP BY date),
+revents AS (
+  SELECT event_date, cash_rate, change FROM (
+    SELECT date AS event_date, cash_rate, cash_rate - lag(cash_rate) OVER (ORDER BY date) AS change FROM macro
+  ) WHERE change IS NOT NULL AND change <> 0
+)
+"""
+
+
+def with_macro(select: str, extra: str = "") -> str:
+    return with_panel(select, MACRO_CTES + ("," + extra.strip() if extra else ""))
+
+
+def event_means(events: str, series: str, value: str, keys: str = "") -> str:
+    """Before/after means of ``value`` around each event, per optional key columns."""
+    k = f"{keys}, " if keys else ""
+    sk = ", ".join(f"s.{c.strip()}" for c in keys.split(",")) + ", " if keys else ""
+    part = f"{keys}, " if keys else ""
+    return f"""
+SELECT {k}event_date,
+  avg(CASE WHEN side = 'b' THEN {value} END) AS vol_before,
+  avg(CASE WHEN side = 'a' THEN {value} END) AS vol_after
+FROM (
+  SELECT {sk}e.event_date, s.{value}, 'b' AS side,
+    row_number() OVER (PARTITION BY {sk}e.event_date ORDER BY s.date DESC) AS rn
+  FROM (SELECT DISTINCT event_date FROM {events}) e JOIN {series} s
+    ON s.date >= CAST(e.event_date - INTERVAL 10 DAY AS DATE) AND s.date < e.event_date
+  UNION ALL
+  SELECT {sk}e.event_date, s.{value}, 'a' AS side,
+    row_number() OVER (PARTITION BY {sk}e.event_date ORDER BY s.date) AS rn
+  FROM (SELECT DISTINCT event_date FROM {events}) e JOIN {series} s
+    ON s.date >= e.event_date AND s.date <= CAST(e.event_date + INTERVAL 10 DAY AS DATE)
+) WHERE rn <= 5
+GROUP BY {part}event_date
+"""
+
+
+MACRO_INGEST = with_macro("SELECT * FROM macro")
+MACRO_ASOF_JOIN = with_macro(
+    """
+SELECT v.ticker, v.date, v.rolling_vol, m.date AS macro_date, m.cash_rate, m.cpi, m.unemployment, m.aud_usd,
+  m.iron_ore_price
+FROM volatility v ASOF LEFT JOIN macro m ON v.date >= m.date
+"""
+)
+VOL_MACRO_JOIN = with_macro(
+    """
+SELECT r.date, r.ticker, r.rolling_vol, r.regime, m.cash_rate, m.cpi, m.aud_usd, m.iron_ore_price
+FROM regimes r LEFT JOIN macro m ON m.date = r.date
+"""
+)
+MACRO_VS_VOLATILITY = with_macro(
+    """
+SELECT v.date, v.market_vol AS avg_rolling_vol, m.cash_rate, m.cpi, m.aud_usd, m.iron_ore_price
+FROM mvol v LEFT JOIN macro m ON m.date = v.date
+"""
+)
+MACRO_VOLATILITY_CORRELATION = with_macro(
+    """
+SELECT series, CASE WHEN regr_sxx(level, market_vol) > 0 AND regr_syy(level, market_vol) > 0
+  THEN regr_sxy(level, market_vol) / sqrt(regr_sxx(level, market_vol) * regr_syy(level, market_vol)) END AS correlation
+FROM (
+  SELECT v.market_vol, u.series, u.level
+  FROM mvol v ASOF LEFT JOIN macro m ON v.date >= m.date,
+  LATERAL (VALUES ('cash_rate', m.cash_rate), ('cpi', m.cpi), ('unemployment', m.unemployment),
+                  ('aud_usd', m.aud_usd), ('iron_ore_price', m.iron_ore_price)) u(series, level)
+) GROUP BY series
+"""
+)
+RATE_EVENT_STUDY = with_macro(
+    f"""
+SELECT e.event_date, e.cash_rate, e.change, w.vol_before, w.vol_after, w.vol_after - w.vol_before AS vol_change
+FROM revents e LEFT JOIN ({event_means("revents", "mvol", "market_vol")}) w ON w.event_date = e.event_date
+"""
+)
+TICKER_EVENT_WINDOW = with_macro(
+    f"""
+SELECT ticker, event_date, vol_before, vol_after, vol_after - vol_before AS vol_change
+FROM ({event_means("revents", "volatility", "rolling_vol", "ticker")})
+"""
+)
+MARKET_EVENT_STUDY = with_macro(
+    f"""
+SELECT e.event_date, e.n_types, w.vol_before, w.vol_after, w.vol_after - w.vol_before AS vol_change
+FROM mevents e LEFT JOIN ({event_means("mevents", "mvol", "market_vol")}) w ON w.event_date = e.event_date
+""",
+    """
+mevents AS (
+  SELECT event_date, count(DISTINCT lower(regexp_replace(event_type, '^\\s+|\\s+$', '', 'g'))) AS n_types
+  FROM market_events GROUP BY event_date
+)
+""",
+)
+LATEST_MACRO = with_macro(
+    """
+SELECT date, cash_rate, aud_usd, cash_rate - prev AS cash_rate_change FROM (
+  SELECT date, cash_rate, aud_usd, lag(cash_rate) OVER (ORDER BY date) AS prev FROM macro
+) ORDER BY date DESC LIMIT 1
+"""
+)

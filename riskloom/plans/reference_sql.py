@@ -476,3 +476,42 @@ SELECT date, cash_rate, aud_usd, cash_rate - prev AS cash_rate_change FROM (
 ) ORDER BY date DESC LIMIT 1
 """
 )
+
+# Pairwise statistics over each pair's shared dates (pairwise deletion).
+PAIR_CTES = """
+rpair AS (
+  SELECT a.ticker AS ticker_a, b.ticker AS ticker_b, count(*) AS n_obs,
+    CASE WHEN count(*) >= 2 AND var_samp(a.daily_return) > 0 AND var_samp(b.daily_return) > 0
+      THEN corr(a.daily_return, b.daily_return) END AS correlation,
+    252 * covar_samp(a.daily_return, b.daily_return) AS covariance
+  FROM returns a JOIN returns b ON a.date = b.date
+  GROUP BY a.ticker, b.ticker
+)
+"""
+CORRELATION_PAIRS = with_panel(
+    "SELECT ticker_a, ticker_b, n_obs, correlation FROM rpair WHERE ticker_a < ticker_b", PAIR_CTES
+)
+COVARIANCE_PAIRS = with_panel("SELECT ticker_a, ticker_b, covariance FROM rpair WHERE ticker_a <= ticker_b", PAIR_CTES)
+MOST_CORRELATED_PEERS = with_panel(
+    """
+SELECT ticker, rank, peer, correlation FROM (
+  SELECT ticker_a AS ticker, ticker_b AS peer, correlation,
+    CAST(row_number() OVER (PARTITION BY ticker_a ORDER BY correlation DESC, ticker_b) AS INTEGER) AS rank
+  FROM rpair WHERE ticker_a <> ticker_b AND correlation IS NOT NULL AND n_obs >= 60
+) WHERE rank <= 5
+""",
+    PAIR_CTES,
+)
+SAMPLE_PORTFOLIO_VOLATILITY = with_portfolios(
+    """
+SELECT portfolio_id, variance,
+  CASE WHEN variance >= 0 THEN sqrt(variance) WHEN variance IS NOT NULL THEN 0.0 END AS volatility
+FROM (
+  SELECT h.portfolio_id, sum(h.weight * g.weight * p.covariance) AS variance
+  FROM hcur h JOIN hcur g ON g.portfolio_id = h.portfolio_id
+  LEFT JOIN rpair p ON p.ticker_a = h.ticker AND p.ticker_b = g.ticker
+  GROUP BY h.portfolio_id
+)
+""",
+    PAIR_CTES,
+)

@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.functions.expr import state_label
+from riskloom.operators import hmm as H
 from riskloom.operators import prices as P
 from riskloom.operators import regimes as R
 from riskloom.operators import returns as RT
@@ -120,3 +122,30 @@ def pivot_returns(spark: SparkSession, base: str) -> DataFrame:
     """
     r = returns(spark, base)
     return r.groupBy("date").pivot("ticker").agg(F.first("daily_return")).orderBy("date")
+
+
+def hmm_fit(spark: SparkSession, base: str) -> DataFrame:
+    return H.hmm_fit(returns(spark, base), volatility(spark, base))
+
+
+def hmm_regimes(spark: SparkSession, base: str) -> DataFrame:
+    """Per ticker three-state hidden model of returns, decoded into a state per day."""
+    return H.hmm_states(hmm_fit(spark, base))
+
+
+def hmm_regime_params(spark: SparkSession, base: str) -> DataFrame:
+    """Fitted state means, variances, transition rows and start probabilities per ticker."""
+    return H.hmm_params(hmm_fit(spark, base))
+
+
+def hmm_state_labels(spark: SparkSession, base: str) -> DataFrame:
+    s = hmm_regimes(spark, base)
+    return s.select("ticker", "date", "state", state_label("state").alias("label"))
+
+
+def regime_refresh(spark: SparkSession, base: str) -> DataFrame:
+    """Percentile regime per volatility row, with the hidden-state index beside it."""
+    states = hmm_regimes(spark, base).select("ticker", "date", F.col("state").alias("regime_hmm"))
+    return regimes(spark, base).join(states, ["ticker", "date"], "left").select(
+        "date", "ticker", "rolling_vol", "regime", "regime_hmm"
+    )

@@ -515,3 +515,56 @@ FROM (
 """,
     PAIR_CTES,
 )
+
+# Loader audit, reference checks and coverage.
+TICKER_LOAD_STATUS = """
+SELECT run_id, ticker, status,
+  CAST(CASE WHEN status = 'error' THEN 0 ELSE rows_received - rows_without_close END AS BIGINT) AS rows,
+  CASE WHEN status = 'success' THEN min_date END AS min_date,
+  CASE WHEN status = 'success' THEN max_date END AS max_date,
+  substring(error, 1, 500) AS detail
+FROM (
+  SELECT *, CASE WHEN error IS NOT NULL THEN 'error' WHEN rows_received = 0 THEN 'empty' ELSE 'success' END AS status
+  FROM fetch_attempts
+)
+"""
+PRICE_RUN_AUDIT = """
+SELECT run_id, any_value(source) AS source, min(started_at) AS run_at,
+  CASE WHEN count(*) FILTER (WHERE s = 'error') = 0 THEN 'success'
+       WHEN count(*) FILTER (WHERE s = 'error') = count(*) THEN 'failed' ELSE 'partial' END AS status,
+  CAST(coalesce(sum(CASE WHEN s = 'success' THEN rows_received - rows_without_close END), 0) AS BIGINT) AS rows_written,
+  any_value(universe_name) AS universe_name, any_value(universe_version) AS universe_version,
+  CASE WHEN max(start_date) IS NOT NULL OR max(end_date) IS NOT NULL
+    THEN coalesce(strftime(max(start_date), '%Y-%m-%d'), '') || '..' || coalesce(strftime(max(end_date), '%Y-%m-%d'), '')
+    ELSE any_value(period) END AS period,
+  CAST(count(*) AS INTEGER) AS tickers_attempted,
+  CAST(count(*) FILTER (WHERE s = 'success') AS INTEGER) AS tickers_succeeded,
+  CAST(count(*) FILTER (WHERE s = 'error') AS INTEGER) AS tickers_failed,
+  min(CASE WHEN s = 'success' THEN min_date END) AS min_date,
+  max(CASE WHEN s = 'success' THEN max_date END) AS max_date,
+  CAST(round(epoch_us(max(finished_at) - min(started_at)) / 1000.0) AS BIGINT) AS duration_ms
+FROM (
+  SELECT *, CASE WHEN error IS NOT NULL THEN 'error' WHEN rows_received = 0 THEN 'empty' ELSE 'success' END AS s
+  FROM fetch_attempts
+) GROUP BY run_id
+"""
+ORPHAN_CHECKS = with_portfolios(
+    """
+SELECT 'price_ticker_unlisted' AS "check", ticker AS key FROM (SELECT DISTINCT ticker FROM stored)
+WHERE ticker NOT IN (SELECT ticker FROM stocks)
+UNION ALL
+SELECT 'holding_ticker_unlisted', CAST(portfolio_id AS VARCHAR) || ':' || ticker FROM hcur
+WHERE ticker NOT IN (SELECT ticker FROM stocks)
+UNION ALL
+SELECT 'holding_portfolio_missing', CAST(portfolio_id AS VARCHAR) FROM (SELECT DISTINCT portfolio_id FROM portfolio_holdings)
+WHERE portfolio_id NOT IN (SELECT portfolio_id FROM portfolios)
+"""
+)
+TABLE_COVERAGE = with_macro(
+    """
+SELECT 'daily_prices' AS table_name, count(*) AS row_count, max(date) AS latest_date FROM stored
+UNION ALL SELECT 'returns', count(*), max(date) FROM returns
+UNION ALL SELECT 'volatility', count(*), max(date) FROM volatility
+UNION ALL SELECT 'macro', count(*), max(date) FROM macro
+"""
+)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.expr import TRADING_DAYS, WEIGHT_TOLERANCE, norm_ticker
-from riskloom.functions.quantiles import grouped_quantiles
+from riskloom.functions.quantiles import grouped_quantiles, quantile_columns
 from riskloom.operators.returns import running
 from riskloom.operators.skew import salted_fanout_join
 
@@ -84,14 +84,14 @@ def calendar(returns: DataFrame) -> DataFrame:
     return returns.select("date").distinct()
 
 
-def return_series(holdings: DataFrame, returns: DataFrame) -> DataFrame:
+def return_series(holdings: DataFrame, returns: DataFrame, daily: DataFrame | None = None) -> DataFrame:
     """Portfolio return on every calendar date, a missing holding return counting 0.
 
     Portfolios none of whose tickers has a return are left out. The date grid
     is generated per portfolio from the calendar's span and matched to the
     calendar by an equi-join on date, so no cross product is formed.
     """
-    daily = weighted_returns(holdings, returns)
+    daily = daily if daily is not None else weighted_returns(holdings, returns)
     cal = calendar(returns)
     span = returns.agg(F.struct(F.min("date").alias("lo"), F.max("date").alias("hi"))).scalar()
     active = daily.select("portfolio_id").distinct()
@@ -122,15 +122,28 @@ def historical_var(series: DataFrame, key: str = "portfolio_id", value: str = "p
 
 
 def risk_summary(series: DataFrame, last_dates: DataFrame, trading_days: int = TRADING_DAYS) -> DataFrame:
-    """Annualised volatility, historical VaR/CVaR at 95% and 99%, Sharpe and maximum drawdown."""
-    sd = F.stddev_samp("portfolio_return")
-    moments = series.groupBy("portfolio_id").agg(
+    """Annualised volatility, historical VaR/CVaR at 95% and 99%, Sharpe and maximum drawdown.
+
+    Every window here is partitioned by portfolio, so the series is exchanged
+    once; the quantile ranks, the compounding and the final aggregate all run
+    on that one partitioning.
+    """
+    r = F.col("portfolio_return")
+    names = [f"var_{int(round(c * 100))}" for c in CONFIDENCE_LEVELS]
+    s = quantile_columns(series.withColumn("loss", -r), ["portfolio_id"], "loss", list(CONFIDENCE_LEVELS), names)
+    growth = F.product(1 + r).over(running("portfolio_id"))
+    s = s.withColumn("_g", growth)
+    s = s.withColumn("_dd", F.col("_g") / F.max("_g").over(running("portfolio_id")) - 1)
+    sd = F.stddev_samp(r)
+    aggs = [
         (sd * F.lit(math.sqrt(trading_days))).alias("volatility"),
-        F.when(sd > 0, F.avg("portfolio_return") / sd * F.lit(math.sqrt(trading_days))).alias("sharpe"),
-    )
-    dd = drawdown_series(series).groupBy("portfolio_id").agg(F.min("drawdown").alias("drawdown"))
-    var = historical_var(series)
-    out = moments.join(var, "portfolio_id").join(dd, "portfolio_id").join(last_dates, "portfolio_id")
+        F.when(sd > 0, F.avg(r) / sd * F.lit(math.sqrt(trading_days))).alias("sharpe"),
+        F.min("_dd").alias("drawdown"),
+    ]
+    for name in names:
+        aggs.append(F.max(name).alias(name))
+        aggs.append(F.coalesce(F.avg(F.when(F.col("loss") >= F.col(name), F.col("loss"))), F.max(name)).alias("c" + name))
+    out = s.groupBy("portfolio_id").agg(*aggs).join(last_dates, "portfolio_id")
     return out.select(
         "portfolio_id", "date", "volatility", "var_95", "cvar_95", "var_99", "cvar_99", "sharpe", "drawdown"
     )

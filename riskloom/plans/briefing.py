@@ -6,16 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.operators import briefing as BR
 from riskloom.plans import macro, market, portfolio, risk
+from riskloom.session import materialize
 from riskloom.sources.tables import read_table
 
 
 def briefing_inputs(spark: SparkSession, base: str) -> DataFrame:
+    r = portfolio.shared_returns(spark, base)
     return BR.briefing_inputs(
         read_table(spark, base, "portfolios"),
-        market.latest_regime(spark, base),
-        risk.top_sector_contributors(spark, base),
-        portfolio.risk_summary(spark, base),
-        macro.latest_macro(spark, base),
+        materialize(market.latest_regime(spark, base)),
+        risk.top_sector_contributors(spark, base, r),
+        portfolio.risk_summary(spark, base, r),
+        materialize(macro.latest_macro(spark, base)),
     )
 
 

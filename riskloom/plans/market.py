@@ -18,6 +18,7 @@ from riskloom.operators import hmm as H
 from riskloom.operators import prices as P
 from riskloom.operators import regimes as R
 from riskloom.operators import returns as RT
+from riskloom.session import materialize
 from riskloom.sources.tables import read_table
 
 
@@ -72,7 +73,7 @@ def market_overview(spark: SparkSession, base: str) -> DataFrame:
 
 def current_overview(spark: SparkSession, base: str) -> DataFrame:
     """The market overview row of the greatest date."""
-    ov = market_overview(spark, base)
+    ov = materialize(market_overview(spark, base))
     return ov.where(F.col("date") == ov.select(F.max("date")).scalar())
 
 
@@ -85,15 +86,15 @@ def latest_volatility(spark: SparkSession, base: str) -> DataFrame:
 
 
 def latest_regime(spark: SparkSession, base: str) -> DataFrame:
-    return R.latest_regime(regimes(spark, base))
+    return R.latest_regime(materialize(regimes(spark, base)))
 
 
 def regime_thresholds(spark: SparkSession, base: str) -> DataFrame:
-    return R.global_thresholds(volatility(spark, base))
+    return R.global_thresholds(materialize(volatility(spark, base)))
 
 
 def global_percentile_regimes(spark: SparkSession, base: str) -> DataFrame:
-    return R.global_regimes(volatility(spark, base))
+    return R.global_regimes(materialize(volatility(spark, base)))
 
 
 def approx_regime_thresholds(spark: SparkSession, base: str) -> DataFrame:
@@ -145,7 +146,9 @@ def hmm_state_labels(spark: SparkSession, base: str) -> DataFrame:
 
 def regime_refresh(spark: SparkSession, base: str) -> DataFrame:
     """Percentile regime per volatility row, with the hidden-state index beside it."""
-    states = hmm_regimes(spark, base).select("ticker", "date", F.col("state").alias("regime_hmm"))
-    return regimes(spark, base).join(states, ["ticker", "date"], "left").select(
+    rets = materialize(returns(spark, base))
+    vol = materialize(RT.rolling_volatility(rets))
+    states = H.hmm_states(H.hmm_fit(rets, vol)).select("ticker", "date", F.col("state").alias("regime_hmm"))
+    return R.percentile_regimes(vol).join(states, ["ticker", "date"], "left").select(
         "date", "ticker", "rolling_vol", "regime", "regime_hmm"
     )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from riskloom.operators import portfolio as PF
 from riskloom.plans import market
+from riskloom.session import materialize
 from riskloom.sources.tables import read_table
 from riskloom.sources.universe import stock_dimension, universe_violations as line_violations
 
@@ -19,8 +20,14 @@ def holdings(spark: SparkSession, base: str) -> DataFrame:
     return PF.current_holdings(read_table(spark, base, "portfolio_holdings"), read_table(spark, base, "portfolios"))
 
 
-def series(spark: SparkSession, base: str) -> DataFrame:
-    return PF.return_series(holdings(spark, base), market.returns(spark, base))
+def shared_returns(spark: SparkSession, base: str) -> DataFrame:
+    """The return panel written once for jobs that read it in several branches."""
+    return materialize(market.returns(spark, base))
+
+
+def series(spark: SparkSession, base: str, returns: DataFrame | None = None) -> DataFrame:
+    r = returns if returns is not None else shared_returns(spark, base)
+    return PF.return_series(holdings(spark, base), r)
 
 
 def universe_ingest(spark: SparkSession, base: str) -> DataFrame:
@@ -57,12 +64,18 @@ def portfolio_drawdown_series(spark: SparkSession, base: str) -> DataFrame:
     return PF.drawdown_series(series(spark, base))
 
 
-def risk_summary(spark: SparkSession, base: str) -> DataFrame:
+def risk_summary(spark: SparkSession, base: str, returns: DataFrame | None = None) -> DataFrame:
     h = holdings(spark, base)
-    r = market.returns(spark, base)
-    daily = PF.weighted_returns(h, r)
+    r = returns if returns is not None else shared_returns(spark, base)
+    daily = materialize(PF.weighted_returns(h, r))
     last = daily.groupBy("portfolio_id").agg(F.max("date").alias("date"))
-    return PF.risk_summary(PF.return_series(h, r), last)
+    return PF.risk_summary(PF.return_series(h, r, daily=daily), last)
+
+
+def last_return_dates(spark: SparkSession, base: str, returns: DataFrame) -> DataFrame:
+    """Per portfolio, the last date on which some holding has a return."""
+    daily = PF.weighted_returns(holdings(spark, base), returns)
+    return daily.groupBy("portfolio_id").agg(F.max("date").alias("date"))
 
 
 def portfolio_risk_refresh(spark: SparkSession, base: str) -> DataFrame:
@@ -75,7 +88,7 @@ def parametric_var_cvar(spark: SparkSession, base: str) -> DataFrame:
 
 
 def var_by_market_regime(spark: SparkSession, base: str) -> DataFrame:
-    return PF.var_by_regime(series(spark, base), market.market_overview(spark, base))
+    return PF.var_by_regime(series(spark, base), materialize(market.market_overview(spark, base)))
 
 
 def sector_exposure(spark: SparkSession, base: str) -> DataFrame:

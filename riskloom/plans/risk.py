@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from riskloom.operators import attribution as AT
 from riskloom.operators import pairs as PR
 from riskloom.plans import market, portfolio
+from riskloom.session import materialize
 
 
 def pair_stats(spark: SparkSession, base: str) -> DataFrame:
@@ -28,12 +29,13 @@ def most_correlated_peers(spark: SparkSession, base: str) -> DataFrame:
     return PR.most_correlated(correlation_pairs(spark, base))
 
 
-def contributions(spark: SparkSession, base: str) -> DataFrame:
-    return AT.risk_contributions(portfolio.holdings(spark, base), market.returns(spark, base))
+def contributions(spark: SparkSession, base: str, returns: DataFrame | None = None) -> DataFrame:
+    r = returns if returns is not None else market.returns(spark, base)
+    return AT.risk_contributions(portfolio.holdings(spark, base), r)
 
 
-def asset_risk_contribution(spark: SparkSession, base: str) -> DataFrame:
-    return AT.asset_risk(contributions(spark, base))
+def asset_risk_contribution(spark: SparkSession, base: str, returns: DataFrame | None = None) -> DataFrame:
+    return AT.asset_risk(contributions(spark, base, returns))
 
 
 def attribution_exclusions(spark: SparkSession, base: str) -> DataFrame:
@@ -41,10 +43,11 @@ def attribution_exclusions(spark: SparkSession, base: str) -> DataFrame:
     return AT.too_few_dates(contributions(spark, base))
 
 
-def portfolio_attribution_refresh(spark: SparkSession, base: str) -> DataFrame:
+def portfolio_attribution_refresh(spark: SparkSession, base: str, returns: DataFrame | None = None) -> DataFrame:
     """Per portfolio and sector: weight and share of risk in percent, dated like the risk summary."""
-    sectors = AT.sector_risk(asset_risk_contribution(spark, base), portfolio.stocks(spark, base))
-    dates = portfolio.risk_summary(spark, base).select("portfolio_id", "date")
+    r = returns if returns is not None else portfolio.shared_returns(spark, base)
+    sectors = AT.sector_risk(asset_risk_contribution(spark, base, r), portfolio.stocks(spark, base))
+    dates = portfolio.last_return_dates(spark, base, r)
     return sectors.join(dates, "portfolio_id", "left").select(
         "portfolio_id", "date", "sector", "weight", "risk_contribution_pct"
     )
@@ -56,14 +59,15 @@ def top_risk_assets(spark: SparkSession, base: str) -> DataFrame:
     return top.select("portfolio_id", "rank", "ticker", "pct_contribution")
 
 
-def top_sector_contributors(spark: SparkSession, base: str) -> DataFrame:
-    s = portfolio_attribution_refresh(spark, base)
+def top_sector_contributors(spark: SparkSession, base: str, returns: DataFrame | None = None) -> DataFrame:
+    s = portfolio_attribution_refresh(spark, base, returns)
     top = AT.top_n(s, "portfolio_id", [F.desc("risk_contribution_pct"), F.asc("sector")], 3)
     return top.select("portfolio_id", "rank", "sector", (F.col("risk_contribution_pct") / 100).alias("pct"))
 
 
 def var_attribution(spark: SparkSession, base: str) -> DataFrame:
-    return AT.var_attribution(asset_risk_contribution(spark, base), portfolio.risk_summary(spark, base))
+    r = portfolio.shared_returns(spark, base)
+    return AT.var_attribution(asset_risk_contribution(spark, base, r), portfolio.risk_summary(spark, base, r))
 
 
 def sample_portfolio_volatility(spark: SparkSession, base: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Per-ticker Gaussian hidden Markov model of daily returns.
 
 Spark groups the return panel by ticker and hands each ticker's series (one
-row per trading day, so bounded by the calendar) to ``applyInPandas``; the fit
+row per trading day, so bounded by the calendar) to ``mapInPandas``; the fit
 itself is a small NumPy routine: scaled Baum-Welch and Viterbi as in Rabiner
 (1989), "A tutorial on hidden Markov models and selected applications in
 speech recognition". The start is deterministic (states seeded from quantiles
@@ -23,7 +23,7 @@ MIN_ROWS = 50
 MAX_ITER = 200
 # Stop when the log-likelihood gain falls below this (the customary Baum-Welch default).
 TOLERANCE = 1e-2
-TICKERS_PER_GROUP = 32
+TICKERS_PER_GROUP = 64
 
 HMM_SCHEMA = (
     "ticker string, date date, state int, state_mean double, state_variance double, "
@@ -66,11 +66,12 @@ def fit_many(series: list[np.ndarray], k: int = N_STATES, max_iter: int = MAX_IT
     log-likelihood moves by less than ``tol``, exactly as if fitted alone.
     """
     m, t_len = len(series), max(len(x) for x in series)
-    xs = np.zeros((m, t_len))
-    mask = np.zeros((m, t_len), dtype=bool)
+    # Time-major layout: every recursion step reads one contiguous (m, k) slice.
+    xs = np.zeros((t_len, m))
+    mask = np.zeros((t_len, m), dtype=bool)
     for i, x in enumerate(series):
-        xs[i, : len(x)] = x
-        mask[i, : len(x)] = True
+        xs[: len(x), i] = x
+        mask[: len(x), i] = True
     inits = [_initial(x, k) for x in series]
     start = np.stack([v[0] for v in inits])
     trans = np.stack([v[1] for v in inits])
@@ -81,36 +82,37 @@ def fit_many(series: list[np.ndarray], k: int = N_STATES, max_iter: int = MAX_IT
     prev = np.full(m, -np.inf)
     loglik = np.full(m, -np.inf)
     maskf = mask[:, :, None].astype(float)
+    alpha = np.empty((t_len, m, k))
+    beta = np.empty((t_len, m, k))
+    scale = np.empty((t_len, m))
     for _ in range(max_iter):
-        d = xs[:, :, None] - means[:, None, :]
-        b = np.exp(-0.5 * d * d / variances[:, None, :]) / np.sqrt(2 * np.pi * variances[:, None, :])
+        d = xs[:, :, None] - means[None]
+        b = np.exp(-0.5 * d * d / variances[None]) / np.sqrt(2 * np.pi * variances[None])
         b = np.where(mask[:, :, None], np.maximum(b, 1e-300), 1.0)
-        alpha = np.empty((m, t_len, k))
-        scale = np.empty((m, t_len))
-        a = start * b[:, 0]
-        scale[:, 0] = a.sum(axis=1)
-        alpha[:, 0] = a / scale[:, 0, None]
+        a = start * b[0]
+        scale[0] = a.sum(axis=1)
+        alpha[0] = a / scale[0, :, None]
         for t in range(1, t_len):
-            a = np.einsum("mi,mij->mj", alpha[:, t - 1], trans) * b[:, t]
-            scale[:, t] = a.sum(axis=1)
-            alpha[:, t] = a / scale[:, t, None]
-        beta = np.empty((m, t_len, k))
-        beta[:, -1] = 1.0
+            a = np.einsum("mi,mij,mj->mj", alpha[t - 1], trans, b[t])
+            s = a.sum(axis=1)
+            scale[t] = s
+            np.divide(a, s[:, None], out=alpha[t])
+        # Emissions divided by the forward scale once, so the backward step is one product.
+        bs = b / scale[:, :, None]
+        beta[-1] = 1.0
         for t in range(t_len - 2, -1, -1):
-            beta[:, t] = np.einsum("mij,mj->mi", trans, b[:, t + 1] * beta[:, t + 1]) / scale[:, t + 1, None]
-        ll = np.where(mask, np.log(scale), 0.0).sum(axis=1)
+            np.einsum("mij,mj->mi", trans, bs[t + 1] * beta[t + 1], out=beta[t])
+        ll = np.where(mask, np.log(scale), 0.0).sum(axis=0)
         gamma = alpha * beta
         gamma = gamma / gamma.sum(axis=2, keepdims=True) * maskf
-        xi = alpha[:, :-1, :, None] * trans[:, None] * (b[:, 1:] * beta[:, 1:])[:, :, None, :]
-        xi = xi / scale[:, 1:, None, None] * mask[:, 1:, None, None]
-        new_trans = xi.sum(axis=1)
-        new_trans = new_trans / np.maximum(new_trans.sum(axis=2, keepdims=True), 1e-300)
-        weight = np.maximum(gamma.sum(axis=1), 1e-300)
-        new_means = (gamma * xs[:, :, None]).sum(axis=1) / weight
-        spread = (gamma * (xs[:, :, None] - new_means[:, None, :]) ** 2).sum(axis=1) / weight
+        xi = np.einsum("tmi,mij,tmj->mij", alpha[:-1], trans, bs[1:] * beta[1:] * maskf[1:])
+        new_trans = xi / np.maximum(xi.sum(axis=2, keepdims=True), 1e-300)
+        weight = np.maximum(gamma.sum(axis=0), 1e-300)
+        new_means = (gamma * xs[:, :, None]).sum(axis=0) / weight
+        spread = (gamma * (xs[:, :, None] - new_means[None]) ** 2).sum(axis=0) / weight
         new_vars = np.maximum(spread, floor[:, None])
         upd = active[:, None]
-        start = np.where(upd, gamma[:, 0], start)
+        start = np.where(upd, gamma[0], start)
         trans = np.where(upd[:, :, None], new_trans, trans)
         means = np.where(upd, new_means, means)
         variances = np.where(upd, new_vars, variances)
@@ -198,15 +200,28 @@ def fit_tickers(pdf: pd.DataFrame) -> pd.DataFrame:
 def hmm_fit(returns: DataFrame, vol: DataFrame, tickers_per_group: int = TICKERS_PER_GROUP) -> DataFrame:
     """Fit every ticker on its returns at the dates that have a volatility row.
 
-    Tickers are hashed into groups of about ``tickers_per_group`` so one task
-    fits many series in a single vectorised pass; a group holds whole tickers,
-    each bounded by the calendar.
+    The series are hash-partitioned by ticker, so a partition holds whole
+    tickers, each bounded by the calendar, and one task fits all of them in
+    a single vectorised pass. A task's cost is set by its slowest series'
+    iteration count more than by its size, so there are at least as many
+    partitions as task slots (one wave on a small universe) and at most
+    about ``tickers_per_group`` tickers per partition (bounded tasks on a
+    large one). The count is given explicitly, so adaptive execution, which
+    merges partitions by bytes, does not pack this compute-bound work into
+    fewer tasks.
     """
     series = returns.select("ticker", "date", "daily_return").join(vol.select("ticker", "date"), ["ticker", "date"])
     tickers = series.select(F.approx_count_distinct("ticker")).first()[0] or 0
-    groups = max(1, math.ceil(tickers / tickers_per_group))
-    keyed = series.withColumn("_group", F.pmod(F.xxhash64("ticker"), F.lit(groups)))
-    return keyed.groupBy("_group").applyInPandas(fit_tickers, HMM_SCHEMA)
+    slots = returns.sparkSession.sparkContext.defaultParallelism
+    groups = max(1, min(tickers, max(slots, math.ceil(tickers / tickers_per_group))))
+    return series.repartition(groups, "ticker").mapInPandas(_fit_partition, HMM_SCHEMA)
+
+
+def _fit_partition(batches):
+    """Fit the whole tickers of one partition (its Arrow batches joined)."""
+    frames = [b for b in batches if len(b)]
+    if frames:
+        yield fit_tickers(pd.concat(frames, ignore_index=True))
 
 
 def hmm_states(fitted: DataFrame) -> DataFrame:

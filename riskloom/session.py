@@ -34,9 +34,11 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and stored tables.
 
-    Uses ``spark.checkpoint.dir`` from the session. Only a local-mode session
-    without the setting gets a fresh private folder; a cluster session must
-    name a shared folder, since executors cannot see a machine-local one.
+    Uses ``spark.checkpoint.dir`` from the session (a start-up setting), else
+    the context's checkpoint folder. Only a local-mode session with neither
+    gets a fresh private folder, registered as the context's checkpoint
+    folder so later calls reuse it; a cluster session must name a shared
+    folder, since executors cannot see a machine-local one.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
@@ -46,7 +48,6 @@ def checkpoint_root(spark: SparkSession) -> str:
         if not master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
         root = tempfile.mkdtemp(prefix="riskloom-")
-        spark.conf.set("spark.checkpoint.dir", root)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root

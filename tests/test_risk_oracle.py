@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from riskloom.plans import reference_sql as Q
+from riskloom.plans import result_sql as Q
 from riskloom.plans import risk as R
 from tests.oracle import assert_same, duck
 

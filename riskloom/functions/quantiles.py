@@ -11,12 +11,12 @@ window inside the group's partition, which spills instead of holding the group
 in an in-memory buffer.
 
 A quantile over a whole fact table must not gather every value into one task.
-``global_quantiles`` selects the exact order statistics in three aggregate
-passes: an approximate sketch brackets each target rank, an exact count places
-the bracket, and only the values inside the bracket (a small fraction of the
-table) are gathered and indexed. Each pass is an ordinary partial-then-final
-aggregate; only a handful of numbers per quantile reach the driver between
-passes.
+``global_quantiles`` selects the exact order statistics by narrowing a value
+bracket around each target rank: an approximate sketch of the values inside
+the bracket proposes a narrower one, an exact count confirms it, and only a
+bracket of bounded size is gathered and indexed. Each pass is an ordinary
+partial-then-final aggregate; only a handful of numbers per quantile reach the
+driver between passes.
 """
 
 from __future__ import annotations
@@ -30,6 +30,10 @@ from pyspark.sql import functions as F
 # Relative rank error of the sketch and the bracket half-width around a target.
 SKETCH_ACCURACY = 100_000
 BRACKET = 0.001 + 3.0 / SKETCH_ACCURACY
+# Most values one task gathers for a global quantile, and the most narrowing
+# rounds (each shrinks a bracket about 500-fold, so a few suffice at any size).
+GATHER_LIMIT = 1_000_000
+MAX_ROUNDS = 12
 
 
 def exact_position(n: Column, q: float) -> tuple[Column, Column]:
@@ -85,40 +89,68 @@ def grouped_quantiles(df: DataFrame, keys: Sequence[str], value: str, qs: Sequen
 def global_quantiles(df: DataFrame, column: str, qs: Sequence[float], names: Sequence[str]) -> DataFrame:
     """One row holding the exact interpolated quantiles ``qs`` of ``column``.
 
-    NULLs are ignored; empty input gives NULLs. When the sketch bracket cannot
-    be trusted (tiny inputs, where ranks are coarse) the bracket widens to the
-    whole range, which is then small by construction.
+    NULLs are ignored; empty input gives NULLs. Each target keeps a bracket
+    ``[lo, hi]`` of values known to hold its two order statistics, with the
+    exact count of values below it. While a bracket holds more than
+    ``GATHER_LIMIT`` values, a round sketches the values inside it around the
+    target's rank and confirms the narrower bracket with exact counts; a
+    round that cannot confirm retries with a wider relative bracket. A
+    bracket whose ends are equal is already the answer, however many rows
+    share that value, so a heavily repeated value is never gathered. Only a
+    bracket of at most ``GATHER_LIMIT`` values is collected, sorted, and
+    indexed by rank.
     """
     spark = df.sparkSession
     vals = df.select(F.col(column).cast("double").alias("v")).where(F.col("v").isNotNull())
-    lo_ps = [max(0.0, q - BRACKET) for q in qs]
-    hi_ps = [min(1.0, q + BRACKET) for q in qs]
-    s = vals.agg(
-        F.count("*").alias("n"),
-        F.min("v").alias("vmin"),
-        F.max("v").alias("vmax"),
-        F.percentile_approx("v", lo_ps, SKETCH_ACCURACY).alias("lo"),
-        F.percentile_approx("v", hi_ps, SKETCH_ACCURACY).alias("hi"),
-    ).first()
+    s = vals.agg(F.count("*").alias("n"), F.min("v").alias("vmin"), F.max("v").alias("vmax")).first()
     n = s["n"]
     if n == 0:
         return spark.range(1).select(*[F.lit(None).cast("double").alias(x) for x in names])
     positions = [(n - 1) * Fraction(str(q)) for q in qs]
     ks = [int(p // 1) for p in positions]
-    c = vals.agg(
-        *[F.count_if(F.col("v") < F.lit(s["lo"][i])).alias(f"below{i}") for i in range(len(qs))],
-        *[F.count_if(F.col("v") <= F.lit(s["hi"][i])).alias(f"upto{i}") for i in range(len(qs))],
-    ).first()
-    picks, index = [], []
+    needs = [min(k + 2, n) for k in ks]  # values up to rank k+1 must lie at or below hi
+    lo = [s["vmin"]] * len(qs)
+    hi = [s["vmax"]] * len(qs)
+    below = [0] * len(qs)
+    inside = [n] * len(qs)
+    widths = [BRACKET] * len(qs)
+    for _ in range(MAX_ROUNDS):
+        todo = [i for i in range(len(qs)) if inside[i] > GATHER_LIMIT and lo[i] < hi[i]]
+        if not todo:
+            break
+        sketches = []
+        for i in todo:
+            p = (ks[i] - below[i]) / inside[i]
+            in_bracket = (F.col("v") >= F.lit(lo[i])) & (F.col("v") <= F.lit(hi[i]))
+            sketches.append(
+                F.percentile_approx(F.when(in_bracket, F.col("v")), [max(0.0, p - widths[i]), min(1.0, p + widths[i])],
+                                    SKETCH_ACCURACY).alias(f"s{i}")
+            )
+        cand = vals.agg(*sketches).first()
+        counts = vals.agg(
+            *[F.count_if(F.col("v") < F.lit(cand[f"s{i}"][0])).alias(f"below{i}") for i in todo],
+            *[F.count_if(F.col("v") <= F.lit(cand[f"s{i}"][1])).alias(f"upto{i}") for i in todo],
+        ).first()
+        for i in todo:
+            b, u = counts[f"below{i}"], counts[f"upto{i}"]
+            if b <= ks[i] and u >= needs[i]:
+                lo[i], hi[i] = cand[f"s{i}"]
+                below[i], inside[i] = b, u - b
+            else:
+                widths[i] = min(1.0, widths[i] * 8)
+    if any(inside[i] > GATHER_LIMIT and lo[i] < hi[i] for i in range(len(qs))):
+        raise RuntimeError(f"quantile brackets of {column} did not narrow to {GATHER_LIMIT} values")
+    picks = []
     for i in range(len(qs)):
-        ok = c[f"below{i}"] <= ks[i] and c[f"upto{i}"] >= min(ks[i] + 2, n)
-        lo, hi, offset = (s["lo"][i], s["hi"][i], c[f"below{i}"]) if ok else (s["vmin"], s["vmax"], 0)
-        inside = (F.col("v") >= F.lit(lo)) & (F.col("v") <= F.lit(hi))
-        picks.append(F.sort_array(F.collect_list(F.when(inside, F.col("v")))).alias(f"b{i}"))
-        index.append(ks[i] - offset)
+        inside_bracket = (F.col("v") >= F.lit(lo[i])) & (F.col("v") <= F.lit(hi[i]))
+        if lo[i] == hi[i]:
+            picks.append(F.array(F.lit(lo[i])).alias(f"b{i}"))
+        else:
+            picks.append(F.sort_array(F.collect_list(F.when(inside_bracket, F.col("v")))).alias(f"b{i}"))
     bracket = vals.agg(*picks)
     out = []
-    for i, j in enumerate(index):
+    for i in range(len(qs)):
+        j = 0 if lo[i] == hi[i] else ks[i] - below[i]
         v_lo = F.get(f"b{i}", j)
         v_hi = F.coalesce(F.get(f"b{i}", j + 1), v_lo)
         frac = positions[i] - ks[i]

@@ -126,7 +126,10 @@ def pivot_returns(spark: SparkSession, base: str) -> DataFrame:
 
 
 def hmm_fit(spark: SparkSession, base: str) -> DataFrame:
-    return H.hmm_fit(returns(spark, base), volatility(spark, base))
+    # Returns are written once: the ticker count, the volatility rows and the
+    # fit all read the written copy instead of re-cleaning the bars.
+    rets = materialize(returns(spark, base))
+    return H.hmm_fit(rets, RT.rolling_volatility(rets))
 
 
 def hmm_regimes(spark: SparkSession, base: str) -> DataFrame:

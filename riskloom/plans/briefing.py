@@ -12,11 +12,12 @@ from riskloom.sources.tables import read_table
 
 def briefing_inputs(spark: SparkSession, base: str) -> DataFrame:
     r = portfolio.shared_returns(spark, base)
+    h = portfolio.shared_holdings(spark, base)
     return BR.briefing_inputs(
         read_table(spark, base, "portfolios"),
         materialize(market.latest_regime(spark, base)),
-        risk.top_sector_contributors(spark, base, r),
-        portfolio.risk_summary(spark, base, r),
+        risk.top_sector_contributors(spark, base, r, h),
+        portfolio.risk_summary(spark, base, r, h),
         materialize(macro.latest_macro(spark, base)),
     )
 

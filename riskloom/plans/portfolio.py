@@ -20,6 +20,16 @@ def holdings(spark: SparkSession, base: str) -> DataFrame:
     return PF.current_holdings(read_table(spark, base, "portfolio_holdings"), read_table(spark, base, "portfolios"))
 
 
+def shared_holdings(spark: SparkSession, base: str) -> DataFrame:
+    """Current holdings written once for jobs that read them in several branches.
+
+    Validation ranks and groups every submission; writing the accepted rows
+    once keeps each branch (return series, salted joins, attribution) from
+    repeating that work.
+    """
+    return materialize(holdings(spark, base))
+
+
 def shared_returns(spark: SparkSession, base: str) -> DataFrame:
     """The return panel written once for jobs that read it in several branches."""
     return materialize(market.returns(spark, base))
@@ -64,17 +74,19 @@ def portfolio_drawdown_series(spark: SparkSession, base: str) -> DataFrame:
     return PF.drawdown_series(series(spark, base))
 
 
-def risk_summary(spark: SparkSession, base: str, returns: DataFrame | None = None) -> DataFrame:
-    h = holdings(spark, base)
+def risk_summary(spark: SparkSession, base: str, returns: DataFrame | None = None,
+                 held: DataFrame | None = None) -> DataFrame:
+    h = held if held is not None else shared_holdings(spark, base)
     r = returns if returns is not None else shared_returns(spark, base)
     daily = materialize(PF.weighted_returns(h, r))
     last = daily.groupBy("portfolio_id").agg(F.max("date").alias("date"))
     return PF.risk_summary(PF.return_series(h, r, daily=daily), last)
 
 
-def last_return_dates(spark: SparkSession, base: str, returns: DataFrame) -> DataFrame:
+def last_return_dates(spark: SparkSession, base: str, returns: DataFrame, held: DataFrame | None = None) -> DataFrame:
     """Per portfolio, the last date on which some holding has a return."""
-    daily = PF.weighted_returns(holdings(spark, base), returns)
+    h = held if held is not None else holdings(spark, base)
+    daily = PF.weighted_returns(h, returns)
     return daily.groupBy("portfolio_id").agg(F.max("date").alias("date"))
 
 

@@ -29,13 +29,16 @@ def most_correlated_peers(spark: SparkSession, base: str) -> DataFrame:
     return PR.most_correlated(correlation_pairs(spark, base))
 
 
-def contributions(spark: SparkSession, base: str, returns: DataFrame | None = None) -> DataFrame:
+def contributions(spark: SparkSession, base: str, returns: DataFrame | None = None,
+                  held: DataFrame | None = None) -> DataFrame:
     r = returns if returns is not None else market.returns(spark, base)
-    return AT.risk_contributions(portfolio.holdings(spark, base), r)
+    h = held if held is not None else portfolio.holdings(spark, base)
+    return AT.risk_contributions(h, r)
 
 
-def asset_risk_contribution(spark: SparkSession, base: str, returns: DataFrame | None = None) -> DataFrame:
-    return AT.asset_risk(contributions(spark, base, returns))
+def asset_risk_contribution(spark: SparkSession, base: str, returns: DataFrame | None = None,
+                            held: DataFrame | None = None) -> DataFrame:
+    return AT.asset_risk(contributions(spark, base, returns, held))
 
 
 def attribution_exclusions(spark: SparkSession, base: str) -> DataFrame:
@@ -43,11 +46,13 @@ def attribution_exclusions(spark: SparkSession, base: str) -> DataFrame:
     return AT.too_few_dates(contributions(spark, base))
 
 
-def portfolio_attribution_refresh(spark: SparkSession, base: str, returns: DataFrame | None = None) -> DataFrame:
+def portfolio_attribution_refresh(spark: SparkSession, base: str, returns: DataFrame | None = None,
+                                  held: DataFrame | None = None) -> DataFrame:
     """Per portfolio and sector: weight and share of risk in percent, dated like the risk summary."""
     r = returns if returns is not None else portfolio.shared_returns(spark, base)
-    sectors = AT.sector_risk(asset_risk_contribution(spark, base, r), portfolio.stocks(spark, base))
-    dates = portfolio.last_return_dates(spark, base, r)
+    h = held if held is not None else portfolio.shared_holdings(spark, base)
+    sectors = AT.sector_risk(asset_risk_contribution(spark, base, r, h), portfolio.stocks(spark, base))
+    dates = portfolio.last_return_dates(spark, base, r, h)
     return sectors.join(dates, "portfolio_id", "left").select(
         "portfolio_id", "date", "sector", "weight", "risk_contribution_pct"
     )
@@ -59,15 +64,17 @@ def top_risk_assets(spark: SparkSession, base: str) -> DataFrame:
     return top.select("portfolio_id", "rank", "ticker", "pct_contribution")
 
 
-def top_sector_contributors(spark: SparkSession, base: str, returns: DataFrame | None = None) -> DataFrame:
-    s = portfolio_attribution_refresh(spark, base, returns)
+def top_sector_contributors(spark: SparkSession, base: str, returns: DataFrame | None = None,
+                            held: DataFrame | None = None) -> DataFrame:
+    s = portfolio_attribution_refresh(spark, base, returns, held)
     top = AT.top_n(s, "portfolio_id", [F.desc("risk_contribution_pct"), F.asc("sector")], 3)
     return top.select("portfolio_id", "rank", "sector", (F.col("risk_contribution_pct") / 100).alias("pct"))
 
 
 def var_attribution(spark: SparkSession, base: str) -> DataFrame:
     r = portfolio.shared_returns(spark, base)
-    return AT.var_attribution(asset_risk_contribution(spark, base, r), portfolio.risk_summary(spark, base, r))
+    h = portfolio.shared_holdings(spark, base)
+    return AT.var_attribution(asset_risk_contribution(spark, base, r, h), portfolio.risk_summary(spark, base, r, h))
 
 
 def sample_portfolio_volatility(spark: SparkSession, base: str) -> DataFrame:

@@ -15,7 +15,7 @@ def briefing_inputs(spark: SparkSession, base: str) -> DataFrame:
     h = portfolio.shared_holdings(spark, base)
     return BR.briefing_inputs(
         read_table(spark, base, "portfolios"),
-        materialize(market.latest_regime(spark, base)),
+        materialize(market.latest_regime(spark, base, r)),
         risk.top_sector_contributors(spark, base, r, h),
         portfolio.risk_summary(spark, base, r, h),
         materialize(macro.latest_macro(spark, base)),

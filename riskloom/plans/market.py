@@ -85,8 +85,14 @@ def latest_volatility(spark: SparkSession, base: str) -> DataFrame:
     return R.latest_per_ticker(regimes(spark, base))
 
 
-def latest_regime(spark: SparkSession, base: str) -> DataFrame:
-    return R.latest_regime(materialize(regimes(spark, base)))
+def latest_regime(spark: SparkSession, base: str, returns_panel: DataFrame | None = None) -> DataFrame:
+    """Most common regime on the latest date and its tickers' mean volatility.
+
+    ``returns_panel`` is an already written return panel to start from; by
+    default the chain starts from the landed bars.
+    """
+    labelled = regimes(spark, base) if returns_panel is None else R.percentile_regimes(RT.rolling_volatility(returns_panel))
+    return R.latest_regime(materialize(labelled))
 
 
 def regime_thresholds(spark: SparkSession, base: str) -> DataFrame:

@@ -63,11 +63,16 @@ def run_folder(spark: SparkSession, label: str) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` once to the shared checkpoint folder and continue from the written copy.
+    """Write ``df`` once as Parquet under the shared folder and continue from the written copy.
 
     Used where several branches of one job read the same intermediate: the
-    branches then scan the checkpoint instead of each recomputing the lineage,
-    and a lost executor costs a re-read, not a recomputation.
+    branches then scan the written copy instead of each recomputing the
+    lineage, and a lost executor costs a re-read, not a recomputation.
+    Parquet (rather than an RDD checkpoint) lets each branch read only its
+    columns, push its filters into the scan, and gives the planner the copy's
+    real size for choosing join strategies.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = run_folder(spark, "intermediate")
+    df.write.mode("errorifexists").parquet(f"{path}/data")
+    return spark.read.parquet(f"{path}/data")

@@ -211,7 +211,9 @@ def hmm_fit(returns: DataFrame, vol: DataFrame, tickers_per_group: int = TICKERS
     fewer tasks.
     """
     series = returns.select("ticker", "date", "daily_return").join(vol.select("ticker", "date"), ["ticker", "date"])
-    tickers = series.select(F.approx_count_distinct("ticker")).first()[0] or 0
+    # Sized on the return panel alone (a superset of the fitted tickers), so the
+    # count does not evaluate the volatility window a second time.
+    tickers = returns.select(F.approx_count_distinct("ticker")).first()[0] or 0
     slots = returns.sparkSession.sparkContext.defaultParallelism
     groups = max(1, min(tickers, max(slots, math.ceil(tickers / tickers_per_group))))
     return series.repartition(groups, "ticker").mapInPandas(_fit_partition, HMM_SCHEMA)

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from riskloom.operators import attribution as AT
 from riskloom.operators import pairs as PR
 from riskloom.plans import market, portfolio
-from riskloom.session import materialize
 
 
 def pair_stats(spark: SparkSession, base: str) -> DataFrame:

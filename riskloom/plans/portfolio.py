@@ -84,10 +84,14 @@ def risk_summary(spark: SparkSession, base: str, returns: DataFrame | None = Non
 
 
 def last_return_dates(spark: SparkSession, base: str, returns: DataFrame, held: DataFrame | None = None) -> DataFrame:
-    """Per portfolio, the last date on which some holding has a return."""
+    """Per portfolio, the last date on which some holding has a return.
+
+    That is the latest of its tickers' own last return dates, so one row per
+    ticker meets the holdings; no holdings-by-dates rows are formed.
+    """
     h = held if held is not None else holdings(spark, base)
-    daily = PF.weighted_returns(h, returns)
-    return daily.groupBy("portfolio_id").agg(F.max("date").alias("date"))
+    last = returns.groupBy("ticker").agg(F.max("date").alias("date"))
+    return h.select("portfolio_id", "ticker").join(last, "ticker").groupBy("portfolio_id").agg(F.max("date").alias("date"))
 
 
 def portfolio_risk_refresh(spark: SparkSession, base: str) -> DataFrame:

@@ -6,8 +6,11 @@ import datetime as dt
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from riskloom.operators import attribution as AT
+from riskloom.operators import portfolio as PF
+from riskloom.plans import portfolio
 
 
 def test_ledoit_wolf_known_values():
@@ -70,3 +73,11 @@ def test_euler_split_of_a_given_covariance(spark):
     alloc = AT.var_attribution(AT.asset_risk(contrib), risk).collect()
     assert sum(r.var_contribution for r in alloc) == pytest.approx(0.025, rel=1e-12)
     assert sum(r.cvar_contribution for r in alloc) == pytest.approx(0.03, rel=1e-12)
+
+
+def test_last_return_dates_equal_the_latest_weighted_return_date(spark, odd):
+    r = portfolio.shared_returns(spark, odd)
+    h = portfolio.holdings(spark, odd)
+    brute = PF.weighted_returns(h, r).groupBy("portfolio_id").agg(F.max("date").alias("date"))
+    got = portfolio.last_return_dates(spark, odd, r, h)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, brute.collect()))

@@ -9,6 +9,7 @@ from riskloom.functions.expr import strip_ws
 from riskloom.operators import events as EV
 from riskloom.operators import macro as MC
 from riskloom.plans import market
+from riskloom.session import materialize
 from riskloom.sources.tables import read_table
 
 
@@ -22,7 +23,13 @@ def macro_ingest(spark: SparkSession, base: str) -> DataFrame:
 
 
 def macro_asof_join(spark: SparkSession, base: str) -> DataFrame:
-    vol = market.volatility(spark, base)
+    """Each volatility row beside the latest macro row on or before its date.
+
+    The panel is written once: its distinct dates feed the calendar-sized
+    as-of table, and the panel then meets that small table on date without
+    computing the volatility chain a second time.
+    """
+    vol = materialize(market.volatility(spark, base))
     j = MC.asof_join(vol, macro(spark, base))
     return j.select("ticker", "date", "rolling_vol", "macro_date", *MC.MACRO_SERIES)
 

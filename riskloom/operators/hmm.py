@@ -125,21 +125,43 @@ def fit_many(series: list[np.ndarray], k: int = N_STATES, max_iter: int = MAX_IT
 
 
 def viterbi(x: np.ndarray, start: np.ndarray, trans: np.ndarray, means: np.ndarray, variances: np.ndarray) -> np.ndarray:
-    """Most likely state path (log domain)."""
-    t_len, k = len(x), len(start)
-    logb = np.log(np.maximum(_emissions(x, means, variances), 1e-300))
+    """Most likely state path of one series (log domain)."""
+    return viterbi_many([x], start[None], trans[None], means[None], variances[None])[0]
+
+
+def viterbi_many(series: list[np.ndarray], start: np.ndarray, trans: np.ndarray, means: np.ndarray,
+                 variances: np.ndarray) -> list[np.ndarray]:
+    """Most likely state paths of several series, each with its own parameters (stacked on axis 0).
+
+    Every step advances all series at once; a series' scores stop changing
+    after its last step, and its path is traced back from there, so each
+    path equals the one-series result.
+    """
+    m, k = len(series), start.shape[1]
+    lens = np.array([len(x) for x in series])
+    t_len = int(lens.max())
+    xs = np.zeros((t_len, m))
+    for i, x in enumerate(series):
+        xs[: len(x), i] = x
+    d = xs[:, :, None] - means[None]
+    dens = np.exp(-0.5 * d * d / variances[None]) / np.sqrt(2 * np.pi * variances[None])
+    logb = np.log(np.maximum(dens, 1e-300))
     logt = np.log(np.maximum(trans, 1e-300))
     delta = np.log(np.maximum(start, 1e-300)) + logb[0]
-    back = np.zeros((t_len, k), dtype=np.int64)
+    back = np.zeros((t_len, m, k), dtype=np.int64)
     for t in range(1, t_len):
-        cand = delta[:, None] + logt
-        back[t] = cand.argmax(axis=0)
-        delta = cand.max(axis=0) + logb[t]
-    path = np.empty(t_len, dtype=np.int64)
-    path[-1] = int(delta.argmax())
-    for t in range(t_len - 1, 0, -1):
-        path[t - 1] = back[t, path[t]]
-    return path
+        cand = delta[:, :, None] + logt
+        back[t] = cand.argmax(axis=1)
+        delta = np.where((t < lens)[:, None], cand.max(axis=1) + logb[t], delta)
+    rows = np.arange(m)
+    paths = np.zeros((t_len, m), dtype=np.int64)
+    cur = delta.argmax(axis=1)
+    for t in range(t_len - 1, -1, -1):
+        live = t < lens
+        paths[t] = np.where(live, cur, 0)
+        if t > 0:
+            cur = np.where(live, back[t, rows, cur], cur)
+    return [paths[: lens[i], i].copy() for i in range(m)]
 
 
 def _empty() -> pd.DataFrame:
@@ -160,12 +182,15 @@ def fit_tickers(pdf: pd.DataFrame) -> pd.DataFrame:
     if not series:
         return _empty()
     starts, transes, meanses, varses, _ = fit_many(series, k)
+    # Renumber each ticker's states by ascending variance, then decode all paths in one pass.
+    orders = np.argsort(varses, axis=1, kind="stable")
+    rows = np.arange(len(series))[:, None]
+    starts, meanses, varses = starts[rows, orders], meanses[rows, orders], varses[rows, orders]
+    transes = transes[rows[:, :, None], orders[:, :, None], orders[:, None, :]]
+    paths = viterbi_many(series, starts, transes, meanses, varses)
     frames = []
     for i, ticker in enumerate(names):
-        order = np.argsort(varses[i], kind="stable")
-        start, trans = starts[i][order], transes[i][np.ix_(order, order)]
-        means, variances = meanses[i][order], varses[i][order]
-        path = viterbi(series[i], start, trans, means, variances)
+        start, trans, means, variances, path = starts[i], transes[i], meanses[i], varses[i], paths[i]
         frames.append(
             pd.DataFrame(
                 {

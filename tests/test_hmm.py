@@ -30,6 +30,31 @@ def test_viterbi_matches_brute_force():
     assert list(H.viterbi(x, start, trans, means, variances)) == list(best)
 
 
+def test_batched_viterbi_of_unequal_series_matches_brute_force():
+    rng = np.random.default_rng(11)
+    series = [rng.normal(0, 0.02, n) for n in (7, 4, 6)]
+    starts = np.array([[0.5, 0.3, 0.2], [0.2, 0.2, 0.6], [1 / 3, 1 / 3, 1 / 3]])
+    transes = np.array([
+        [[0.8, 0.15, 0.05], [0.1, 0.8, 0.1], [0.05, 0.15, 0.8]],
+        [[0.6, 0.3, 0.1], [0.3, 0.4, 0.3], [0.2, 0.2, 0.6]],
+        [[0.9, 0.05, 0.05], [0.05, 0.9, 0.05], [0.05, 0.05, 0.9]],
+    ])
+    means = np.array([[0.0, 0.001, -0.002], [0.002, 0.0, -0.001], [0.0, 0.0, 0.0]])
+    variances = np.array([[0.0001, 0.0004, 0.002], [0.0002, 0.0003, 0.001], [0.0001, 0.0005, 0.003]])
+    paths = H.viterbi_many(series, starts, transes, means, variances)
+    for i, x in enumerate(series):
+        b = H._emissions(x, means[i], variances[i])
+
+        def score(path, i=i, b=b, x=x):
+            p = np.log(starts[i][path[0]]) + np.log(b[0, path[0]])
+            for t in range(1, len(x)):
+                p += np.log(transes[i][path[t - 1], path[t]]) + np.log(b[t, path[t]])
+            return p
+
+        best = max(itertools.product(range(3), repeat=len(x)), key=score)
+        assert list(paths[i]) == list(best), i
+
+
 def test_batched_fit_equals_single_fits():
     rng = np.random.default_rng(5)
     xs = [rng.normal(0, 0.01, 120), rng.standard_t(4, 90) * 0.02]

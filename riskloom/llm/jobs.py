@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.llm import bpe, personal_data, quality_model, quality_rules, secret_scan, spans, token_counts, toxicity
+from riskloom.llm import bpe, contamination, jaccard_join, line_dedup, personal_data, quality_model, quality_rules, secret_scan, spans, token_counts, toxicity
 from riskloom.sources.tables import read_table
 
 
@@ -95,3 +95,30 @@ def document_quality_rules(spark: SparkSession, base: str) -> DataFrame:
     judged = quality_rules.judge(docs, read_table(spark, base, "labels"))
     columns = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
     return judged.select("doc_id", *columns)
+
+
+def benchmark_overlap(spark: SparkSession, base: str) -> DataFrame:
+    """Benchmark passages inside every document, and whether they contaminate it."""
+    docs = read_table(spark, base, "documents").select("doc_id", "text")
+    found = contamination.find_passages(docs, read_table(spark, base, "benchmark"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("bigint").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        contamination.contaminated().alias("contaminated"),
+    )
+
+
+def boilerplate_lines(spark: SparkSession, base: str) -> DataFrame:
+    """Every document without the lines that spread over many sources."""
+    docs = read_table(spark, base, "documents").select("doc_id", "source", "text")
+    return line_dedup.remove_boilerplate(docs)
+
+
+def near_duplicate_groups(spark: SparkSession, base: str) -> DataFrame:
+    """Groups of documents that share at least 85 percent of their four-word shingles."""
+    docs = read_table(spark, base, "documents").select("doc_id", "text")
+    found = jaccard_join.near_duplicates(docs, width=4, percent=85, keep=["doc_id"])
+    return found.select("doc_id", "n_shingles", "component_id")

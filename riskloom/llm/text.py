@@ -26,28 +26,32 @@ def chunks(texts: Sequence[bytes | str], limit: int = CHUNK_BYTES) -> Iterator[t
         yield start, len(texts)
 
 
-def text_column(text: str | Column, schema: str, prepare: Callable[[], Callable], binary: bool = False) -> Column:
+def text_column(text: str | Column, schema: str, prepare: Callable[[], Callable], binary: bool = False, also: Column | None = None) -> Column:
     """A struct column computed from a text column in Arrow batches.
 
     ``prepare`` runs once per task and returns a function from a list of texts
-    (NULL as empty; ``bytes`` if ``binary``) to one tuple per text.
+    (NULL as empty; ``bytes`` if ``binary``) to one tuple per text. With
+    ``also`` it gets that column's values as a second list.
     """
     kind = struct_type(schema)
 
-    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def run(batches: Iterator) -> Iterator[pa.Array]:
         per_texts = prepare()
         for batch in batches:
-            values = python_values(batch)
+            batch, *others = batch if isinstance(batch, tuple) else (batch,)
+            values, others = python_values(batch), [o.to_pylist() for o in others]
             out = []
             for lo, hi in chunks([v or "" for v in values]):
-                out.extend(per_texts([v or (b"" if binary else "") for v in values[lo:hi]]))
+                out.extend(per_texts([v or (b"" if binary else "") for v in values[lo:hi]], *[o[lo:hi] for o in others]))
             columns = zip(*out) if out else [[] for _ in kind]
             arrays = [pa.array(c, f.type) for c, f in zip(columns, kind)]
             yield pa.StructArray.from_arrays(arrays, fields=list(kind))
 
-    run.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
+    takes = Iterator[pa.Array] if also is None else Iterator[tuple[pa.Array, pa.Array]]
+    run.__annotations__ = {"batches": takes, "return": Iterator[pa.Array]}
     source = F.col(text) if isinstance(text, str) else text
-    return F.arrow_udf(run, f"struct<{schema}>")(source.cast("binary") if binary else source)
+    columns = [source.cast("binary") if binary else source, *([] if also is None else [also])]
+    return F.arrow_udf(run, f"struct<{schema}>")(*columns)
 
 
 def python_values(batch: pa.Array) -> list:

@@ -22,6 +22,7 @@ driver between passes.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
@@ -30,10 +31,8 @@ from pyspark.sql import functions as F
 # Relative rank error of the sketch and the bracket half-width around a target.
 SKETCH_ACCURACY = 100_000
 BRACKET = 0.001 + 3.0 / SKETCH_ACCURACY
-# Most values one task gathers for a global quantile, and the most narrowing
-# rounds (each shrinks a bracket about 500-fold, so a few suffice at any size).
+# Most values one task gathers for a global quantile; each round shrinks a bracket about 500-fold.
 GATHER_LIMIT = 1_000_000
-MAX_ROUNDS = 12
 
 
 def exact_position(n: Column, q: float) -> tuple[Column, Column]:
@@ -89,70 +88,73 @@ def grouped_quantiles(df: DataFrame, keys: Sequence[str], value: str, qs: Sequen
 def global_quantiles(df: DataFrame, column: str, qs: Sequence[float], names: Sequence[str]) -> DataFrame:
     """One row holding the exact interpolated quantiles ``qs`` of ``column``.
 
-    NULLs are ignored; empty input gives NULLs. Each target keeps a bracket
-    ``[lo, hi]`` of values known to hold its two order statistics, with the
-    exact count of values below it. While a bracket holds more than
-    ``GATHER_LIMIT`` values, a round sketches the values inside it around the
-    target's rank and confirms the narrower bracket with exact counts; a
-    round that cannot confirm retries with a wider relative bracket. A
-    bracket whose ends are equal is already the answer, however many rows
-    share that value, so a heavily repeated value is never gathered. Only a
-    bracket of at most ``GATHER_LIMIT`` values is collected, sorted, and
-    indexed by rank.
+    NULLs are ignored; empty input gives NULLs.
     """
     spark = df.sparkSession
     vals = df.select(F.col(column).cast("double").alias("v")).where(F.col("v").isNotNull())
-    s = vals.agg(F.count("*").alias("n"), F.min("v").alias("vmin"), F.max("v").alias("vmax")).first()
-    n = s["n"]
+    n = vals.count()
     if n == 0:
         return spark.range(1).select(*[F.lit(None).cast("double").alias(x) for x in names])
     positions = [(n - 1) * Fraction(str(q)) for q in qs]
-    ks = [int(p // 1) for p in positions]
-    needs = [min(k + 2, n) for k in ks]  # values up to rank k+1 must lie at or below hi
-    lo = [s["vmin"]] * len(qs)
-    hi = [s["vmax"]] * len(qs)
-    below = [0] * len(qs)
-    inside = [n] * len(qs)
-    widths = [BRACKET] * len(qs)
-    for _ in range(MAX_ROUNDS):
-        todo = [i for i in range(len(qs)) if inside[i] > GATHER_LIMIT and lo[i] < hi[i]]
-        if not todo:
-            break
-        sketches = []
-        for i in todo:
-            p = (ks[i] - below[i]) / inside[i]
-            in_bracket = (F.col("v") >= F.lit(lo[i])) & (F.col("v") <= F.lit(hi[i]))
-            sketches.append(
-                F.percentile_approx(F.when(in_bracket, F.col("v")), [max(0.0, p - widths[i]), min(1.0, p + widths[i])],
-                                    SKETCH_ACCURACY).alias(f"s{i}")
-            )
-        cand = vals.agg(*sketches).first()
-        counts = vals.agg(
-            *[F.count_if(F.col("v") < F.lit(cand[f"s{i}"][0])).alias(f"below{i}") for i in todo],
-            *[F.count_if(F.col("v") <= F.lit(cand[f"s{i}"][1])).alias(f"upto{i}") for i in todo],
-        ).first()
-        for i in todo:
-            b, u = counts[f"below{i}"], counts[f"upto{i}"]
-            if b <= ks[i] and u >= needs[i]:
-                lo[i], hi[i] = cand[f"s{i}"]
-                below[i], inside[i] = b, u - b
-            else:
-                widths[i] = min(1.0, widths[i] * 8)
-    if any(inside[i] > GATHER_LIMIT and lo[i] < hi[i] for i in range(len(qs))):
-        raise RuntimeError(f"quantile brackets of {column} did not narrow to {GATHER_LIMIT} values")
-    picks = []
-    for i in range(len(qs)):
-        inside_bracket = (F.col("v") >= F.lit(lo[i])) & (F.col("v") <= F.lit(hi[i]))
-        if lo[i] == hi[i]:
-            picks.append(F.array(F.lit(lo[i])).alias(f"b{i}"))
-        else:
-            picks.append(F.sort_array(F.collect_list(F.when(inside_bracket, F.col("v")))).alias(f"b{i}"))
-    bracket = vals.agg(*picks)
+    ranks = {min(int(p // 1) + step, n - 1) for p in positions for step in (0, 1)}
+    found = order_statistics(vals, sorted(ranks), n)
     out = []
-    for i in range(len(qs)):
-        j = 0 if lo[i] == hi[i] else ks[i] - below[i]
-        v_lo = F.get(f"b{i}", j)
-        v_hi = F.coalesce(F.get(f"b{i}", j + 1), v_lo)
-        frac = positions[i] - ks[i]
-        out.append(interpolate(v_lo, v_hi, F.lit(frac.numerator / frac.denominator)).alias(names[i]))
-    return bracket.select(*out)
+    for p, name in zip(positions, names):
+        k = int(p // 1)
+        frac = p - k
+        lo, hi = F.lit(found[k]), F.lit(found[min(k + 1, n - 1)])
+        out.append(interpolate(lo, hi, F.lit(frac.numerator / frac.denominator)).alias(name))
+    return spark.range(1).select(*out)
+
+
+@dataclass
+class Bracket:
+    """The values strictly between ``lo`` and ``hi`` (None: no bound), ``inside`` many, with ``below`` smaller ones."""
+
+    below: int
+    inside: int
+    lo: float | None = None
+    hi: float | None = None
+
+    def holds(self) -> Column:
+        above = F.lit(True) if self.lo is None else F.col("v") > self.lo
+        return above if self.hi is None else above & (F.col("v") < self.hi)
+
+
+def order_statistics(vals: DataFrame, ranks: Sequence[int], n: int) -> dict[int, float]:
+    """The values of ``v`` at the given ranks (from 0).
+
+    Each round sketches two values around a rank and counts what lies below and
+    at them. A sketched value that covers the rank is the answer, however often
+    it repeats; otherwise it becomes an excluded end of the next bracket. So a
+    bracket loses values in every round, and only one of at most
+    ``GATHER_LIMIT`` values is gathered.
+    """
+    found: dict[int, float] = {}
+    brackets = {r: Bracket(0, n) for r in ranks}
+    while wide := {r: b for r, b in brackets.items() if r not in found and b.inside > GATHER_LIMIT}:
+        sketches = []
+        for r, b in wide.items():
+            p = (r - b.below) / b.inside
+            near = [max(0.0, p - BRACKET), min(1.0, p + BRACKET)]
+            sketches.append(F.percentile_approx(F.when(b.holds(), F.col("v")), near, SKETCH_ACCURACY))
+        proposed = dict(zip(wide, vals.agg(*sketches).first()))
+        ends = sorted({v for pair in proposed.values() for v in pair})
+        counts = vals.agg(*[c for v in ends for c in (F.count_if(F.col("v") < v), F.count_if(F.col("v") <= v))]).first()
+        covered = {v: (counts[2 * i], counts[2 * i + 1]) for i, v in enumerate(ends)}
+        for r, pair in proposed.items():
+            b = brackets[r]
+            for v in pair:
+                less, upto = covered[v]
+                if less <= r < upto:
+                    found[r] = v
+                elif upto <= r and (b.lo is None or v > b.lo):
+                    b = Bracket(upto, b.below + b.inside - upto, v, b.hi)
+                elif less > r and (b.hi is None or v < b.hi):
+                    b = Bracket(b.below, less - b.below, b.lo, v)
+            brackets[r] = b
+    rest = [r for r in ranks if r not in found]
+    if rest:
+        gathered = [F.get(F.sort_array(F.collect_list(F.when(brackets[r].holds(), F.col("v")))), r - brackets[r].below) for r in rest]
+        found |= dict(zip(rest, vals.agg(*gathered).first()))
+    return found

@@ -45,19 +45,20 @@ def briefing_inputs(portfolios: DataFrame, regime: DataFrame, top_sectors: DataF
     )
 
 
-def action_items(inputs: DataFrame) -> DataFrame:
-    """Advice category per portfolio: cut exposure in Stress, watch the top sector when Elevated, else hold."""
+def with_actions(inputs: DataFrame) -> DataFrame:
+    """Add the advice category: cut exposure in Stress, watch the top sector when Elevated, else hold."""
     action = (
         F.when(F.col("regime") == "Stress", F.lit("reduce_exposure"))
         .when(F.col("regime") == "Elevated", F.lit("monitor_top_contributor"))
         .otherwise(F.lit("hold"))
     )
     first = F.get("top_contributors", 0)["name"]
-    return inputs.select(
-        "portfolio_id",
-        action.alias("action"),
-        F.when(action == "monitor_top_contributor", first).alias("focus_sector"),
-    )
+    return inputs.withColumns({"action": action, "focus_sector": F.when(action == "monitor_top_contributor", first)})
+
+
+def action_items(inputs: DataFrame) -> DataFrame:
+    """Advice category per portfolio, with the sector to watch."""
+    return with_actions(inputs).select("portfolio_id", "action", "focus_sector")
 
 
 def pct(c, digits: int):
@@ -66,8 +67,7 @@ def pct(c, digits: int):
 
 def briefing_text(inputs: DataFrame, market_name: str = "market", rate_name: str = "cash rate") -> DataFrame:
     """Markdown briefing per portfolio; lines without data are left out."""
-    actions = action_items(inputs)
-    i = inputs.join(actions, "portfolio_id")
+    i = with_actions(inputs)
     title = F.concat(F.lit("# Daily risk briefing - "), F.date_format("as_of_date", "dd MMM yyyy"), F.lit("\n"))
     regime = F.concat(
         F.lit(f"**{market_name.capitalize()} regime:** "),

@@ -100,11 +100,16 @@ def return_series(holdings: DataFrame, returns: DataFrame, daily: DataFrame | No
     return series.select("portfolio_id", "date", F.coalesce("portfolio_return", F.lit(0.0)).alias("portfolio_return"))
 
 
+def drawdown(growth, key: str):
+    """Fall from the highest growth so far; NULL while that is zero, after a total loss on the first day."""
+    return F.try_divide(growth, F.max(growth).over(running(key))) - 1
+
+
 def drawdown_series(series: DataFrame, key: str = "portfolio_id", value: str = "portfolio_return") -> DataFrame:
     """``G_t / max(G_s, s <= t) - 1`` with ``G`` the compounded growth; the peak starts at ``G_1``."""
     growth = F.product(1 + F.col(value)).over(running(key))
     g = series.withColumn("_g", growth)
-    return g.select(key, "date", (F.col("_g") / F.max("_g").over(running(key)) - 1).alias("drawdown"))
+    return g.select(key, "date", drawdown(F.col("_g"), key).alias("drawdown"))
 
 
 def historical_var(series: DataFrame, key: str = "portfolio_id", value: str = "portfolio_return", levels=CONFIDENCE_LEVELS) -> DataFrame:
@@ -133,7 +138,7 @@ def risk_summary(series: DataFrame, last_dates: DataFrame, trading_days: int = T
     s = quantile_columns(series.withColumn("loss", -r), ["portfolio_id"], "loss", list(CONFIDENCE_LEVELS), names)
     growth = F.product(1 + r).over(running("portfolio_id"))
     s = s.withColumn("_g", growth)
-    s = s.withColumn("_dd", F.col("_g") / F.max("_g").over(running("portfolio_id")) - 1)
+    s = s.withColumn("_dd", drawdown(F.col("_g"), "portfolio_id"))
     sd = F.stddev_samp(r)
     aggs = [
         (sd * F.lit(math.sqrt(trading_days))).alias("volatility"),

@@ -40,10 +40,17 @@ def latest_bars(bars: DataFrame) -> DataFrame:
     same table.
     """
     b = normalize_bars(bars).where(F.col("close").isNotNull())
-    won = b.groupBy("ticker", "date").agg(
-        F.max_by(F.struct(*PRICE_COLUMNS, "volume"), "ingest_seq").alias("w")
-    )
-    return won.select("date", "ticker", *[F.col(f"w.{c}").alias(c) for c in PRICE_COLUMNS + ["volume"]])
+    return newest(b, PRICE_COLUMNS + ["volume"])
+
+
+def newest(bars: DataFrame, columns: list[str]) -> DataFrame:
+    """Per ``(ticker, date)`` the ``columns`` of the row with the largest ``ingest_seq``.
+
+    ``ingest_seq`` is unique, so all columns come from one row. One aggregate per
+    column, unlike one over a struct, lets Spark hash the rows instead of sorting them.
+    """
+    won = bars.groupBy("ticker", "date").agg(*[F.max_by(c, "ingest_seq").alias(c) for c in columns])
+    return won.select("date", "ticker", *columns)
 
 
 def range_ok():

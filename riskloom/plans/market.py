@@ -161,3 +161,19 @@ def regime_refresh(spark: SparkSession, base: str) -> DataFrame:
     return R.percentile_regimes(vol).join(states, ["ticker", "date"], "left").select(
         "date", "ticker", "rolling_vol", "regime", "regime_hmm"
     )
+
+
+def date_range_refresh(
+    spark: SparkSession, base: str, start: str = "2022-01-01", end: str = "2023-12-31"
+) -> DataFrame:
+    """Returns, volatility and regimes from the bars of a date range alone, both ends included.
+
+    Nothing before ``start`` counts: each ticker's first bar gives no return, and
+    its volatility window starts anew.
+    """
+    bars = stored_prices(spark, base).where(F.col("date").between(F.lit(start).cast("date"), F.lit(end).cast("date")))
+    rets = materialize(RT.returns_table(bars))
+    labelled = R.percentile_regimes(RT.rolling_volatility(rets)).select("date", "ticker", "rolling_vol", "regime")
+    return rets.join(labelled, ["date", "ticker"], "left").select(
+        "date", "ticker", "daily_return", "log_return", "rolling_vol", "regime"
+    )

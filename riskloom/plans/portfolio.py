@@ -9,7 +9,8 @@ from riskloom.operators import portfolio as PF
 from riskloom.plans import market
 from riskloom.session import materialize
 from riskloom.sources.tables import read_table
-from riskloom.sources.universe import stock_dimension, universe_violations as line_violations
+from riskloom.sources.universe import choose_files, stock_dimension, stock_history
+from riskloom.sources.universe import universe_violations as line_violations
 
 
 def stocks(spark: SparkSession, base: str) -> DataFrame:
@@ -36,8 +37,10 @@ def shared_returns(spark: SparkSession, base: str) -> DataFrame:
 
 
 def series(spark: SparkSession, base: str, returns: DataFrame | None = None) -> DataFrame:
+    """Portfolio returns on every calendar date; the weighted returns are written once, as two branches read them."""
     r = returns if returns is not None else shared_returns(spark, base)
-    return PF.return_series(holdings(spark, base), r)
+    h = holdings(spark, base)
+    return PF.return_series(h, r, daily=materialize(PF.weighted_returns(h, r)))
 
 
 def universe_ingest(spark: SparkSession, base: str) -> DataFrame:
@@ -115,3 +118,13 @@ def sector_regime_exposure(spark: SparkSession, base: str) -> DataFrame:
     from riskloom.operators.regimes import sector_regime_exposure as exposure
 
     return exposure(market.regimes(spark, base), stocks(spark, base))
+
+
+def universe_source_choice(spark: SparkSession, base: str) -> DataFrame:
+    """The file that every universe load uses, and why a load fails."""
+    return choose_files(read_table(spark, base, "universe_files"))
+
+
+def stock_dimension_upsert(spark: SparkSession, base: str) -> DataFrame:
+    """The stock table after all universe loads, each overwriting the tickers it lists."""
+    return stock_history(read_table(spark, base, "universe_files"))

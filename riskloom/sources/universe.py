@@ -8,13 +8,15 @@ either from a landed table or from the files themselves via
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import functools
+import operator
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.expr import norm_ticker
 
 UNIVERSE_COLUMNS = ("ticker", "name", "sector", "industry")
-MAX_FIELDS = 16
 
 
 class UniverseSchemaError(ValueError):
@@ -31,25 +33,102 @@ def read_universe_files(spark: SparkSession, paths: list[str], universe_name: st
     files = spark.read.text(paths, wholetext=True).select(
         F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("body")
     )
-    lines = files.select(
-        "file_name", F.posexplode(F.split(F.regexp_replace("body", "\r\n", "\n"), "\n")).alias("pos", "line")
-    ).select("file_name", (F.col("pos") + 1).alias("line_no"), "line")
-    schema = ", ".join(f"c{i} STRING" for i in range(MAX_FIELDS))
-    parsed = lines.select("file_name", "line_no", "line", F.from_csv("line", schema).alias("f"))
-    fields = F.array(*[F.col(f"f.c{i}") for i in range(MAX_FIELDS)])
-    headers = parsed.where("line_no = 1").select(
-        "file_name", *[F.array_position(fields, c).alias(f"i_{c}") for c in UNIVERSE_COLUMNS]
-    )
-    missing = headers.where(" OR ".join(f"i_{c} = 0" for c in UNIVERSE_COLUMNS)).select("file_name").limit(1).collect()
+    parsed = parse_lines(files)
+    missing = parsed.where("NOT complete").select("file_name").limit(1).collect()
     if missing:
         raise UniverseSchemaError(f"universe file without the columns {UNIVERSE_COLUMNS}: {missing[0][0]}")
-    body = parsed.where("line_no > 1 AND trim(line) != ''").join(headers, "file_name")
-    return body.select(
-        F.lit(universe_name).alias("universe_name"),
-        "file_name",
-        F.col("line_no").cast("int").alias("line_no"),
-        *[F.get(fields, (F.col(f"i_{c}") - 1).cast("int")).alias(c) for c in UNIVERSE_COLUMNS],
+    return parsed.select(F.lit(universe_name).alias("universe_name"), "file_name", "line_no", *UNIVERSE_COLUMNS).where("line_no > 1")
+
+
+def parse_lines(files: DataFrame) -> DataFrame:
+    """Lines of whole CSV files with the four named columns, found by each file's own header.
+
+    ``files`` has ``body`` and identifying columns, which stay. Files may have
+    any number and order of columns. ``complete`` says whether the header names
+    all four; the header is line 1, and blank lines below it are left out.
+    """
+    keys = [c for c in files.columns if c != "body"]
+    clean = F.split(F.regexp_replace("body", "\r\n", "\n"), "\n")
+    whole = files.where("body IS NOT NULL").select(*keys, clean.alias("lines"))
+    widest = whole.agg(F.max(F.size(F.split(F.get("lines", 0), ",")))).first()[0] or 1
+    schema = ", ".join(f"c{i} STRING" for i in range(widest))
+
+    def fields(line: Column) -> Column:
+        parsed = F.from_csv(line, schema, {"escape": '"'})
+        return F.array(*[parsed[f"c{i}"] for i in range(widest)])
+
+    headed = whole.withColumn("header", fields(F.get("lines", 0)))
+    lines = headed.select(*keys, "header", F.posexplode("lines").alias("pos", "line"))
+    lines = lines.where("pos = 0 OR trim(line) != ''").withColumn("fields", fields(F.col("line")))
+    at = {c: F.array_position("header", c).cast("int") for c in UNIVERSE_COLUMNS}
+    complete = functools.reduce(operator.and_, [F.coalesce(i > 0, F.lit(False)) for i in at.values()])
+    values = [F.when(i > 0, F.get("fields", i - 1)).alias(c) for c, i in at.items()]
+    return lines.select(*keys, (F.col("pos") + 1).alias("line_no"), complete.alias("complete"), *values)
+
+
+def file_faults(files: DataFrame) -> DataFrame:
+    """``files`` with each file's ``fault`` (NULL if sound) and ``tickers``, its number of distinct tickers."""
+    keys = [c for c in files.columns if c != "body"]
+    lines = parse_lines(files.select("file_id", "body")).withColumn("norm", norm_ticker("ticker"))
+    per_ticker = lines.groupBy("file_id", F.when(F.col("line_no") > 1, F.col("norm")).alias("norm")).agg(
+        F.count("*").alias("n"), F.every("complete").alias("complete")
+    )
+    listed = F.col("norm").isNotNull()
+    per_file = per_ticker.groupBy("file_id").agg(
+        F.every("complete").alias("complete"), F.count_if(listed).alias("tickers"), F.max(F.when(listed, F.col("n"))).alias("most")
+    )
+    fault = (
+        F.when(F.col("body").isNull(), "unreadable")
+        .when(~F.col("complete"), "missing_column")
+        .when(F.col("tickers") == 0, "no_tickers")
+        .when(F.col("most") > 1, "duplicate_ticker")
     )
+    return files.join(per_file, "file_id", "left").select(*keys, fault.alias("fault"), F.coalesce("tickers", F.lit(0)).alias("tickers"))
+
+
+def choose_files(files: DataFrame) -> DataFrame:
+    """The file that each universe load uses, and whether it loads.
+
+    An operator's explicit file wins, whatever its state; then the object
+    store's if it can be read, the local one if it is sound, the built-in list.
+    A chosen file with a fault fails the load.
+    """
+    newest = files.groupBy("load_id", "origin").agg(F.max("file_id").alias("file_id"))
+    judged = file_faults(files.join(newest, ["load_id", "origin", "file_id"], "left_semi"))
+    fault = F.col("fault")
+    rank = (
+        F.when(F.col("origin") == "explicit", 0)
+        .when((F.col("origin") == "object_store") & ~fault.eqNullSafe("unreadable"), 1)
+        .when((F.col("origin") == "local") & fault.isNull(), 2)
+        .when(F.col("origin") == "built_in", 3)
+    )
+    chosen = judged.withColumn("rank", rank).groupBy("load_id").agg(
+        F.max("universe_name").alias("universe_name"), F.min_by(F.struct("origin", "file_id", "fault", "tickers"), "rank").alias("c")
+    )
+    loaded = F.col("c").isNotNull() & F.col("c.fault").isNull()
+    return chosen.select(
+        "load_id",
+        "universe_name",
+        "c.origin",
+        "c.file_id",
+        F.when(loaded, "loaded").otherwise("failed").alias("status"),
+        F.col("c.fault").alias("reason"),
+        F.when(loaded, F.col("c.tickers")).otherwise(0).cast("bigint").alias("ticker_count"),
+    )
+
+
+def stock_history(files: DataFrame) -> DataFrame:
+    """The stock table after all loads: each ticker as the last load that lists it gives it.
+
+    A load overwrites all attributes of its tickers, also with NULL, and removes
+    none. So the newest load of a ticker decides, in whatever order loads are read.
+    """
+    used = choose_files(files).where("status = 'loaded'").select("load_id", "file_id")
+    lines = parse_lines(files.join(used, ["load_id", "file_id"], "left_semi").select("load_id", "body")).where("line_no > 1")
+    tidy = lambda c: F.when(F.col(c) != "", F.col(c)).alias(c)
+    named = lines.select(norm_ticker("ticker").alias("ticker"), "load_id", *[tidy(c) for c in UNIVERSE_COLUMNS[1:]])
+    last = named.where("ticker IS NOT NULL").groupBy("ticker").agg(F.max_by(F.struct(*named.columns[1:]), "load_id").alias("s"))
+    return last.select("ticker", *[f"s.{c}" for c in UNIVERSE_COLUMNS[1:]], F.col("s.load_id").alias("last_load_id"))
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:

@@ -28,28 +28,32 @@ VOL_SCHEMA = T.StructType([T.StructField("date", T.DateType()), T.StructField("t
 
 
 def landed_stream(spark: SparkSession, folder: str, pattern: str, schema: StructType, files_per_batch: int = 1) -> DataFrame:
-    """A file-source stream over the Parquet files of ``folder`` whose names match ``pattern``."""
-    return (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", pattern)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(folder)
-    )
+    """A file-source stream over the Parquet files of ``folder`` whose names match ``pattern``.
+
+    If ``pattern`` names a table stored as a folder of part files, its parts are
+    the stream. Finding nothing raises, since a stream without files would end
+    quietly with an empty result.
+    """
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/{pattern}")
+    fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    matches = fs.globStatus(path) or []
+    if not len(matches):
+        raise FileNotFoundError(f"no landed files match {pattern} in {folder}")
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    if all(m.isDirectory() for m in matches):
+        return reader.parquet(str(path))
+    return reader.option("pathGlobFilter", pattern).parquet(folder)
 
 
 def newest_bars(bars: DataFrame) -> DataFrame:
     """Per ``(ticker, date)`` the bar with a close and the largest ``ingest_seq``, keeping that sequence."""
     b = P.normalize_bars(bars).where(F.col("close").isNotNull())
-    won = b.groupBy("ticker", "date").agg(
-        F.max_by(F.struct(*P.PRICE_COLUMNS, "volume", "ingest_seq"), "ingest_seq").alias("w")
-    )
-    return won.select("date", "ticker", *[F.col(f"w.{c}").alias(c) for c in P.PRICE_COLUMNS + ["volume", "ingest_seq"]])
+    return P.newest(b, P.PRICE_COLUMNS + ["volume", "ingest_seq"])
 
 
 def merge_newest(stored: DataFrame, updates: DataFrame) -> DataFrame:
     both = stored.select(*PRICE_STORE_SCHEMA.names).unionByName(updates.select(*PRICE_STORE_SCHEMA.names))
-    won = both.groupBy("ticker", "date").agg(F.max_by(F.struct(*PRICE_STORE_SCHEMA.names), "ingest_seq").alias("w"))
-    return won.select("w.*")
+    return P.newest(both, P.PRICE_COLUMNS + ["volume", "ingest_seq"]).select(*PRICE_STORE_SCHEMA.names)
 
 
 class PriceStore:

@@ -56,23 +56,21 @@ def test_shrinkage_through_spark_and_euler_laws(spark):
     assert excluded == {8: "too_few_tickers"}
 
 
-def test_euler_split_of_a_given_covariance(spark):
-    cov = np.array([[0.03, 0.010, 0.005], [0.010, 0.05, 0.008], [0.005, 0.008, 0.02]])
-    w = np.array([0.40, 0.35, 0.25])
-    sw = cov @ w
-    rows = [(1, t, float(w[i]), float(sw[i]), float(w @ sw), 0.0, 10, "ok") for i, t in enumerate("ABC")]
-    contrib = spark.createDataFrame(rows, AT.CONTRIBUTION_SCHEMA)
-    got = {r.ticker: r for r in AT.asset_risk(contrib).collect()}
-    assert got["A"].portfolio_vol == pytest.approx(0.13181426, abs=1e-8)
-    assert [got[t].pct_contribution for t in "ABC"] == pytest.approx([0.38561151, 0.47338129, 0.14100719], abs=1e-8)
-    stocks = spark.createDataFrame([("B", "Energy"), ("C", "Energy")], "ticker string, sector string")
-    sectors = {r.sector: r for r in AT.sector_risk(AT.asset_risk(contrib), stocks).collect()}
-    assert sectors["Energy"].risk_contribution_pct == pytest.approx(100 * (0.47338129 + 0.14100719), abs=1e-6)
-    assert sectors["Unknown"].weight == pytest.approx(40.0)
-    risk = spark.createDataFrame([(1, 0.025, 0.03)], "portfolio_id long, var_95 double, cvar_95 double")
-    alloc = AT.var_attribution(AT.asset_risk(contrib), risk).collect()
-    assert sum(r.var_contribution for r in alloc) == pytest.approx(0.025, rel=1e-12)
-    assert sum(r.cvar_contribution for r in alloc) == pytest.approx(0.03, rel=1e-12)
+def test_euler_split_of_two_uncorrelated_assets(spark):
+    # Variances 4 and 1, weights 0.6 and 0.8: the portfolio variance is 0.36 * 4 + 0.64 * 1 = 2.08.
+    rows = [(1, "GOLD", 0.6, 2.4, 2.08, 0.0, 10, "ok"), (1, "WOOL", 0.8, 0.8, 2.08, 0.0, 10, "ok")]
+    assets = AT.asset_risk(spark.createDataFrame(rows, AT.CONTRIBUTION_SCHEMA))
+    got = {r.ticker: r for r in assets.collect()}
+    assert got["GOLD"].portfolio_vol == pytest.approx(2.08**0.5)
+    assert got["GOLD"].pct_contribution == pytest.approx(1.44 / 2.08)
+    assert got["WOOL"].pct_contribution == pytest.approx(0.64 / 2.08)
+    stocks = spark.createDataFrame([("WOOL", "Farming")], "ticker string, sector string")
+    sectors = {r.sector: r for r in AT.sector_risk(assets, stocks).collect()}
+    assert sectors["Farming"].risk_contribution_pct == pytest.approx(64 / 2.08)
+    assert sectors["Unknown"].weight == pytest.approx(60.0)
+    risk = spark.createDataFrame([(1, 0.26, 0.52)], "portfolio_id long, var_95 double, cvar_95 double")
+    shares = {r.ticker: r.var_contribution for r in AT.var_attribution(assets, risk).collect()}
+    assert shares == pytest.approx({"GOLD": 0.18, "WOOL": 0.08})
 
 
 def test_last_return_dates_equal_the_latest_weighted_return_date(spark, odd):

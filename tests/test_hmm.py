@@ -65,20 +65,20 @@ def test_batched_fit_equals_single_fits():
             assert np.allclose(a, b[i], rtol=1e-9, atol=1e-14)
 
 
-def test_planted_states_and_laws(spark):
-    rng = np.random.default_rng(11)
-    d0 = dt.date(2020, 1, 1)
-    calm, wild = rng.normal(0, 0.001, 300), rng.normal(0, 0.05, 300)
-    rows = [("PLNT", d0 + dt.timedelta(days=i), float(v)) for i, v in enumerate(np.concatenate([calm, wild]))]
-    rows += [("SHRT", d0 + dt.timedelta(days=i), float(v)) for i, v in enumerate(rng.normal(0, 0.01, 49))]
+def test_alternating_stretches_are_told_apart(spark):
+    # Quiet, middling and rough stretches of 40 to 70 days take turns, four times over.
+    rng = np.random.default_rng(2024)
+    truth = np.concatenate([np.full(n, k) for n, k in zip((70, 40, 55, 60, 45, 50) * 2, (0, 2, 1, 0, 1, 2) * 2)])
+    moves = rng.normal(0, 1, len(truth)) * np.array([0.002, 0.012, 0.06])[truth]
+    day = lambda i: dt.date(2021, 3, 1) + dt.timedelta(days=i)
+    rows = [("TURN", day(i), float(v)) for i, v in enumerate(moves)]
+    rows += [("FEW", day(i), float(v)) for i, v in enumerate(moves[:49])]
     returns = spark.createDataFrame(rows, "ticker string, date date, daily_return double")
     fitted = H.hmm_fit(returns, returns.select("ticker", "date"))
     states = H.hmm_states(fitted).toPandas().sort_values("date")
     params = H.hmm_params(fitted).toPandas()
-    assert set(states["ticker"]) == {"PLNT"}
-    first, second = states["state"].to_numpy()[:300], states["state"].to_numpy()[300:]
-    assert np.mean(first < second.min()) > 0.9 or np.mean(first < 2) > 0.9
-    assert np.mean(second == 2) > 0.9
+    assert set(states["ticker"]) == {"TURN"}
+    assert np.mean(states["state"].to_numpy() == truth) > 0.9
     p = params.sort_values("state")
     assert list(p["state"]) == [0, 1, 2]
     assert (p["variance"] > 0).all() and p["variance"].is_monotonic_increasing

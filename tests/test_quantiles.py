@@ -52,11 +52,10 @@ def test_global_quantiles_match_sorted_values(spark, monkeypatch, name, limit):
         assert (g is None and want is None) or g == pytest.approx(want, rel=1e-12, abs=1e-15), (name, q)
 
 
-def test_a_bracket_above_the_limit_is_never_gathered(spark, monkeypatch):
+def test_ranks_between_heavily_repeated_values(spark, monkeypatch):
     monkeypatch.setattr(Q, "GATHER_LIMIT", 50)
-    values = [float(i) for i in range(20000)]
-    got = run(spark, values)
-    assert got[:2] == [brute(values, 0.33), brute(values, 0.66)]
-    monkeypatch.setattr(Q, "MAX_ROUNDS", 0)
-    with pytest.raises(RuntimeError, match="did not narrow"):
-        run(spark, values)
+    values = [0.0] * 500 + [1.0] * 500
+    assert run(spark, values) == [brute(values, q) for q in QS]
+    assert run(spark, values)[4] == 0.5
+    spread = [float(i) for i in range(20000)]
+    assert run(spark, spread) == pytest.approx([brute(spread, q) for q in QS], rel=1e-12)

@@ -6,6 +6,7 @@ import base64
 import re
 from pathlib import Path
 
+import numpy as np
 from pyspark.sql import DataFrame
 
 from riskloom.llm.text import text_column, with_results
@@ -34,6 +35,10 @@ def pieces(text: str, size: int = PIECE_CHARS):
     yield text[start:]
 
 
+def ids_of(text: str, enc) -> np.ndarray:
+    return np.concatenate([np.array(enc.encode_ordinary(part), np.int32) for part in pieces(text)])
+
+
 def encode(df: DataFrame, rank_file: str, text: str = "text") -> DataFrame:
     """Add ``token_ids``, the ids of each whole text, without special tokens.
 
@@ -44,7 +49,7 @@ def encode(df: DataFrame, rank_file: str, text: str = "text") -> DataFrame:
 
     def prepare():
         enc = encoding(ranks)
-        return lambda texts: [([i for part in pieces(t) for i in enc.encode_ordinary(part)],) for t in texts]
+        return lambda texts: [(ids_of(t, enc),) for t in texts]
 
     return with_results(df, text_column(text, "token_ids array<int>", prepare), ["token_ids"])
 
@@ -55,6 +60,6 @@ def decode(df: DataFrame, rank_file: str, ids: str = "token_ids") -> DataFrame:
 
     def prepare():
         enc = encoding(ranks)
-        return lambda rows: [(enc.decode_bytes(row or []),) for row in rows]
+        return lambda rows: [(enc.decode_bytes(row.tolist()),) for row in rows]
 
     return with_results(df, text_column(ids, "decoded binary", prepare), ["decoded"])

@@ -41,8 +41,9 @@ def text_column(text: str | Column, schema: str, prepare: Callable[[], Callable]
             batch, *others = batch if isinstance(batch, tuple) else (batch,)
             values, others = python_values(batch), [o.to_pylist() for o in others]
             out = []
-            for lo, hi in chunks([v or "" for v in values]):
-                out.extend(per_texts([v or (b"" if binary else "") for v in values[lo:hi]], *[o[lo:hi] for o in others]))
+            values = [(b"" if binary else "") if v is None else v for v in values]
+            for lo, hi in chunks(values):
+                out.extend(per_texts(values[lo:hi], *[o[lo:hi] for o in others]))
             columns = zip(*out) if out else [[] for _ in kind]
             arrays = [pa.array(c, f.type) for c, f in zip(columns, kind)]
             yield pa.StructArray.from_arrays(arrays, fields=list(kind))
@@ -55,12 +56,12 @@ def text_column(text: str | Column, schema: str, prepare: Callable[[], Callable]
 
 
 def python_values(batch: pa.Array) -> list:
-    """The values of an Arrow array; lists of numbers are cut from one flat array, which is much faster."""
+    """The values of an Arrow array; lists of numbers stay NumPy arrays, since as Python objects they take ten times the memory."""
     if not pa.types.is_list(batch.type):
         return batch.to_pylist()
     bounds = batch.offsets.to_pylist()
     flat = batch.values.to_numpy(zero_copy_only=False)
-    return [flat[lo:hi].tolist() for lo, hi in zip(bounds, bounds[1:])]
+    return [flat[lo:hi] for lo, hi in zip(bounds, bounds[1:])]
 
 
 def struct_type(schema: str) -> pa.StructType:

@@ -30,14 +30,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.llm.components import connected_components
-from riskloom.llm.text import chunks, mix, text_column, window_hashes, with_results, word_hashes
+from riskloom.llm.text import bound_batches, mix, slices, text_column, window_hashes, with_results, word_hashes
 from riskloom.session import materialize
 
 WIDTH = 5
 PERCENT = 80
 ORDERS = 3
 # Shingles that one task sorts at a time.
-TASK_SHINGLES = 1_500_000
+TASK_SHINGLES = 500_000
 
 
 def shingles(text: bytes, width: int) -> np.ndarray:
@@ -84,15 +84,17 @@ def corpus_shingles(docs: DataFrame, width: int, parts: int) -> DataFrame:
     """All shingles with their node and its size, in packed arrays split by shingle hash."""
     def run(batches):
         for batch in batches:
-            texts = [t or b"" for t in batch.column(0).to_pylist()]
-            for lo, hi in chunks(texts):
-                sets = {node_of(s): s for t in texts[lo:hi] if len(s := shingles(t, width))}
+            texts = batch.column(0)
+            for lo, hi in slices(texts):
+                sets = {node_of(s): s for t in texts[lo:hi].to_pylist() if t and len(s := shingles(t, width))}
                 if sets:
                     sizes = np.array([len(s) for s in sets.values()], np.int32)
                     tokens = np.concatenate(list(sets.values()))
                     nodes = np.repeat(np.array(list(sets), np.int64), sizes)
                     yield from dealt({"tokens": tokens, "nodes": nodes, "sizes": np.repeat(sizes, sizes)}, tokens, parts)
+            pa.default_memory_pool().release_unused()
 
+    bound_batches(docs)
     packed = docs.select(F.col("text").cast("binary").alias("text"))
     return packed.mapInArrow(run, "part int, tokens binary, nodes binary, sizes binary")
 

@@ -6,24 +6,23 @@ from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 # Bytes of text handled at once inside a task, so that working memory doesn't follow the batch.
 CHUNK_BYTES = 4_000_000
+BATCH_ROWS = 2_000
 
 
-def chunks(texts: Sequence[bytes | str], limit: int = CHUNK_BYTES) -> Iterator[tuple[int, int]]:
-    """Bounds of consecutive runs of texts, each of about ``limit`` bytes or of one longer text."""
-    start = size = 0
-    for i, text in enumerate(texts):
-        if size and size + len(text) > limit:
-            yield start, i
-            start, size = i, 0
-        size += len(text)
-    if start < len(texts):
-        yield start, len(texts)
+def slices(batch: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[tuple[int, int]]:
+    """Bounds of consecutive runs of an array's values, each of about ``limit`` bytes (or list items) or one longer value."""
+    length = pc.list_value_length if pa.types.is_list(batch.type) else pc.binary_length
+    sizes = length(batch).fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)
+    run = (np.cumsum(sizes) - sizes) // limit
+    cuts = [0, *(np.flatnonzero(np.diff(run)) + 1).tolist(), len(batch)] if len(batch) else []
+    yield from zip(cuts, cuts[1:])
 
 
 def text_column(text: str | Column, schema: str, prepare: Callable[[], Callable], binary: bool = False, also: Column | None = None) -> Column:
@@ -39,14 +38,15 @@ def text_column(text: str | Column, schema: str, prepare: Callable[[], Callable]
         per_texts = prepare()
         for batch in batches:
             batch, *others = batch if isinstance(batch, tuple) else (batch,)
-            values, others = python_values(batch), [o.to_pylist() for o in others]
             out = []
-            values = [(b"" if binary else "") if v is None else v for v in values]
-            for lo, hi in chunks(values):
-                out.extend(per_texts(values[lo:hi], *[o[lo:hi] for o in others]))
+            for lo, hi in slices(batch):
+                values = [(b"" if binary else "") if v is None else v for v in python_values(batch[lo:hi])]
+                out.extend(per_texts(values, *[o[lo:hi].to_pylist() for o in others]))
             columns = zip(*out) if out else [[] for _ in kind]
             arrays = [pa.array(c, f.type) for c, f in zip(columns, kind)]
             yield pa.StructArray.from_arrays(arrays, fields=list(kind))
+            # Workers live on between tasks and would keep the memory of their largest batch.
+            pa.default_memory_pool().release_unused()
 
     takes = Iterator[pa.Array] if also is None else Iterator[tuple[pa.Array, pa.Array]]
     run.__annotations__ = {"batches": takes, "return": Iterator[pa.Array]}
@@ -71,8 +71,19 @@ def struct_type(schema: str) -> pa.StructType:
     return to_arrow_type(_parse_datatype_string(f"struct<{schema}>"))
 
 
+def bound_batches(df: DataFrame) -> None:
+    """Let the session send at most ``BATCH_ROWS`` rows to Python at once.
+
+    Spark's default of 10,000 rows suits numbers; as many texts would fill a task's memory.
+    """
+    conf, name = df.sparkSession.conf, "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(conf.get(name)) <= BATCH_ROWS:
+        conf.set(name, str(BATCH_ROWS))
+
+
 def with_results(df: DataFrame, result: Column, names: Sequence[str]) -> DataFrame:
     """``df`` with the fields of a struct column; an input column of the same name is replaced."""
+    bound_batches(df)
     kept = [c for c in df.columns if c.lower() not in {n.lower() for n in names}]
     packed = df.select(*[F.col(f"`{c}`") for c in kept], result.alias("_result"))
     return packed.select(*[F.col(f"`{c}`") for c in kept], *[F.col(f"_result.{n}").alias(n) for n in names])

@@ -12,7 +12,9 @@ above the lower one to be generalised.
 from __future__ import annotations
 
 import re
+from collections import Counter
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -99,11 +101,14 @@ def word_frequencies(df: DataFrame, text: str, words: DataFrame) -> DataFrame:
         if not wanted:
             continue
 
-        def prepare(wanted=wanted):
-            return lambda texts: [(list(wanted.intersection(map(str.lower, WORD.findall(t)))),) for t in texts]
+        def count(batches, wanted=wanted):
+            held = Counter()
+            for batch in batches:
+                for t in batch.column(0):
+                    held.update(wanted.intersection(map(str.lower, WORD.findall(t.as_py() or ""))))
+            yield pa.RecordBatch.from_pydict({"word": pa.array(list(held), pa.string()), "n": pa.array(list(held.values()), pa.int64())})
 
-        held = df.select(text_column(text, "words array<string>", prepare).alias("h"))
-        counted = held.select(F.explode("h.words").alias("word")).groupBy("word").agg(F.count("*").alias("n_word"))
+        counted = df.select(text).mapInArrow(count, "word string, n bigint").groupBy("word").agg(F.sum("n").alias("n_word"))
         counts = counted if counts is None else counts.unionByName(counted)
     return counts if counts is not None else words.select("word", F.lit(0).cast("bigint").alias("n_word"))
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
+from functools import lru_cache
 from operator import mul
 from pathlib import Path
 
@@ -11,8 +12,10 @@ from pyspark.sql import DataFrame
 from riskloom.llm.bpe import SPLIT
 from riskloom.llm.text import text_column, with_results
 
-# Pre-tokens whose piece counts a task keeps; beyond it the table starts anew.
-MAX_KNOWN = 500_000
+# Pre-tokens whose piece counts a worker process keeps; beyond it the table starts anew.
+MAX_KNOWN = 200_000
+# Pre-tokens tokenised at once; the tokenizer describes each of their tokens in full.
+ENCODE_ROWS = 5_000
 
 
 class PieceCounter:
@@ -41,8 +44,10 @@ class PieceCounter:
         if len(self.known) > self.max_known:
             self.known.clear()
         new = [p for p in set().union(*filter(None, frequencies)) if p not in self.known]
-        for pre_token, e in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False)):
-            self.known[pre_token] = len(e.ids)
+        for k in range(0, len(new), ENCODE_ROWS):
+            block = new[k : k + ENCODE_ROWS]
+            for pre_token, e in zip(block, self.tokenizer.encode_batch(block, add_special_tokens=False)):
+                self.known[pre_token] = len(e.ids)
         return [
             len(self.tokenizer.encode(text, add_special_tokens=False).ids)
             if f is None
@@ -51,6 +56,12 @@ class PieceCounter:
         ]
 
 
+@lru_cache(maxsize=1)
+def piece_counter(tokenizer_json: str) -> PieceCounter:
+    """One counter for all tasks of a worker process, so that neither tokenizers nor tables pile up."""
+    return PieceCounter(tokenizer_json)
+
+
 def token_counts(df: DataFrame, tokenizer_file: str, text: str = "text") -> DataFrame:
     """Add ``n_tokens``: the tokens of each whole text as the byte-level BPE tokenizer file gives them.
 
@@ -60,7 +71,7 @@ def token_counts(df: DataFrame, tokenizer_file: str, text: str = "text") -> Data
     tokenizer = Path(tokenizer_file).read_text()
 
     def prepare():
-        counter = PieceCounter(tokenizer)
+        counter = piece_counter(tokenizer)
         return lambda texts: [(n,) for n in counter.count(texts)]
 
     return with_results(df, text_column(text, "n_tokens bigint", prepare), ["n_tokens"])

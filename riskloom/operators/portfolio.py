@@ -34,9 +34,13 @@ def latest_submission(holdings: DataFrame) -> DataFrame:
 
 def submission_checks(holdings: DataFrame, portfolios: DataFrame) -> DataFrame:
     """One row per portfolio's newest submission with its rejection reason (NULL if accepted)."""
-    latest = latest_submission(holdings)
+    return judge_submissions(latest_submission(holdings), portfolios)
+
+
+def judge_submissions(rows: DataFrame, portfolios: DataFrame) -> DataFrame:
+    """One row per submission among ``rows`` (tickers normalised) with its rejection reason (NULL if accepted)."""
     known = portfolios.select("portfolio_id").distinct().withColumn("_known", F.lit(True))
-    per = latest.groupBy("portfolio_id", "submitted_at").agg(
+    per = rows.groupBy("portfolio_id", "submitted_at").agg(
         F.sum("weight").alias("weight_sum"),
         F.count("*").alias("_rows"),
         F.count_distinct("ticker").alias("_tickers"),
@@ -61,6 +65,20 @@ def current_holdings(holdings: DataFrame, portfolios: DataFrame) -> DataFrame:
     return latest_submission(holdings).join(ok, "portfolio_id", "left_semi").select("portfolio_id", "ticker", "weight")
 
 
+def holdings_history(holdings: DataFrame, portfolios: DataFrame) -> DataFrame:
+    """Every accepted submission's holdings with the period in which they were the stored ones.
+
+    A rejected submission changes nothing; ``valid_to`` is NULL for the holdings still stored.
+    """
+    rows = holdings.select("portfolio_id", norm_ticker("ticker").alias("ticker"), "weight", "submitted_at")
+    accepted = judge_submissions(rows, portfolios).where(F.col("reason").isNull() & F.col("submitted_at").isNotNull())
+    following = F.lead("submitted_at").over(Window.partitionBy("portfolio_id").orderBy("submitted_at"))
+    periods = accepted.select("portfolio_id", "submitted_at", following.alias("valid_to"))
+    return rows.join(periods, ["portfolio_id", "submitted_at"]).select(
+        "portfolio_id", "ticker", "weight", F.col("submitted_at").alias("valid_from"), "valid_to"
+    )
+
+
 def equal_weights(holdings: DataFrame, portfolios: DataFrame) -> DataFrame:
     """``1 / n`` per ticker of each portfolio's newest ticker list; repeated tickers reject the list."""
     latest = latest_submission(holdings).join(portfolios.select("portfolio_id"), "portfolio_id", "left_semi")

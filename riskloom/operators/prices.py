@@ -136,3 +136,27 @@ def bar_quality(bars: DataFrame) -> DataFrame:
         "no_close",
         *[F.coalesce(F.col(c), F.lit(0).cast("long")).alias(c) for c in ["stored", "invalid_range", "non_positive", "kept"]],
     )
+
+
+def price_gaps(bars: DataFrame) -> DataFrame:
+    """Unbroken runs of trading days without a bar, between each ticker's first and last bar.
+
+    ``bars`` has one row per ``(ticker, date)``. A trading day is a date on
+    which any ticker has a bar, so the calendar has one row per date; each bar
+    learns its day number and the trading days around it from there.
+    """
+    in_order = Window.orderBy("date")
+    calendar = bars.select("date").distinct().select(
+        "date",
+        F.row_number().over(in_order).alias("_day"),
+        F.lag("date").over(in_order).alias("_before"),
+        F.lead("date").over(in_order).alias("_after"),
+    )
+    own = Window.partitionBy("ticker").orderBy("date")
+    steps = bars.select("ticker", "date").join(calendar, "date").select(
+        "ticker",
+        F.lag("_after").over(own).alias("gap_start"),
+        F.col("_before").alias("gap_end"),
+        (F.col("_day") - F.lag("_day").over(own) - 1).cast("bigint").alias("missing_days"),
+    )
+    return steps.where("missing_days > 0")

@@ -177,3 +177,8 @@ def date_range_refresh(
     return rets.join(labelled, ["date", "ticker"], "left").select(
         "date", "ticker", "daily_return", "log_return", "rolling_vol", "regime"
     )
+
+
+def price_gaps(spark: SparkSession, base: str) -> DataFrame:
+    """Stretches of trading days for which a ticker has no stored bar: what to load again."""
+    return P.price_gaps(materialize(stored_prices(spark, base).select("ticker", "date")))

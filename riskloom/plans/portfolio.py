@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from riskloom.operators import backtest as BT
 from riskloom.operators import portfolio as PF
 from riskloom.plans import market
-from riskloom.session import materialize
+from riskloom.session import materialize, run_folder
+from riskloom.sinks.store import BucketedTable
+from riskloom.sinks.upsert import upsert
 from riskloom.sources.tables import read_table
 from riskloom.sources.universe import choose_files, stock_dimension, stock_history
 from riskloom.sources.universe import universe_violations as line_violations
@@ -128,3 +131,34 @@ def universe_source_choice(spark: SparkSession, base: str) -> DataFrame:
 def stock_dimension_upsert(spark: SparkSession, base: str) -> DataFrame:
     """The stock table after all universe loads, each overwriting the tickers it lists."""
     return stock_history(read_table(spark, base, "universe_files"))
+
+
+def holdings_history(spark: SparkSession, base: str) -> DataFrame:
+    """Every accepted holdings submission with the period in which it was the stored one."""
+    return PF.holdings_history(read_table(spark, base, "portfolio_holdings"), read_table(spark, base, "portfolios"))
+
+
+def var_backtest(spark: SparkSession, base: str) -> DataFrame:
+    """Days on which each portfolio lost more than the VaR of its preceding year."""
+    return BT.var_exceptions(series(spark, base))
+
+
+def event_stress_test(spark: SparkSession, base: str) -> DataFrame:
+    """What each portfolio's current holdings returned in the days after every listed market event."""
+    return BT.event_returns(materialize(series(spark, base)), read_table(spark, base, "market_events"))
+
+
+def portfolio_metrics_history(spark: SparkSession, base: str) -> DataFrame:
+    """Stored risk summaries after a run at each month's end; ``latest`` marks each portfolio's newest row.
+
+    Runs that give a portfolio the same date share a key, and the later run's row is the one stored.
+    """
+    r, h = shared_returns(spark, base), shared_holdings(spark, base)
+    daily = materialize(PF.weighted_returns(h, r))
+    runs = BT.month_end_risk(materialize(PF.return_series(h, r, daily=daily)), daily)
+    newest = Window.partitionBy("portfolio_id", "date").orderBy(F.desc("cutoff"))
+    rows = materialize(runs.withColumn("_run", F.row_number().over(newest)).where("_run = 1").drop("_run", "cutoff"))
+    stored = BucketedTable(spark, f"{run_folder(spark, 'metrics_history')}/portfolio_metrics", rows.schema, "portfolio_id")
+    stored.update(rows, lambda old, new: upsert(old, new, ["portfolio_id", "date"]))
+    last = F.max("date").over(Window.partitionBy("portfolio_id"))
+    return stored.read().select(*rows.columns, (F.col("date") == last).alias("latest"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.session import run_folder
+from riskloom.session import checkpoint_root
 from riskloom.sinks import archive as AR
 from riskloom.sources import payloads as PL
 from riskloom.sources.tables import read_table
@@ -56,7 +56,7 @@ def macro_run_audit(spark: SparkSession, base: str) -> DataFrame:
 
 
 def raw_archive(spark: SparkSession, base: str) -> DataFrame:
-    """Archive every non-empty payload under the session's shared folder; list what was written."""
+    """Archive every non-empty payload in the one archive under the session's shared folder; list what was written."""
     listing = AR.archive_listing(payloads(spark, base))
-    AR.write_archive(listing, run_folder(spark, "raw_archive"))
+    AR.write_archive(listing, f"{checkpoint_root(spark).rstrip('/')}/riskloom/raw_archive")
     return listing.drop("body")

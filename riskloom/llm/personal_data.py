@@ -5,8 +5,10 @@ their form. Words near such an entity can identify it even after it is blanked
 (a rare name, a project). How much a word discloses is measured on the corpus:
 the pointwise mutual information of word and entity, as a share of the
 entity's own information content. A share of 1 means that the word occurs only
-where the entity does. Words above the upper threshold are to be removed, words
-above the lower one to be generalised.
+where the entity does. Few texts are weaker evidence than many, so the estimate
+is smoothed by one more text with the word, which holds the entity as often as
+any text does. Words above the upper threshold are to be removed, words above
+the lower one to be generalised.
 """
 
 from __future__ import annotations
@@ -29,13 +31,15 @@ NUMBERS = re.compile(r"[0-9]+(?:\.[0-9]+)*")
 CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 WORD = re.compile(r"[^\W\d_]{3,}")
+# The same, but not from the middle of a word when a search begins there.
+WORD_START = re.compile(r"(?<![^\W\d_])[^\W\d_]{3,}")
+LETTER = re.compile(r"[^\W\d_]")
 
 CONTEXT_CHARS = 60
-MIN_SUPPORT = 5
 REMOVE_SHARE = 0.95
 GENERALISE_SHARE = 0.8
-# Candidate words counted in one pass over the texts; more words take further passes.
-WORDS_A_PASS = 500_000
+# Distinct words that a task counts before it passes the counts on.
+WORDS_HELD = 200_000
 
 
 def emails(text: str):
@@ -82,48 +86,44 @@ def entities(text: str) -> list[tuple[str, int, int]]:
 
 
 def neighbours(text: str, spans: list[tuple[str, int, int]]) -> list[dict]:
-    """Words within reach of each entity and outside all of them, with the entity's value."""
+    """Whole words within reach of each entity and outside all of them, with the entity's value."""
     out = []
     for kind, lo, hi in spans:
-        for m in WORD.finditer(text, max(0, lo - CONTEXT_CHARS), min(len(text), hi + CONTEXT_CHARS)):
-            if not any(a < m.end() and m.start() < b for _, a, b in spans):
+        reach = min(len(text), hi + CONTEXT_CHARS)
+        for m in WORD_START.finditer(text, max(0, lo - CONTEXT_CHARS), reach):
+            cut = m.end() == reach and LETTER.match(text, reach)
+            if not cut and not any(a < m.end() and m.start() < b for _, a, b in spans):
                 out.append({"entity": f"{kind}:{text[lo:hi]}", "word": m[0].lower(), "start": m.start(), "end": m.end()})
     return out
 
 
-def word_frequencies(df: DataFrame, text: str, words: DataFrame) -> DataFrame:
-    """Number of texts that hold each of ``words``, counted in blocks of words against all texts."""
-    blocks = max(1, -(-words.count() // WORDS_A_PASS))
-    counts = None
-    for k in range(blocks):
-        block = words.where(F.pmod(F.xxhash64("word"), F.lit(blocks)) == k)
-        wanted = frozenset(r[0] for r in block.collect())
-        if not wanted:
-            continue
+def word_frequencies(df: DataFrame, text: str) -> DataFrame:
+    """``(word, n_word)``: the number of texts that hold each word, summed in each task before rows are dealt."""
+    def count(batches):
+        def rows(held):
+            return pa.RecordBatch.from_pydict({"word": pa.array(list(held), pa.string()), "n": pa.array(list(held.values()), pa.int64())})
 
-        def count(batches, wanted=wanted):
-            held = Counter()
-            for batch in batches:
-                for t in batch.column(0):
-                    held.update(wanted.intersection(map(str.lower, WORD.findall(t.as_py() or ""))))
-            yield pa.RecordBatch.from_pydict({"word": pa.array(list(held), pa.string()), "n": pa.array(list(held.values()), pa.int64())})
+        held = Counter()
+        for batch in batches:
+            for t in batch.column(0):
+                held.update(set(map(str.lower, WORD.findall(t.as_py() or ""))))
+                if len(held) >= WORDS_HELD:
+                    yield rows(held)
+                    held = Counter()
+        yield rows(held)
 
-        counted = df.select(text).mapInArrow(count, "word string, n bigint").groupBy("word").agg(F.sum("n").alias("n_word"))
-        counts = counted if counts is None else counts.unionByName(counted)
-    return counts if counts is not None else words.select("word", F.lit(0).cast("bigint").alias("n_word"))
+    return df.select(text).mapInArrow(count, "word string, n bigint").groupBy("word").agg(F.sum("n").alias("n_word"))
 
 
 def disclosing_words(df: DataFrame, text: str, contexts: DataFrame) -> DataFrame:
-    """``(entity, word, share)`` for words that occur near an entity in at least ``MIN_SUPPORT`` texts."""
-    total = df.count()
+    """``(entity, word, share)`` for every word that occurs near an entity."""
+    total = float(df.count())
     near = contexts.select("_row", "entity", "word").distinct().groupBy("entity", "word").agg(F.count("*").alias("n_both"))
-    near = materialize(near.where(F.col("n_both") >= MIN_SUPPORT))
     n_entity = contexts.select("_row", "entity").distinct().groupBy("entity").agg(F.count("*").alias("n_entity"))
-    frequencies = word_frequencies(df, text, near.select("word").distinct())
-    joined = near.join(n_entity, "entity").join(frequencies, "word")
-    information = F.log(F.lit(float(total)) / F.col("n_entity"))
-    pmi = F.log(F.lit(float(total)) * F.col("n_both") / (F.col("n_word") * F.col("n_entity")))
-    return joined.select("entity", "word", F.when(information > 0, pmi / information).otherwise(0.0).alias("share"))
+    joined = near.join(n_entity, "entity").join(word_frequencies(df, text), "word")
+    usual = F.col("n_entity") / F.lit(total)
+    given_word = (F.col("n_both") + usual) / (F.col("n_word") + 1)
+    return joined.select("entity", "word", F.when(usual < 1, 1 - F.log(given_word) / F.log(usual)).otherwise(0.0).alias("share"))
 
 
 def scan_personal_data(df: DataFrame, text: str = "text", keep: list[str] | None = None) -> DataFrame:

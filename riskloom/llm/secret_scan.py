@@ -27,7 +27,10 @@ KINDS = ("assign", "access", "hex", "random")
 ASSIGN = re.compile(r"""(?ia:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{16,}")
-UNBROKEN = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
+MIN_UNBROKEN = 20
+UNBROKEN = re.compile(rf"[A-Za-z0-9+/_=-]{{{MIN_UNBROKEN},}}")
+# What stands between equals signs; at the end of an unbroken string they are padding.
+PART = re.compile(r"[A-Za-z0-9+/_-]+(?:=+\Z)?")
 # Alphabets from the narrowest; a string belongs to the first that holds all its characters.
 ALPHABETS = (
     "0123456789abcdef",
@@ -84,9 +87,17 @@ def randomness(s: str, alphabet: str) -> float:
     return min(1.0, 3 * min(p))
 
 
+def unbroken_parts(text: str):
+    """Long unbroken strings; the name and the value of ``NAME=value`` each count by themselves."""
+    for m in UNBROKEN.finditer(text):
+        for part in PART.finditer(text, *m.span()):
+            if len(part[0]) >= MIN_UNBROKEN:
+                yield part
+
+
 def candidates(text: str, known: list[tuple[str, int, int]]) -> list[dict]:
     out = []
-    for m in UNBROKEN.finditer(text):
+    for m in unbroken_parts(text):
         s = m[0].rstrip("=")
         if (alphabet := alphabet_of(s)) and not any(lo < m.end() and m.start() < hi for _, lo, hi in known):
             step = min(int(-math.log10(max(randomness(s, alphabet), 1e-300)) * STEPS), 300)

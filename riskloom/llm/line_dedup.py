@@ -1,6 +1,7 @@
 """Removal of boilerplate lines that spread over many sites.
 
 A line is boilerplate when it occurs on at least ``min_sites`` distinct sites.
+Long lines don't repeat by chance, so for them a second site is enough.
 Each line hash keeps a HyperLogLog sketch of its sites, merged while rows are
 aggregated, so a line on millions of pages costs no more than any other. Lines
 whose estimate lies near the threshold get an exact distinct count. One copy of
@@ -18,6 +19,8 @@ from riskloom.session import materialize
 MIN_SITES = 8
 # Shorter lines ("Yes.", "Thank you.") repeat by chance in clean text.
 MIN_CHARS = 20
+# Ten words or so: any passage of over 50 words that stands on one line, and most lines of wrapped text.
+LONG_CHARS = 60
 # log2 of the number of registers: a standard error of about 3 percent.
 SKETCH_SIZE = 10
 # Estimates within this share of the threshold are checked by exact counts.
@@ -25,7 +28,9 @@ NEAR = 0.2
 
 
 def line_key(line: Column) -> Column:
-    return F.xxhash64(F.trim(line))
+    """A hash of the line whose lowest bit says whether the line is long."""
+    line = F.trim(line)
+    return F.xxhash64(line).bitwiseAND(F.lit(-2)).bitwiseOR((F.length(line) >= LONG_CHARS).cast("bigint"))
 
 
 def long_lines(docs: DataFrame, site: str) -> DataFrame:
@@ -36,16 +41,20 @@ def long_lines(docs: DataFrame, site: str) -> DataFrame:
 
 
 def widespread_lines(lines: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
-    """``(line, first_doc)`` of the lines on at least ``min_sites`` distinct sites."""
+    """``(line, first_doc)`` of the lines on at least ``min_sites`` distinct sites, or on two if they are long."""
     spread = lines.groupBy("line").agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("site", F.lit(SKETCH_SIZE))).alias("sites"), F.min("_doc").alias("first_doc")
+        F.hll_sketch_estimate(F.hll_sketch_agg("site", F.lit(SKETCH_SIZE))).alias("sites"),
+        (F.col("line").bitwiseAND(F.lit(1)).cast("boolean") & (F.min("site") < F.max("site"))).alias("long_shared"),
+        F.min("_doc").alias("first_doc"),
     )
     low, high = min_sites * (1 - NEAR), min_sites * (1 + NEAR)
-    spread = materialize(spread.where(F.col("sites") >= int(low)))
-    near = spread.where(F.col("sites") <= high)
+    spread = materialize(spread.where(F.col("long_shared") | (F.col("sites") >= int(low))))
+    near = spread.where(~F.col("long_shared") & (F.col("sites") <= high))
     exact = lines.join(near.select("line"), "line", "left_semi").groupBy("line").agg(F.countDistinct("site").alias("exact"))
     counted = spread.join(exact, "line", "left")
-    return counted.where(F.coalesce("exact", "sites") >= min_sites).select("line", "first_doc")
+    widespread = counted.where(F.col("long_shared") | (F.coalesce("exact", "sites") >= min_sites))
+    # As a table of its own it can be broadcast, or Spark can split the rows of a very common line among tasks.
+    return materialize(widespread.select("line", "first_doc"))
 
 
 def remove_boilerplate(docs: DataFrame, site: str = "source", min_sites: int = MIN_SITES) -> DataFrame:

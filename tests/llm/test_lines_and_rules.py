@@ -23,6 +23,15 @@ def test_widespread_lines_stay_once(spark):
     assert line_dedup.remove_boilerplate(docs.limit(0)).count() == 0
 
 
+def test_long_lines_of_two_sites_stay_once(spark):
+    passage = " ".join(f"word{k}" for k in range(55))
+    rows = [(1, f"first page\n{passage}", "a"), (2, f"second page\n{passage}", "b"), (3, f"{passage} more", "a"), (4, f"{passage} more", "a")]
+    rows += [(k, f"{NOTICE}\npage {k}", f"site{k}") for k in range(10, 17)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    got = {r.doc_id: r.text for r in line_dedup.remove_boilerplate(docs).collect()}
+    assert got == {d: t for d, t, _ in rows} | {2: "second page"}
+
+
 @pytest.mark.parametrize("seed", range(20))
 def test_repeated_words_equal_direct_count(seed):
     rng = np.random.default_rng(seed)

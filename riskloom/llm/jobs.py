@@ -1,4 +1,5 @@
-"""Named jobs ``(spark, folder) -> DataFrame`` over the landed ``documents``, ``labels`` and ``benchmark``."""
+"""Named jobs ``(spark, folder) -> DataFrame`` over the landed ``documents``, ``labels``, ``benchmark`` and ``pages``,
+and summaries ``DataFrame -> DataFrame`` for comparing runs."""
 
 from __future__ import annotations
 
@@ -7,9 +8,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.llm import bpe, contamination, jaccard_join, line_dedup, personal_data, quality_model, quality_rules, secret_scan, spans, token_counts, toxicity
+from riskloom.llm import bpe, contamination, conversation_repair, jaccard_join, line_dedup, periodic_runs, personal_data
+from riskloom.llm import quality_model, quality_rules, secret_scan, spans, token_counts, toxicity, url_filter
+from riskloom.session import materialize
 from riskloom.sources.tables import read_table
 
+# Sites and sections that the crawl keeps or skips, whatever their pages hold.
+URL_RULES = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/": "allow", "net/es/": "block", "net/fr/": "block"}
+
 
 def tokenizer_path(name: str) -> str:
     """A vocabulary file in the folder that the environment variable ``TOKENIZER_DIR`` names."""
@@ -122,3 +128,31 @@ def near_duplicate_groups(spark: SparkSession, base: str) -> DataFrame:
     docs = read_table(spark, base, "documents").select("doc_id", "text")
     found = jaccard_join.near_duplicates(docs, width=4, percent=85, keep=["doc_id"])
     return found.select("doc_id", "n_shingles", "component_id")
+
+
+def page_verdicts(spark: SparkSession, base: str) -> DataFrame:
+    """Whether to fetch every page again: by the rules for its site, else unless its URL, in any spelling, gave next to no text."""
+    pages = read_table(spark, base, "pages")
+    judged = url_filter.judge_urls(pages.select("page_id", "url"), url_filter.thin_pages(pages), URL_RULES)
+    return judged.select("page_id", "host", "path", "rule", "verdict")
+
+
+def conversation_digests(turns: DataFrame) -> DataFrame:
+    """Faults, cheapest repair and a digest of the repaired turns for each conversation."""
+    return conversation_repair.repaired_digests(turns, materialize(conversation_repair.find_repairs(turns)))
+
+
+def repeat_digests(docs: DataFrame) -> DataFrame:
+    """Number of periodic runs in each document, its most repetitive run, and digests of all runs and of the collapsed text."""
+    found = periodic_runs.collapse_repeats(docs.select("doc_id", "text"))
+    # Runs are ordered by start and period, so the first of equally repetitive ones stays.
+    most = F.reduce("runs", F.get("runs", 0), lambda best, r: F.when(r["length"] * best["period"] > best["length"] * r["period"], r).otherwise(best))
+    listed = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.withColumn("most", most).select(
+        "doc_id",
+        F.size("runs").cast("bigint").alias("n_runs"),
+        "most.*",
+        F.expr("1000 * most.length DIV most.period").alias("exponent_milli"),
+        F.sha2(F.array_join(listed, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )

@@ -18,7 +18,8 @@ from riskloom.operators import hmm as H
 from riskloom.operators import prices as P
 from riskloom.operators import regimes as R
 from riskloom.operators import returns as RT
-from riskloom.session import materialize
+from riskloom.session import materialize, run_folder
+from riskloom.sinks.catalog import open_table
 from riskloom.sources.tables import read_table
 
 
@@ -164,16 +165,22 @@ def regime_refresh(spark: SparkSession, base: str) -> DataFrame:
 
 
 def date_range_refresh(
-    spark: SparkSession, base: str, start: str = "2022-01-01", end: str = "2023-12-31"
+    spark: SparkSession, base: str, start: str = "2022-01-01", end: str = "2023-12-31", root: str | None = None
 ) -> DataFrame:
     """Returns, volatility and regimes from the bars of a date range alone, both ends included.
 
     Nothing before ``start`` counts: each ticker's first bar gives no return, and
-    its volatility window starts anew.
+    its volatility window starts anew. The stored returns and volatility tables
+    under ``root`` (by default those of a new store) then hold these rows within the range; their other rows stay.
     """
-    bars = stored_prices(spark, base).where(F.col("date").between(F.lit(start).cast("date"), F.lit(end).cast("date")))
-    rets = materialize(RT.returns_table(bars))
-    labelled = R.percentile_regimes(RT.rolling_volatility(rets)).select("date", "ticker", "rolling_vol", "regime")
+    within = F.col("date").between(F.lit(start).cast("date"), F.lit(end).cast("date"))
+    rets = materialize(RT.returns_table(stored_prices(spark, base).where(within)))
+    labelled = materialize(R.percentile_regimes(RT.rolling_volatility(rets)).select("date", "ticker", "rolling_vol", "regime"))
+    root = root or run_folder(spark, "date_range")
+    for name, rows in (("returns", rets), ("volatility", labelled)):
+        table = open_table(spark, root, name, rows.schema)
+        old = table.rows().where(within).select("ticker")
+        table.update(rows, lambda stored, new: stored.where(~within).unionByName(new), recomputed=old)
     return rets.join(labelled, ["date", "ticker"], "left").select(
         "date", "ticker", "daily_return", "log_return", "rolling_vol", "regime"
     )

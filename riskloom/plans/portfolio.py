@@ -9,7 +9,7 @@ from riskloom.operators import backtest as BT
 from riskloom.operators import portfolio as PF
 from riskloom.plans import market
 from riskloom.session import materialize, run_folder
-from riskloom.sinks.store import BucketedTable
+from riskloom.sinks.catalog import open_table
 from riskloom.sinks.upsert import upsert
 from riskloom.sources.tables import read_table
 from riskloom.sources.universe import choose_files, stock_dimension, stock_history
@@ -129,8 +129,11 @@ def universe_source_choice(spark: SparkSession, base: str) -> DataFrame:
 
 
 def stock_dimension_upsert(spark: SparkSession, base: str) -> DataFrame:
-    """The stock table after all universe loads, each overwriting the tickers it lists."""
-    return stock_history(read_table(spark, base, "universe_files"))
+    """The stored stock table after all universe loads, each overwriting the tickers it lists."""
+    loaded = materialize(stock_history(read_table(spark, base, "universe_files")))
+    stored = open_table(spark, run_folder(spark, "stock_loads"), "stocks", loaded.schema)
+    stored.update(loaded, lambda old, new: upsert(old, new, ["ticker"]))
+    return stored.rows()
 
 
 def holdings_history(spark: SparkSession, base: str) -> DataFrame:
@@ -158,7 +161,7 @@ def portfolio_metrics_history(spark: SparkSession, base: str) -> DataFrame:
     runs = BT.month_end_risk(materialize(PF.return_series(h, r, daily=daily)), daily)
     newest = Window.partitionBy("portfolio_id", "date").orderBy(F.desc("cutoff"))
     rows = materialize(runs.withColumn("_run", F.row_number().over(newest)).where("_run = 1").drop("_run", "cutoff"))
-    stored = BucketedTable(spark, f"{run_folder(spark, 'metrics_history')}/portfolio_metrics", rows.schema, "portfolio_id")
+    stored = open_table(spark, run_folder(spark, "metrics_history"), "portfolio_metrics", rows.schema)
     stored.update(rows, lambda old, new: upsert(old, new, ["portfolio_id", "date"]))
     last = F.max("date").over(Window.partitionBy("portfolio_id"))
-    return stored.read().select(*rows.columns, (F.col("date") == last).alias("latest"))
+    return stored.rows().select("*", (F.col("date") == last).alias("latest"))

@@ -37,6 +37,14 @@ def daily_refresh_incremental(spark: SparkSession, base: str) -> DataFrame:
     return store.table("volatility").select("date", "ticker", "rolling_vol", "regime")
 
 
+def stored_returns(spark: SparkSession, base: str) -> DataFrame:
+    """Stored returns after refreshing the tickers of every landed batch."""
+    root = run_folder(spark, "stored_returns")
+    store = SP.PriceStore(spark, root, hidden_states=False)
+    SP.run_price_stream(spark, price_source(spark, base), store, f"{root}/_checkpoint", refresh=True)
+    return store.table("returns")
+
+
 def macro_ingest_stream(spark: SparkSession, base: str) -> DataFrame:
     """Wide macro table after applying landed macro observations as a stream."""
     root = run_folder(spark, "macro_stream")

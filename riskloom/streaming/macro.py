@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from riskloom.operators import macro as MC
+from riskloom.session import materialize
 from riskloom.sinks.store import BucketedTable
 
 OBS_SCHEMA = T.StructType([T.StructField("series", T.StringType()), T.StructField("obs_date", T.DateType()), T.StructField("loaded_at", T.TimestampType()), T.StructField("value", T.DoubleType())])
@@ -34,8 +35,8 @@ class MacroStore:
         self.wide_path = f"{self.root}/macro"
 
     def apply(self, batch: DataFrame) -> None:
-        self.observations.update(MC.latest_points(batch), merge_latest)
-        wide = MC.fill_slow_series(MC.widen(self.observations.read().drop("bucket")))
+        self.observations.update(materialize(MC.latest_points(batch)), merge_latest)
+        wide = MC.fill_slow_series(MC.widen(self.observations.rows()))
         wide.write.mode("overwrite").parquet(self.wide_path)
 
     def table(self) -> DataFrame:

@@ -6,7 +6,8 @@ price table by ``ingest_seq``: the newest arrival per ticker and day wins no
 matter which batch carries it, and a replayed batch changes nothing, so a
 restart after a stop gives the same table. The refresh then rebuilds returns,
 volatility and regimes for the tickers the batch touched, from their full
-stored history; untouched tickers keep their rows.
+stored history; untouched tickers keep their rows, and months in which nothing
+changes keep their files.
 """
 
 from __future__ import annotations
@@ -20,7 +21,9 @@ from riskloom.operators import hmm as H
 from riskloom.operators import prices as P
 from riskloom.operators import regimes as R
 from riskloom.operators import returns as RT
+from riskloom.session import materialize
 from riskloom.sinks.store import BucketedTable
+from riskloom.sinks.upsert import replace_groups
 
 PRICE_STORE_SCHEMA = T.StructType([T.StructField("date", T.DateType()), T.StructField("ticker", T.StringType()), T.StructField("open", T.DoubleType()), T.StructField("high", T.DoubleType()), T.StructField("low", T.DoubleType()), T.StructField("close", T.DoubleType()), T.StructField("adj_close", T.DoubleType()), T.StructField("volume", T.LongType()), T.StructField("ingest_seq", T.LongType())])
 RETURNS_SCHEMA = T.StructType([T.StructField("date", T.DateType()), T.StructField("ticker", T.StringType()), T.StructField("daily_return", T.DoubleType()), T.StructField("log_return", T.DoubleType())])
@@ -59,43 +62,39 @@ def merge_newest(stored: DataFrame, updates: DataFrame) -> DataFrame:
 class PriceStore:
     """The stored price, returns and volatility tables under one folder."""
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int = 16, hidden_states: bool = True):
+    def __init__(self, spark: SparkSession, root: str, buckets: int = 4, hidden_states: bool = True):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.prices = BucketedTable(spark, f"{self.root}/daily_prices", PRICE_STORE_SCHEMA, "ticker", buckets)
-        self.returns = BucketedTable(spark, f"{self.root}/returns", RETURNS_SCHEMA, "ticker", buckets)
-        self.volatility = BucketedTable(spark, f"{self.root}/volatility", VOL_SCHEMA, "ticker", buckets)
+        self.prices = BucketedTable(spark, f"{self.root}/daily_prices", PRICE_STORE_SCHEMA, "ticker", buckets, "date")
+        self.returns = BucketedTable(spark, f"{self.root}/returns", RETURNS_SCHEMA, "ticker", buckets, "date")
+        self.volatility = BucketedTable(spark, f"{self.root}/volatility", VOL_SCHEMA, "ticker", buckets, "date")
         self.hidden_states = hidden_states
 
     def apply_prices(self, batch: DataFrame) -> DataFrame:
         """Upsert a batch of landed bars; returns the distinct tickers it touched."""
-        updates = newest_bars(batch)
+        updates = materialize(newest_bars(batch))
         self.prices.update(updates, merge_newest)
         return updates.select("ticker").distinct()
 
     def refresh(self, changed: DataFrame) -> None:
         """Recompute returns, volatility and regimes of ``changed`` tickers from their stored history."""
-        tickers = changed.select("ticker").distinct()
-        history = self.prices.read().drop("bucket", "ingest_seq").join(tickers, "ticker", "left_semi")
-        rets = RT.returns_table(history.select(*P.BAR_COLUMNS))
-        self.returns.update(rets, lambda stored, new: replace_tickers(stored, new, tickers))
-        vol = RT.rolling_volatility(rets)
+        tickers = materialize(changed.select("ticker").distinct())
+        history = self.prices.rows().join(tickers, "ticker", "left_semi")
+        rets = materialize(RT.returns_table(history.select(*P.BAR_COLUMNS)))
+        anew = lambda stored, new: replace_groups(stored, new, ["ticker"], tickers)
+        self.returns.update(rets, anew, recomputed=tickers)
+        vol = materialize(RT.rolling_volatility(rets))
         labelled = R.percentile_regimes(vol)
         if self.hidden_states:
             states = H.hmm_states(H.hmm_fit(rets, vol)).select("ticker", "date", F.col("state").alias("regime_hmm"))
             labelled = labelled.join(states, ["ticker", "date"], "left")
         else:
             labelled = labelled.withColumn("regime_hmm", F.lit(None).cast("int"))
-        self.volatility.update(labelled.select(*VOL_SCHEMA.names), lambda stored, new: replace_tickers(stored, new, tickers))
+        self.volatility.update(materialize(labelled.select(*VOL_SCHEMA.names)), anew, recomputed=tickers)
 
     def table(self, name: str) -> DataFrame:
         t = {"daily_prices": self.prices, "returns": self.returns, "volatility": self.volatility}[name]
-        return t.read().drop("bucket")
-
-
-def replace_tickers(stored: DataFrame, new: DataFrame, tickers: DataFrame) -> DataFrame:
-    """Stored rows of other tickers, plus the recomputed rows of the changed ones."""
-    return stored.join(tickers, "ticker", "left_anti").unionByName(new.select(*stored.columns))
+        return t.rows()
 
 
 def run_price_stream(spark: SparkSession, source: DataFrame, store: PriceStore, checkpoint: str, refresh: bool = False):

@@ -6,7 +6,11 @@ dates-by-tickers matrix and computes the Ledoit-Wolf (2004) shrinkage toward a
 scaled identity on the dates where every held ticker has a return. Shrinkage
 therefore differs by portfolio, as it must: a slice of one global shrunk matrix
 would be a different estimator. A group is bounded by the portfolio's holdings
-times the calendar, never by the universe.
+times the calendar; portfolios with more than ``WIDE`` tickers are spread over many tasks.
+
+Only ``Sigma w`` is needed, never ``Sigma`` itself: ``S w = X'(X w) / n``, and
+``sum(S_ij^2)`` is also the sum of squares of the products of all pairs of
+dates, whose number the calendar bounds.
 
 Ledoit-Wolf on ``n`` complete dates and ``p`` tickers, ``x`` centred per ticker::
 
@@ -26,11 +30,15 @@ from pyspark.sql import functions as F
 from riskloom.functions.expr import TRADING_DAYS
 from riskloom.operators.pairs import pairwise_moments
 from riskloom.operators.skew import salted_fanout_join
+from riskloom.session import materialize
 
 CONTRIBUTION_SCHEMA = (
     "portfolio_id long, ticker string, weight double, sigma_w double, portfolio_var double, "
     "shrinkage double, n_dates long, status string"
 )
+# Portfolios with more tickers are spread over tasks, each with about so many returns.
+WIDE = 2_000
+TASK_CELLS = 4_000_000
 SAMPLE_VARIANCE_SCHEMA = "portfolio_id long, variance double"
 
 
@@ -48,11 +56,39 @@ def ledoit_wolf(x: np.ndarray) -> tuple[np.ndarray, float, float]:
     return (1 - delta) * s + delta * mu * np.eye(p), delta, mu
 
 
-def _contributions(trading_days: int):
+def shrunk_product(x: np.ndarray, w: np.ndarray) -> tuple[np.ndarray, float]:
+    """``Sigma w`` (not annualised) and the shrinkage ``delta`` of ``ledoit_wolf``, without forming ``Sigma``."""
+    n, p = x.shape
+    xc = x - x.mean(axis=0)
+    gram = (xc @ xc.T if n < p else xc.T @ xc) / n
+    squares = (xc * xc).sum(axis=1)
+    delta, mu = shrinkage(n, p, squares.sum(), (gram * gram).sum(), (squares**2).sum())
+    return (1 - delta) * (xc.T @ (xc @ w)) / n + delta * mu * w, delta
+
+
+def shrinkage(n: int, p: int, total: float, f: float, fourth: float) -> tuple[float, float]:
+    """``delta`` and ``mu`` from the sum of squares, ``F``, and the sum of the dates' squared sums of squares."""
+    mu = total / (n * p)
+    d2 = f / p - mu * mu
+    shrink = min((fourth / n - f) / (p * n), d2)
+    return (shrink / d2 if shrink > 0 else 0.0), mu
+
+
+def _contributions(trading_days: int, cutoffs: list | None = None):
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         pid = int(pdf["portfolio_id"].iloc[0])
         weights = pdf.drop_duplicates("ticker").set_index("ticker")["weight"].sort_index()
         wide = pdf.pivot_table(index="date", columns="ticker", values="r", aggfunc="first")[weights.index]
+        if cutoffs is None:
+            return split(pid, weights, wide)
+        runs = []
+        for cutoff in cutoffs:
+            seen = wide[wide.index <= cutoff].dropna(axis=1, how="all")
+            if len(seen):
+                runs.append(split(pid, weights[seen.columns], seen).assign(cutoff=cutoff, date=seen.index.max()))
+        return pd.concat(runs, ignore_index=True)
+
+    def split(pid: int, weights: pd.Series, wide: pd.DataFrame) -> pd.DataFrame:
         complete = wide.dropna(how="any")
         n, p = complete.shape
         if p < 2 or n < 2:
@@ -60,10 +96,9 @@ def _contributions(trading_days: int):
                 [{"portfolio_id": pid, "ticker": None, "weight": None, "sigma_w": None, "portfolio_var": None,
                   "shrinkage": None, "n_dates": n, "status": "too_few_dates" if p >= 2 else "too_few_tickers"}]
             )
-        sigma, delta, _ = ledoit_wolf(complete.to_numpy(dtype=float))
-        sigma = sigma * trading_days
         w = weights.to_numpy(dtype=float)
-        sw = sigma @ w
+        sw, delta = shrunk_product(complete.to_numpy(dtype=float), w)
+        sw = sw * trading_days
         return pd.DataFrame(
             {
                 "portfolio_id": pid,
@@ -86,12 +121,83 @@ def holding_returns(holdings: DataFrame, returns: DataFrame) -> DataFrame:
     return salted_fanout_join(holdings.select("portfolio_id", "ticker", "weight"), r, "ticker", "portfolio_id")
 
 
-def risk_contributions(holdings: DataFrame, returns: DataFrame, trading_days: int = TRADING_DAYS) -> DataFrame:
+def risk_contributions(holdings: DataFrame, returns: DataFrame, trading_days: int = TRADING_DAYS, wide: int = WIDE) -> DataFrame:
     """Per portfolio and kept holding: weight, ``(Sigma w)_i``, ``w' Sigma w``, shrinkage; plus status rows."""
-    rows = holding_returns(holdings, returns)
+    sizes = holdings.groupBy("portfolio_id").count()
+    if (sizes.agg(F.max("count")).first()[0] or 0) <= wide:
+        return grouped_contributions(holding_returns(holdings, returns), trading_days)
+    broad = materialize(sizes.where(F.col("count") > wide).select("portfolio_id"))
+    narrow = grouped_contributions(holding_returns(holdings.join(broad, "portfolio_id", "left_anti"), returns), trading_days)
+    return narrow.unionByName(spread_contributions(holding_returns(holdings.join(broad, "portfolio_id", "left_semi"), returns), trading_days))
+
+
+def grouped_contributions(rows: DataFrame, trading_days: int) -> DataFrame:
     return rows.groupBy("portfolio_id").applyInPandas(_contributions(trading_days), CONTRIBUTION_SCHEMA)
 
 
+def contribution_history(holdings: DataFrame, returns: DataFrame, cutoffs: list, trading_days: int = TRADING_DAYS) -> DataFrame:
+    """``risk_contributions`` as runs at each of the ``cutoff`` dates would have given them, with the run's last ``date``.
+
+    A portfolio's returns are gathered once for all runs. Runs before its first return have no rows.
+    """
+    schema = f"{CONTRIBUTION_SCHEMA}, cutoff date, date date"
+    return holding_returns(holdings, returns).groupBy("portfolio_id").applyInPandas(_contributions(trading_days, cutoffs), schema)
+
+
+def _date_products(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Sum of the squared products of all pairs of dates from two blocks."""
+    first, second = pdf["bi"].iloc[0], pdf["bj"].iloc[0]
+    left = np.stack(pdf.loc[pdf["block"] == first, "x"].to_numpy()) if (pdf["block"] == first).any() else np.zeros((0, 1))
+    right = np.stack(pdf.loc[pdf["block"] == second, "x"].to_numpy()) if (pdf["block"] == second).any() else np.zeros((0, 1))
+    both = 1 if first == second else 2
+    total = both * float(((left @ right.T) ** 2).sum()) if len(left) and len(right) else 0.0
+    return pd.DataFrame({"portfolio_id": [int(pdf["portfolio_id"].iloc[0])], "total": [total]})
+
+
+def spread_contributions(rows: DataFrame, trading_days: int, cells: int = TASK_CELLS) -> DataFrame:
+    """The result of ``grouped_contributions`` for portfolios too wide for one task.
+
+    Sums over tickers or dates are aggregates; the products of dates are computed
+    for one pair of date blocks a task, each holding about ``cells`` returns.
+    """
+    rows = materialize(rows)
+    sizes = rows.groupBy("portfolio_id", "ticker").count().groupBy("portfolio_id").agg(F.count("*").alias("p"))
+    per_date = rows.groupBy("portfolio_id", "date").agg(F.count("*").alias("held")).join(sizes, "portfolio_id")
+    complete = rows.join(per_date.where("held = p").select("portfolio_id", "date"), ["portfolio_id", "date"], "left_semi")
+    means = complete.groupBy("portfolio_id", "ticker").agg(F.avg("r").alias("mean"))
+    x = materialize(complete.join(means, ["portfolio_id", "ticker"]).withColumn("x", F.col("r") - F.col("mean")))
+
+    pair = F.struct("ticker", "x")
+    dates = materialize(x.groupBy("portfolio_id", "date").agg(
+        F.sum(F.col("x") * F.col("weight")).alias("port"), F.sum(F.col("x") * F.col("x")).alias("squares"),
+        F.transform(F.array_sort(F.collect_list(pair)), lambda v: v["x"]).alias("x"),
+    ))
+    totals = dates.groupBy("portfolio_id").agg(F.count("*").alias("n"), F.sum("squares").alias("total"), F.sum(F.col("squares") ** 2).alias("fourth")).join(sizes, "portfolio_id")
+    blocks = F.ceil(F.col("n") * F.col("p") / cells).cast("int")
+    blocked = dates.join(totals.select("portfolio_id", blocks.alias("blocks")), "portfolio_id").withColumn("block", F.pmod(F.xxhash64("date"), F.col("blocks")).cast("int"))
+    fanned = blocked.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
+        "portfolio_id", "x", "block", F.least("block", "other").alias("bi"), F.greatest("block", "other").alias("bj"))
+    products = fanned.groupBy("portfolio_id", "bi", "bj").applyInPandas(_date_products, "portfolio_id long, total double")
+    squared = products.groupBy("portfolio_id").agg(F.sum("total").alias("squared"))
+
+    n, p = F.col("n"), F.col("p")
+    mu, f = F.col("total") / (n * p), F.col("squared") / (n * n)
+    d2 = f / p - mu * mu
+    shrink = F.least((F.col("fourth") / n - f) / (p * n), d2)
+    level = totals.join(squared, "portfolio_id").select("portfolio_id", "n", "p", mu.alias("mu"), F.when(shrink > 0, shrink / d2).otherwise(0.0).alias("shrinkage"))
+    products_of_w = x.join(dates.select("portfolio_id", "date", "port"), ["portfolio_id", "date"]).groupBy("portfolio_id", "ticker", "weight").agg(
+        F.sum(F.col("x") * F.col("port")).alias("xw"))
+    delta = F.col("shrinkage")
+    sigma_w = trading_days * ((1 - delta) * F.col("xw") / n + delta * F.col("mu") * F.col("weight"))
+    split = materialize(products_of_w.join(level.where("n > 1 AND p > 1"), "portfolio_id").withColumn("sigma_w", sigma_w))
+    variance = split.groupBy("portfolio_id").agg(F.sum(F.col("weight") * F.col("sigma_w")).alias("portfolio_var"))
+    ok = split.join(variance, "portfolio_id").select(
+        "portfolio_id", "ticker", "weight", "sigma_w", "portfolio_var", "shrinkage", F.col("n").alias("n_dates"), F.lit("ok").alias("status"))
+    few = sizes.join(totals.select("portfolio_id", "n"), "portfolio_id", "left").where((F.coalesce("n", F.lit(0)) < 2) | (p < 2)).select(
+        "portfolio_id", F.coalesce("n", F.lit(0)).cast("long").alias("n_dates"), F.when(p < 2, "too_few_tickers").otherwise("too_few_dates").alias("status"))
+    return ok.unionByName(few, allowMissingColumns=True)
+
+
 def asset_risk(contrib: DataFrame) -> DataFrame:
     """Euler split: ``w_i (Sigma w)_i / sigma_p`` and its share of ``sigma_p`` (0 when ``sigma_p`` is 0)."""
     ok = contrib.where(F.col("status") == "ok")

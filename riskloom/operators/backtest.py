@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import math
+from bisect import bisect_left, insort
+from fractions import Fraction
+
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskloom.functions.expr import TRADING_DAYS
 from riskloom.functions.quantiles import exact_position, interpolate
-from riskloom.operators.portfolio import risk_summary
 
 FORECAST_DAYS = 252
 EVENT_ROWS = 5
@@ -50,21 +55,52 @@ def event_returns(series: DataFrame, events: DataFrame, rows: int = EVENT_ROWS,
     )
 
 
+HISTORY = "portfolio_id long, cutoff date, date date, volatility double, var_95 double, cvar_95 double, var_99 double, cvar_99 double, sharpe double, drawdown double"
+
+
+def _tail(ordered: list[float], level: float) -> tuple[float, float]:
+    """Interpolated quantile of sorted losses, and the mean loss at or beyond it."""
+    position = (len(ordered) - 1) * Fraction(str(level))
+    k = int(position)
+    var = ordered[k] + (ordered[k + 1] - ordered[k]) * float(position - k) if position > k else ordered[k]
+    beyond = ordered[bisect_left(ordered, var):]
+    return var, sum(beyond) / len(beyond) if beyond else var
+
+
+def _month_ends(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Risk figures of one portfolio at each month's end, from one pass over its days."""
+    days = pdf.sort_values("date")
+    months = [d.year * 12 + d.month for d in days["date"]]
+    ordered, growth, peak, worst = [], 1.0, None, None
+    mean = squares = 0.0
+    held, rows = None, []
+    for i, (date, r, traded) in enumerate(zip(days["date"], days["portfolio_return"].tolist(), days["traded"].tolist())):
+        insort(ordered, -r)
+        step = r - mean
+        mean += step / (i + 1)
+        squares += step * (r - mean)
+        growth *= 1 + r
+        peak = growth if peak is None else max(peak, growth)
+        if peak:
+            worst = min(growth / peak - 1, 0.0 if worst is None else worst)
+        held = date if traded else held
+        if held and (i + 1 == len(months) or months[i + 1] != months[i]):
+            sd = math.sqrt(squares / i) if i else None
+            year = math.sqrt(TRADING_DAYS)
+            sharpe = mean / sd * year if sd else None
+            rows.append((date, held, sd if sd is None else sd * year, *_tail(ordered, 0.95), *_tail(ordered, 0.99), sharpe, worst))
+    out = pd.DataFrame(rows, columns=[c.split()[0] for c in HISTORY.split(", ")[1:]])
+    out.insert(0, "portfolio_id", pdf["portfolio_id"].iloc[0])
+    return out
+
+
 def month_end_risk(series: DataFrame, daily: DataFrame) -> DataFrame:
     """The risk summary as a run at each month's last date would have given it, with that ``cutoff``.
 
-    ``daily`` has the dates on which some holding of a portfolio has a return:
-    they date a run's row, and a portfolio takes part from its first one on.
-    Each run sees the series up to its cutoff, so rows grow with the number of months.
+    ``series`` has each portfolio on every date of one calendar, ``daily`` the dates on which some
+    holding has a return: they date a run's row, and a portfolio takes part from its first one on.
+    A portfolio's days are read once; its losses are kept in order, so that each month's quantiles are looked up.
     """
-    cutoffs = series.groupBy(F.trunc("date", "month").alias("month")).agg(F.max("date").alias("cutoff")).select("cutoff")
-    ends = cutoffs.agg(F.sort_array(F.collect_list("cutoff"))).scalar()  # one date per month
-
-    def runs(df: DataFrame) -> DataFrame:
-        seen = df.withColumn("cutoff", F.explode(ends)).where(F.col("cutoff") >= F.col("date"))
-        return seen.withColumn("portfolio_id", F.struct("portfolio_id", "cutoff")).drop("cutoff")
-
-    last = runs(daily.select("portfolio_id", "date")).groupBy("portfolio_id").agg(F.max("date").alias("date"))
-    summary = risk_summary(runs(series), last)
-    figures = [c for c in summary.columns if c != "portfolio_id"]
-    return summary.select("portfolio_id.portfolio_id", "portfolio_id.cutoff", *figures)
+    traded = daily.select("portfolio_id", "date", F.lit(True).alias("traded"))
+    days = series.join(traded, ["portfolio_id", "date"], "left").na.fill(False, ["traded"])
+    return days.groupBy("portfolio_id").applyInPandas(_month_ends, HISTORY)

@@ -17,10 +17,12 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 BLOCK_TICKERS = 256
+# Smaller, so that a few hundred tickers already occupy several tasks.
+PEER_BLOCK = 64
 # A pair's deviation sum below this fraction of its second moment counts as a constant side.
 CONSTANT_TOLERANCE = 1e-12
 
@@ -65,12 +67,35 @@ def pairwise_moments(wide: pd.DataFrame, left: list[str], right: list[str]) -> p
     return out[out["n_obs"] >= 1]
 
 
-def _block_pairs(pdf: pd.DataFrame) -> pd.DataFrame:
+def two_blocks(pdf: pd.DataFrame) -> tuple[pd.DataFrame, list[str], list[str]]:
+    """The date-by-ticker matrix of a block pair and the sorted tickers of either block."""
     bi, bj = int(pdf["bi"].iloc[0]), int(pdf["bj"].iloc[0])
     wide = pdf.pivot_table(index="date", columns="ticker", values="r", aggfunc="first")
     blocks = pdf.drop_duplicates("ticker").set_index("ticker")["block"]
     left = sorted(t for t in wide.columns if blocks[t] == bi)
     right = sorted(t for t in wide.columns if blocks[t] == bj)
+    return wide, left, right
+
+
+def _block_peers(top: int, min_obs: int):
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        wide, left, right = two_blocks(pdf)
+        if not left or not right:
+            return pd.DataFrame(columns=["ticker", "peer", "correlation"])
+        m = pairwise_moments(wide, left, right)
+        m = m[(m["a"] != m["b"]) & (m["n_obs"] >= min_obs) & m["correlation"].notna()]
+        both = [m.rename(columns={"a": "ticker", "b": "peer"})]
+        if left != right:
+            both.append(m.rename(columns={"b": "ticker", "a": "peer"}))
+        ranked = pd.concat(both)[["ticker", "peer", "correlation"]].sort_values(["correlation", "peer"], ascending=[False, True])
+        return ranked.groupby("ticker").head(top)
+
+    return run
+
+
+def _block_pairs(pdf: pd.DataFrame) -> pd.DataFrame:
+    bi, bj = int(pdf["bi"].iloc[0]), int(pdf["bj"].iloc[0])
+    wide, left, right = two_blocks(pdf)
     if not left or not right:
         return pd.DataFrame(columns=["ticker_a", "ticker_b", "n_obs", "covariance", "correlation"])
     m = pairwise_moments(wide, left, right)
@@ -87,9 +112,8 @@ def block_count(returns: DataFrame, block_tickers: int = BLOCK_TICKERS) -> int:
     return max(1, math.ceil(tickers / block_tickers))
 
 
-def pair_statistics(returns: DataFrame, value: str = "daily_return", block_tickers: int = BLOCK_TICKERS) -> DataFrame:
-    """Every unordered ticker pair ``a <= b`` (diagonal included) with shared-date count,
-    sample covariance and Pearson correlation over the shared dates."""
+def block_pairs(returns: DataFrame, value: str, block_tickers: int) -> GroupedData:
+    """Returns grouped by pair of ticker blocks; each row goes to every pair that its block is part of."""
     blocks = block_count(returns, block_tickers)
     r = returns.select("ticker", "date", F.col(value).alias("r")).where(F.col("r").isNotNull())
     r = r.withColumn("block", F.pmod(F.xxhash64("ticker"), F.lit(blocks)).cast("int"))
@@ -99,7 +123,13 @@ def pair_statistics(returns: DataFrame, value: str = "daily_return", block_ticke
         "ticker", "date", "r", "block",
         F.least("block", "other").alias("bi"), F.greatest("block", "other").alias("bj"),
     )
-    return fanned.groupBy("bi", "bj").applyInPandas(_block_pairs, PAIR_SCHEMA)
+    return fanned.groupBy("bi", "bj")
+
+
+def pair_statistics(returns: DataFrame, value: str = "daily_return", block_tickers: int = BLOCK_TICKERS) -> DataFrame:
+    """Every unordered ticker pair ``a <= b`` (diagonal included) with shared-date count,
+    sample covariance and Pearson correlation over the shared dates."""
+    return block_pairs(returns, value, block_tickers).applyInPandas(_block_pairs, PAIR_SCHEMA)
 
 
 def correlation_pairs(stats: DataFrame) -> DataFrame:
@@ -110,12 +140,13 @@ def covariance_pairs(stats: DataFrame, trading_days: int = 252) -> DataFrame:
     return stats.select("ticker_a", "ticker_b", (F.col("covariance") * F.lit(float(trading_days))).alias("covariance"))
 
 
-def most_correlated(corr: DataFrame, top: int = 5, min_obs: int = 60) -> DataFrame:
-    """Per ticker, the ``top`` other tickers of highest correlation (ties by peer), over pairs with enough dates."""
-    good = corr.where(F.col("correlation").isNotNull() & (F.col("n_obs") >= min_obs))
-    both = good.select(F.col("ticker_a").alias("ticker"), F.col("ticker_b").alias("peer"), "correlation").unionByName(
-        good.select(F.col("ticker_b").alias("ticker"), F.col("ticker_a").alias("peer"), "correlation")
-    )
+def most_correlated(returns: DataFrame, top: int = 5, min_obs: int = 60, value: str = "daily_return", block_tickers: int = PEER_BLOCK) -> DataFrame:
+    """Per ticker, the ``top`` other tickers of highest correlation (ties by peer), over pairs with enough dates.
+
+    A block task keeps each ticker's best peers among its own, so only ``top`` candidates
+    a ticker and block leave it, not all pairs.
+    """
+    candidates = block_pairs(returns, value, block_tickers).applyInPandas(_block_peers(top, min_obs), "ticker string, peer string, correlation double")
     w = Window.partitionBy("ticker").orderBy(F.desc("correlation"), F.asc("peer"))
-    ranked = both.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= top)
+    ranked = candidates.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= top)
     return ranked.select("ticker", F.col("rank").cast("int").alias("rank"), "peer", "correlation")

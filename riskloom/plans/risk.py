@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskloom.operators import attribution as AT
 from riskloom.operators import pairs as PR
 from riskloom.plans import market, portfolio
+from riskloom.session import materialize, run_folder
+from riskloom.sinks.catalog import open_table
+from riskloom.sinks.upsert import upsert
 
 
 def pair_stats(spark: SparkSession, base: str) -> DataFrame:
@@ -25,7 +28,8 @@ def covariance_pairs(spark: SparkSession, base: str) -> DataFrame:
 
 
 def most_correlated_peers(spark: SparkSession, base: str) -> DataFrame:
-    return PR.most_correlated(correlation_pairs(spark, base))
+    """The five other tickers whose returns move most with each ticker's."""
+    return PR.most_correlated(portfolio.shared_returns(spark, base))
 
 
 def contributions(spark: SparkSession, base: str, returns: DataFrame | None = None,
@@ -57,6 +61,26 @@ def portfolio_attribution_refresh(spark: SparkSession, base: str, returns: DataF
     )
 
 
+def sector_risk_history(spark: SparkSession, base: str) -> DataFrame:
+    """Stored sector risk after a run at each month's end; ``latest`` marks each portfolio's newest rows.
+
+    Every run sees the returns up to its month's end and today's holdings and
+    sectors. A later run that gives a portfolio the same date replaces the earlier one's rows.
+    """
+    r, h = portfolio.shared_returns(spark, base), portfolio.shared_holdings(spark, base)
+    ends = r.groupBy(F.trunc("date", "month")).agg(F.max("date").alias("cutoff"))
+    cutoffs = sorted(row["cutoff"] for row in ends.select("cutoff").collect())  # one date a month
+    runs = AT.contribution_history(h, r, cutoffs).withColumn("portfolio_id", F.struct("portfolio_id", "date", "cutoff"))
+    sectors = AT.sector_risk(AT.asset_risk(runs), portfolio.stocks(spark, base))
+    newest = F.max("portfolio_id.cutoff").over(Window.partitionBy("portfolio_id.portfolio_id", "portfolio_id.date"))
+    kept = sectors.withColumn("newest", newest).where("portfolio_id.cutoff = newest")
+    rows = materialize(kept.select("portfolio_id.portfolio_id", "portfolio_id.date", "sector", "weight", "risk_contribution_pct"))
+    stored = open_table(spark, run_folder(spark, "sector_risk_history"), "sector_risk_contributions", rows.schema)
+    stored.update(rows, lambda old, new: upsert(old, new, ["portfolio_id", "date", "sector"]))
+    last = F.max("date").over(Window.partitionBy("portfolio_id"))
+    return stored.rows().select("*", (F.col("date") == last).alias("latest"))
+
+
 def top_risk_assets(spark: SparkSession, base: str) -> DataFrame:
     a = asset_risk_contribution(spark, base)
     top = AT.top_n(a, "portfolio_id", [F.desc("pct_contribution"), F.asc("ticker")], 5)

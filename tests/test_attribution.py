@@ -79,3 +79,46 @@ def test_last_return_dates_equal_the_latest_weighted_return_date(spark, odd):
     brute = PF.weighted_returns(h, r).groupBy("portfolio_id").agg(F.max("date").alias("date"))
     got = portfolio.last_return_dates(spark, odd, r, h)
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, brute.collect()))
+
+
+def panel(spark, tickers, days, seed):
+    """Made-up returns in which some tickers miss a date."""
+    rng = np.random.default_rng(seed)
+    market = rng.normal(0, 0.01, days)
+    rows = [(f"T{i:03d}", dt.date(2023, 1, 1) + dt.timedelta(d), float(market[d] * i / tickers + rng.normal(0, 0.01)))
+            for i in range(tickers) for d in range(days) if (i + d) % 97]
+    return spark.createDataFrame(rows, "ticker string, date date, daily_return double")
+
+
+def test_wide_portfolio_spread_over_tasks_equals_one_task(spark):
+    returns = panel(spark, 60, 40, 5)
+    rows = [(1, f"T{i:03d}", 1 / 60) for i in range(60)] + [(2, f"T{i:03d}", 0.1 * i) for i in range(5)] + [(3, "T001", 1.0), (4, "T001", 0.5), (4, "NONE", 0.5)]
+    holdings = AT.holding_returns(spark.createDataFrame(rows, "portfolio_id long, ticker string, weight double"), returns)
+    one = {(r.portfolio_id, r.ticker): r for r in AT.grouped_contributions(holdings, 252).collect()}
+    spread = {(r.portfolio_id, r.ticker): r for r in AT.spread_contributions(holdings, 252, cells=300).collect()}
+    assert one.keys() == spread.keys() and len(one) == 67
+    for key, r in one.items():
+        got = spread[key]
+        assert (got.status, got.n_dates) == (r.status, r.n_dates)
+        if r.status == "ok":
+            assert tuple(got)[2:6] == pytest.approx(tuple(r)[2:6], rel=1e-9), key
+
+
+@pytest.mark.parametrize("shape", [(30, 8), (8, 30)])
+def test_product_without_the_matrix_equals_the_matrix(shape):
+    rng = np.random.default_rng(3)
+    x, w = rng.normal(size=shape), rng.random(shape[1])
+    sigma, delta, _ = AT.ledoit_wolf(x)
+    product, same = AT.shrunk_product(x, w)
+    assert same == pytest.approx(delta, rel=1e-9) and np.allclose(product, sigma @ w, rtol=1e-10)
+
+
+def test_runs_of_the_past_see_only_earlier_returns(spark):
+    returns = panel(spark, 4, 60, 9)
+    holdings = spark.createDataFrame([(1, f"T{i:03d}", 0.25) for i in range(4)], "portfolio_id long, ticker string, weight double")
+    cutoffs = [dt.date(2023, 1, 31), dt.date(2023, 2, 28)]
+    history = AT.contribution_history(holdings, returns, cutoffs).collect()
+    for cutoff in cutoffs:
+        run = {r.ticker: r.sigma_w for r in history if r.cutoff == cutoff}
+        full = AT.risk_contributions(holdings, returns.where(F.col("date") <= cutoff)).collect()
+        assert run == pytest.approx({r.ticker: r.sigma_w for r in full}) and len(run) == 4

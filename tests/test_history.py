@@ -3,11 +3,12 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from riskloom.operators import backtest as BT
 from riskloom.operators import portfolio as PF
 from riskloom.operators.prices import price_gaps
-from riskloom.plans import portfolio
+from riskloom.plans import portfolio, risk
 from riskloom.sinks import archive
 
 D = [dt.date(2023, 5, d) for d in range(1, 11)]
@@ -67,3 +68,31 @@ def test_archive_keeps_files_of_one_day_apart_and_replaces_its_own(spark, tmp_pa
     write((2, "Y", "new"))
     got = {(r.payload_id, r.value) for r in spark.read.text(str(tmp_path / "a")).collect()}
     assert got == {(1, "one"), (2, "new")}
+
+
+def test_month_end_figures_equal_runs_on_the_returns_up_to_then(spark):
+    # Made-up returns: a portfolio with all kinds of days, one that starts late, one that loses everything at once.
+    dates = [dt.date(2023, 1, 25) + dt.timedelta(d) for d in range(50)]
+    rows = [(1, d, ((i * 37) % 11 - 5) / 100) for i, d in enumerate(dates)]
+    rows += [(2, d, 0.0 if i < 20 else 0.01 * (-1) ** i) for i, d in enumerate(dates)] + [(3, d, -1.0 if i == 0 else 0.0) for i, d in enumerate(dates)]
+    series = spark.createDataFrame(rows, SERIES)
+    daily = series.where((F.col("portfolio_id") != 2) | (F.col("date") >= dates[20])).where(F.col("date") < dates[48])
+    history = {(r.portfolio_id, r.cutoff): r for r in BT.month_end_risk(series, daily).collect()}
+    ends = [dt.date(2023, 1, 31), dt.date(2023, 2, 28), dates[-1]]
+    assert history.keys() == {(p, e) for p in (1, 2, 3) for e in ends} - {(2, ends[0])}
+    for end in ends:
+        last = daily.where(F.col("date") <= end).groupBy("portfolio_id").agg(F.max("date").alias("date"))
+        for r in PF.risk_summary(series.where(F.col("date") <= end), last).collect():
+            got = history[r.portfolio_id, end].asDict()
+            for c, v in r.asDict().items():
+                assert got[c] == (pytest.approx(v, rel=1e-9, abs=1e-12) if isinstance(v, float) else v), (r.portfolio_id, end, c)
+
+
+def test_newest_stored_sector_risk_equals_a_full_run(spark, sf0001):
+    history = risk.sector_risk_history(spark, sf0001).collect()
+    assert len({(r.portfolio_id, r.date, r.sector) for r in history}) == len(history)
+    newest = {(r.portfolio_id, r.date, r.sector): r for r in history if r.latest}
+    full = {(r.portfolio_id, r.date, r.sector): r for r in risk.portfolio_attribution_refresh(spark, sf0001).collect()}
+    assert full.keys() == newest.keys() and len(full) < len(history)
+    for key, r in full.items():
+        assert tuple(newest[key])[3:5] == pytest.approx(tuple(r)[3:5]), key

@@ -23,6 +23,11 @@ def nan_to_null(c: str | Column) -> Column:
     return F.when(F.isnan(c), F.lit(None).cast("double")).otherwise(c)
 
 
+def utc_date(c: str | Column) -> Column:
+    """The UTC date of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(col_of(c)) / 86_400).cast("int"))
+
+
 def strip_ws(c: str | Column) -> Column:
     """Remove leading and trailing white space including tabs (``trim`` keeps tabs)."""
     return F.regexp_replace(col_of(c), r"^\s+|\s+$", "")

@@ -10,8 +10,12 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskloom.functions.expr import TRADING_DAYS
+from riskloom.functions.expr import TRADING_DAYS, utc_date
 from riskloom.functions.quantiles import exact_position, interpolate
+from riskloom.operators.portfolio import drawdown
+from riskloom.operators.returns import running
+from riskloom.operators.skew import salted_fanout_join
+from riskloom.session import materialize
 
 FORECAST_DAYS = 252
 EVENT_ROWS = 5
@@ -104,3 +108,34 @@ def month_end_risk(series: DataFrame, daily: DataFrame) -> DataFrame:
     traded = daily.select("portfolio_id", "date", F.lit(True).alias("traded"))
     days = series.join(traded, ["portfolio_id", "date"], "left").na.fill(False, ["traded"])
     return days.groupBy("portfolio_id").applyInPandas(_month_ends, HISTORY)
+
+
+def track_record(history: DataFrame, returns: DataFrame) -> DataFrame:
+    """What each portfolio returned day by day with the holdings stored at the time.
+
+    ``history`` has the accepted holdings with the time ``valid_from`` of their submission. A
+    submission counts from the day after it on, so the last one of a day decides, and a missing return counts 0.
+    Holdings without any return ever give no rows while they are held.
+    """
+    returns = materialize(returns.select("ticker", "date", "daily_return"))
+    in_order = Window.partitionBy("portfolio_id").orderBy("day")
+    submissions = history.groupBy("portfolio_id", utc_date("valid_from").alias("day")).agg(F.max("valid_from").alias("valid_from"))
+    last_date = F.lit(returns.agg(F.max("date")).first()[0]).cast("date")
+    until = F.least(F.coalesce(F.lead("day").over(in_order), last_date), last_date)
+    held = submissions.select("portfolio_id", "valid_from", F.date_add("day", 1).alias("first"), until.alias("until")).where("first <= until")
+    traded = history.join(returns, "ticker", "left_semi").select("portfolio_id", "valid_from").distinct()
+    held = materialize(held.join(traded, ["portfolio_id", "valid_from"], "left_semi"))
+
+    days = held.select("portfolio_id", "valid_from", F.explode(F.sequence("first", "until")).alias("date")).join(returns.select("date").distinct(), "date")
+    # Ticker and month as one key: a period meets only the months that it covers.
+    months = F.explode(F.sequence(F.trunc("first", "month"), F.trunc("until", "month"), F.expr("INTERVAL 1 MONTH"))).alias("month")
+    tickers = history.join(held, ["portfolio_id", "valid_from"]).select("portfolio_id", "valid_from", "first", "until", "weight", "ticker", months)
+    tickers = tickers.withColumn("spot", F.struct("ticker", "month")).drop("ticker", "month")
+    values = returns.select(F.struct("ticker", F.trunc("date", "month").alias("month")).alias("spot"), "date", "daily_return")
+    paid = salted_fanout_join(tickers, values, "spot", "portfolio_id").where(F.col("date").between(F.col("first"), F.col("until")))
+    sums = paid.groupBy("portfolio_id", "date").agg(F.sum(F.col("weight") * F.col("daily_return")).alias("portfolio_return"))
+    series = days.join(sums, ["portfolio_id", "date"], "left").na.fill(0.0, ["portfolio_return"])
+    grown = series.withColumn("growth", F.product(1 + F.col("portfolio_return")).over(running("portfolio_id")))
+    return grown.select(
+        "portfolio_id", "date", F.col("valid_from").alias("held_since"), "portfolio_return", "growth", drawdown(F.col("growth"), "portfolio_id").alias("drawdown")
+    )

@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 
 from riskloom.operators import backtest as BT
 from riskloom.operators import portfolio as PF
+from riskloom.operators.factors import factor_exposure, factor_returns
+from riskloom.operators.macro import macro_table
 from riskloom.plans import market
 from riskloom.session import materialize, run_folder
 from riskloom.sinks.catalog import open_table
 from riskloom.sinks.upsert import upsert
 from riskloom.sources.tables import read_table
-from riskloom.sources.universe import choose_files, stock_dimension, stock_history
+from riskloom.sources.universe import choose_files, membership, stock_dimension, stock_history
 from riskloom.sources.universe import universe_violations as line_violations
 
 
@@ -136,6 +138,22 @@ def stock_dimension_upsert(spark: SparkSession, base: str) -> DataFrame:
     return stored.rows()
 
 
+def universe_membership(spark: SparkSession, base: str) -> DataFrame:
+    """Periods in which each ticker belonged to each universe."""
+    return membership(read_table(spark, base, "universe_files"))
+
+
+def portfolio_track_record(spark: SparkSession, base: str) -> DataFrame:
+    """Daily return, growth and drawdown of each portfolio with the holdings stored at the time."""
+    return BT.track_record(materialize(holdings_history(spark, base)), shared_returns(spark, base))
+
+
+def portfolio_factor_exposure(spark: SparkSession, base: str) -> DataFrame:
+    """How strongly each portfolio moves with the share market, the exchange rate and the iron ore price."""
+    r = shared_returns(spark, base)
+    return factor_exposure(series(spark, base, r), factor_returns(r, macro_table(read_table(spark, base, "macro_points"))))
+
+
 def holdings_history(spark: SparkSession, base: str) -> DataFrame:
     """Every accepted holdings submission with the period in which it was the stored one."""
     return PF.holdings_history(read_table(spark, base, "portfolio_holdings"), read_table(spark, base, "portfolios"))

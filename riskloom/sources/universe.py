@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.expr import norm_ticker
+from riskloom.session import materialize
 
 UNIVERSE_COLUMNS = ("ticker", "name", "sector", "industry")
 
@@ -117,20 +118,46 @@ def choose_files(files: DataFrame) -> DataFrame:
     )
 
 
+def loaded_lines(files: DataFrame, loads: DataFrame) -> DataFrame:
+    """``(load_id, ticker, name, sector, industry)`` of the files that loads use; empty fields are NULL, blank tickers left out."""
+    lines = parse_lines(files.join(loads, ["load_id", "file_id"], "left_semi").select("load_id", "body")).where("line_no > 1")
+    tidy = lambda c: F.when(F.col(c) != "", F.col(c)).alias(c)
+    named = lines.select("load_id", norm_ticker("ticker").alias("ticker"), *[tidy(c) for c in UNIVERSE_COLUMNS[1:]])
+    return named.where("ticker IS NOT NULL")
+
+
 def stock_history(files: DataFrame) -> DataFrame:
     """The stock table after all loads: each ticker as the last load that lists it gives it.
 
     A load overwrites all attributes of its tickers, also with NULL, and removes
     none. So the newest load of a ticker decides, in whatever order loads are read.
     """
-    used = choose_files(files).where("status = 'loaded'").select("load_id", "file_id")
-    lines = parse_lines(files.join(used, ["load_id", "file_id"], "left_semi").select("load_id", "body")).where("line_no > 1")
-    tidy = lambda c: F.when(F.col(c) != "", F.col(c)).alias(c)
-    named = lines.select(norm_ticker("ticker").alias("ticker"), "load_id", *[tidy(c) for c in UNIVERSE_COLUMNS[1:]])
-    last = named.where("ticker IS NOT NULL").groupBy("ticker").agg(F.max_by(F.struct(*named.columns[1:]), "load_id").alias("s"))
+    named = loaded_lines(files, choose_files(files).where("status = 'loaded'"))
+    attributes = F.struct(*UNIVERSE_COLUMNS[1:], "load_id")
+    last = named.groupBy("ticker").agg(F.max_by(attributes, "load_id").alias("s"))
     return last.select("ticker", *[f"s.{c}" for c in UNIVERSE_COLUMNS[1:]], F.col("s.load_id").alias("last_load_id"))
 
 
+def membership(files: DataFrame) -> DataFrame:
+    """Periods in which a ticker belonged to a universe: its longest unbroken runs of successful loads.
+
+    A period ends when the universe's next successful load lacks the ticker; failed
+    loads don't count. Name and sector are those of the period's last load.
+    """
+    loads = choose_files(files).where("status = 'loaded'").join(files.select("file_id", "loaded_at"), "file_id")
+    in_order = Window.partitionBy("universe_name").orderBy("load_id")
+    loads = materialize(loads.select(
+        "universe_name", "load_id", "file_id", "loaded_at", F.row_number().over(in_order).alias("number"), F.lead("loaded_at").over(in_order).alias("next_at")
+    ))
+    listed = loaded_lines(files, loads).join(loads, "load_id")
+    of_ticker = Window.partitionBy("universe_name", "ticker").orderBy("load_id")
+    periods = listed.withColumn("period", F.col("number") - F.row_number().over(of_ticker))
+    last = F.max_by(F.struct("next_at", "name", "sector"), "load_id").alias("last")
+    return periods.groupBy("universe_name", "ticker", "period").agg(
+        F.min("load_id").alias("first_load_id"), F.min_by("loaded_at", "load_id").alias("joined_at"), last, F.count("*").alias("load_count")
+    ).select("universe_name", "ticker", "first_load_id", "joined_at", F.col("last.next_at").alias("left_at"), "load_count", "last.name", "last.sector")
+
+
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Every line with its normalised ticker and ``reason`` (NULL when accepted).
 

@@ -2,11 +2,13 @@
 
 import datetime as dt
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from riskloom.operators import backtest as BT
 from riskloom.operators import portfolio as PF
+from riskloom.operators.factors import factor_exposure, factor_returns
 from riskloom.operators.prices import price_gaps
 from riskloom.plans import portfolio, risk
 from riskloom.sinks import archive
@@ -96,3 +98,34 @@ def test_newest_stored_sector_risk_equals_a_full_run(spark, sf0001):
     assert full.keys() == newest.keys() and len(full) < len(history)
     for key, r in full.items():
         assert tuple(newest[key])[3:5] == pytest.approx(tuple(r)[3:5]), key
+
+
+def test_track_record_follows_the_holdings_of_the_time(spark):
+    at = lambda day, hour: dt.datetime(2023, 5, day, hour)
+    history = [(1, "AA", 1.0, at(2, 8)), (1, "BB", 1.0, at(4, 8)), (1, "AA", 0.5, at(4, 9)), (1, "BB", 0.5, at(4, 9)), (1, "AA", 1.0, at(9, 1)), (2, "ZZ", 1.0, at(1, 0))]
+    held = spark.createDataFrame(history, "portfolio_id long, ticker string, weight double, valid_from timestamp")
+    paid = [("AA", D[i], 0.1) for i in (0, 2, 3, 6)] + [("BB", D[4], -0.2), ("CC", D[7], 9.0)]
+    got = BT.track_record(held, spark.createDataFrame(paid, "ticker string, date date, daily_return double")).orderBy("date").collect()
+    assert [(r.date.day, r.held_since.hour) for r in got] == [(3, 8), (4, 8), (5, 9), (7, 9), (8, 9)]
+    assert [r.portfolio_return for r in got] == pytest.approx([0.1, 0.1, -0.1, 0.05, 0.0])
+    assert got[-1].growth == pytest.approx(1.1 * 1.1 * 0.9 * 1.05) and got[-1].drawdown == pytest.approx(0.9 * 1.05 - 1)
+
+
+def test_factor_exposure_equals_least_squares(spark):
+    rng = np.random.default_rng(2)
+    dates = [dt.date(2023, 1, 1) + dt.timedelta(d) for d in range(40)]
+    macro = [(d, None, None, None, 0.7 + 0.01 * rng.random() if i % 3 else None, 100 + rng.random() if i % 2 else None) for i, d in enumerate(dates)]
+    macro = spark.createDataFrame(macro, "date date, cash_rate double, cpi double, unemployment double, aud_usd double, iron_ore_price double")
+    returns = spark.createDataFrame([(t, d, float(rng.normal())) for t in "ABC" for d in dates], "ticker string, date date, daily_return double")
+    factors = factor_returns(returns, macro)
+    x = factors.orderBy("date").toPandas()
+    assert list(x["date"]) == dates[2:]
+    series = [(1, d, float(rng.normal())) for d in dates] + [(2, d, 0.5) for d in dates]
+    got = {r.portfolio_id: r for r in factor_exposure(spark.createDataFrame(series, SERIES), factors).collect()}
+    y = np.array([r for p, _, r in series if p == 1][2:])
+    a = np.column_stack([np.ones(len(y)), x[["market", "aud_usd", "iron_ore"]]])
+    b, left, *_ = np.linalg.lstsq(a, y, rcond=None)
+    assert tuple(got[1])[1:] == pytest.approx((38, *b[1:], 1 - left[0] / ((y - y.mean()) ** 2).sum()), rel=1e-6)
+    assert got[2].r_squared is None and tuple(got[2])[2:5] == pytest.approx((0, 0, 0), abs=1e-9)
+    few = factor_exposure(spark.createDataFrame(series, SERIES), factors.limit(3)).first()
+    assert few.n_days == 3 and few.beta_market is None and few.r_squared is None

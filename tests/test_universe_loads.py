@@ -1,5 +1,7 @@
 """Universe files of any shape, the choice between sources, and successive loads (made-up files)."""
 
+import datetime as dt
+
 from riskloom.sources import universe as U
 
 SCHEMA = "file_id long, load_id long, universe_name string, file_name string, origin string, body string"
@@ -40,3 +42,12 @@ def test_later_loads_overwrite_and_never_delete(spark):
     f = files(spark, (1, "local", head + "a,Old,S,I\nb,Stays,S,I"), (2, "local", head + " A ,New,,"), (3, "local", "ticker\na"))
     got = sorted(tuple(r) for r in U.stock_history(f).collect())
     assert got == [("A", "New", None, None, 2), ("B", "Stays", "S", "I", 1)]
+
+
+def test_membership_periods_skip_failed_loads(spark):
+    head = "ticker,name,sector,industry\n"
+    bodies = ["a,One,S,\nb,B,,", " A ,Two,S,\nb,B,,", None, "a,Three,T,", "a,Four,T,\nb,Back,U,"]
+    rows = [(i, i, "u", f"f{i}", "built_in", body and head + body, dt.datetime(2023, 1, 1 + i)) for i, body in enumerate(bodies)]
+    f = spark.createDataFrame(rows, SCHEMA + ", loaded_at timestamp")
+    got = sorted((r.ticker, r.first_load_id, r.joined_at.day, r.left_at and r.left_at.day, r.load_count, r["name"], r.sector) for r in U.membership(f).collect())
+    assert got == [("A", 0, 1, None, 4, "Four", "T"), ("B", 0, 1, 4, 2, "B", None), ("B", 4, 5, None, 1, "Back", "U")]

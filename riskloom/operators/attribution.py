@@ -36,6 +36,7 @@ CONTRIBUTION_SCHEMA = (
     "portfolio_id long, ticker string, weight double, sigma_w double, portfolio_var double, "
     "shrinkage double, n_dates long, status string"
 )
+HISTORY_SCHEMA = f"{CONTRIBUTION_SCHEMA}, cutoff date, date date"
 # Portfolios with more tickers are spread over tasks, each with about so many returns.
 WIDE = 2_000
 TASK_CELLS = 4_000_000
@@ -81,12 +82,13 @@ def _contributions(trading_days: int, cutoffs: list | None = None):
         wide = pdf.pivot_table(index="date", columns="ticker", values="r", aggfunc="first")[weights.index]
         if cutoffs is None:
             return split(pid, weights, wide)
-        runs = []
+        runs = [pd.DataFrame(columns=[c.split()[0] for c in HISTORY_SCHEMA.split(", ")])]
         for cutoff in cutoffs:
             seen = wide[wide.index <= cutoff].dropna(axis=1, how="all")
-            if len(seen):
-                runs.append(split(pid, weights[seen.columns], seen).assign(cutoff=cutoff, date=seen.index.max()))
-        return pd.concat(runs, ignore_index=True)
+            run = split(pid, weights[seen.columns], seen)
+            if run["status"].iloc[0] == "ok":
+                runs.append(run.assign(cutoff=cutoff, date=seen.index.max()))
+        return pd.concat(runs[1:], ignore_index=True) if runs[1:] else runs[0]
 
     def split(pid: int, weights: pd.Series, wide: pd.DataFrame) -> pd.DataFrame:
         complete = wide.dropna(how="any")
@@ -138,10 +140,9 @@ def grouped_contributions(rows: DataFrame, trading_days: int) -> DataFrame:
 def contribution_history(holdings: DataFrame, returns: DataFrame, cutoffs: list, trading_days: int = TRADING_DAYS) -> DataFrame:
     """``risk_contributions`` as runs at each of the ``cutoff`` dates would have given them, with the run's last ``date``.
 
-    A portfolio's returns are gathered once for all runs. Runs before its first return have no rows.
+    A portfolio's returns are gathered once for all runs. Runs with too few tickers or complete dates have no rows.
     """
-    schema = f"{CONTRIBUTION_SCHEMA}, cutoff date, date date"
-    return holding_returns(holdings, returns).groupBy("portfolio_id").applyInPandas(_contributions(trading_days, cutoffs), schema)
+    return holding_returns(holdings, returns).groupBy("portfolio_id").applyInPandas(_contributions(trading_days, cutoffs), HISTORY_SCHEMA)
 
 
 def _date_products(pdf: pd.DataFrame) -> pd.DataFrame:

@@ -16,6 +16,8 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 # A single space between two visible characters always starts a match of SPLIT, so a text may be cut there.
 SAFE_CUT = re.compile(r"(?<=\S) (?=\S)")
 PIECE_CHARS = 50_000
+# White space as the split pattern knows it, in runs so long that the pattern's look-ahead could exhaust the stack.
+LONG_SPACE = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{20000,}")
 
 
 def encoding(ranks: bytes):
@@ -35,8 +37,20 @@ def pieces(text: str, size: int = PIECE_CHARS):
     yield text[start:]
 
 
-def ids_of(text: str, enc) -> np.ndarray:
-    return np.concatenate([np.array(enc.encode_ordinary(part), np.int32) for part in pieces(text)])
+def ids_of(text: str, enc, long_space: re.Pattern = LONG_SPACE) -> np.ndarray:
+    ids, start = [], 0
+
+    def ordinary(until: int) -> None:
+        ids.extend(np.array(enc.encode_ordinary(part), np.int32) for part in pieces(text[start:until]))
+
+    for run in long_space.finditer(text):
+        # The pattern takes a run as one match, but leaves its last character to what follows.
+        end = run.end() - (run.end() < len(text))
+        ordinary(run.start())
+        ids.append(np.array(enc._encode_single_piece(text[run.start() : end]), np.int32))
+        start = end
+    ordinary(len(text))
+    return np.concatenate(ids)
 
 
 def encode(df: DataFrame, rank_file: str, text: str = "text") -> DataFrame:

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.spans import SPAN, ordered
+from riskloom.llm.spans import SPAN, ordered, overlap_test
 from riskloom.llm.text import text_column, with_results
 from riskloom.session import materialize
 
@@ -87,12 +87,12 @@ def entities(text: str) -> list[tuple[str, int, int]]:
 
 def neighbours(text: str, spans: list[tuple[str, int, int]]) -> list[dict]:
     """Whole words within reach of each entity and outside all of them, with the entity's value."""
-    out = []
+    out, taken = [], overlap_test(spans)
     for kind, lo, hi in spans:
         reach = min(len(text), hi + CONTEXT_CHARS)
         for m in WORD_START.finditer(text, max(0, lo - CONTEXT_CHARS), reach):
             cut = m.end() == reach and LETTER.match(text, reach)
-            if not cut and not any(a < m.end() and m.start() < b for _, a, b in spans):
+            if not cut and not taken(*m.span()):
                 out.append({"entity": f"{kind}:{text[lo:hi]}", "word": m[0].lower(), "start": m.start(), "end": m.end()})
     return out
 
@@ -130,7 +130,8 @@ def scan_personal_data(df: DataFrame, text: str = "text", keep: list[str] | None
     """Add ``personal``: spans of personal data and of words that disclose it, in each whole text.
 
     Spans are ordered by kind (``KINDS``), then by start. NULL and empty texts
-    have none. ``keep`` names the input columns to carry along (default: all).
+    have none. ``keep`` names the input columns to carry along (default: all); one
+    named ``personal`` is replaced. Repeated rows stay, and each counts as a text.
     """
     def prepare():
         def per_texts(texts):
@@ -141,10 +142,10 @@ def scan_personal_data(df: DataFrame, text: str = "text", keep: list[str] | None
         return per_texts
 
     schema = f"found array<{SPAN}>, near array<struct<entity:string,word:string,start:int,end:int>>"
-    scanned = with_results(df, text_column(text, schema, prepare), ["found", "near"])
-    scanned = materialize(
-        scanned.select(*(df.columns if keep is None else keep), "found", "near", F.monotonically_increasing_id().alias("_row"))
-    )
+    kept = [F.col(f"`{c}`") for c in keep or df.columns if c.lower() != "personal"]
+    packed = df.select(F.struct(*kept).alias("input"), F.col(f"`{text}`").alias("text"))
+    scanned = with_results(packed, text_column("text", schema, prepare), ["found", "near"])
+    scanned = materialize(scanned.select("input", "found", "near", F.monotonically_increasing_id().alias("_row")))
     contexts = scanned.select("_row", F.explode("near").alias("n")).select("_row", "n.*")
     disclosed = disclosing_words(df, text, contexts).where(F.col("share") >= GENERALISE_SHARE)
     kind = F.when(F.col("share") >= REMOVE_SHARE, F.lit("remove")).otherwise(F.lit("generalise"))
@@ -152,4 +153,4 @@ def scan_personal_data(df: DataFrame, text: str = "text", keep: list[str] | None
     hints = contexts.join(disclosed, ["entity", "word"]).groupBy("_row").agg(F.collect_set(span).alias("hints"))
     joined = scanned.join(hints, "_row", "left")
     spans = F.concat("found", F.coalesce("hints", F.array().cast(f"array<{SPAN}>")))
-    return joined.withColumn("personal", ordered(spans, KINDS, by_start=False)).drop("found", "near", "hints", "_row")
+    return joined.select("input.*", ordered(spans, KINDS, by_start=False).alias("personal"))

@@ -19,7 +19,7 @@ from statistics import NormalDist
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.spans import SPAN, ordered
+from riskloom.llm.spans import SPAN, ordered, overlap_test
 from riskloom.llm.text import text_column, with_results
 from riskloom.session import materialize
 
@@ -96,10 +96,10 @@ def unbroken_parts(text: str):
 
 
 def candidates(text: str, known: list[tuple[str, int, int]]) -> list[dict]:
-    out = []
+    out, taken = [], overlap_test(known)
     for m in unbroken_parts(text):
         s = m[0].rstrip("=")
-        if (alphabet := alphabet_of(s)) and not any(lo < m.end() and m.start() < hi for _, lo, hi in known):
+        if (alphabet := alphabet_of(s)) and not taken(*m.span()):
             step = min(int(-math.log10(max(randomness(s, alphabet), 1e-300)) * STEPS), 300)
             out.append({"start": m.start(), "end": m.end(), "band": int(math.log2(len(s)) * 2), "step": step})
     return out
@@ -131,7 +131,7 @@ def scan_secrets(df: DataFrame, text: str = "text", keep: list[str] | None = Non
     Kinds: ``assign`` (a value of 12 or more characters given to a name such as
     password or token), ``access`` (cloud access key), ``hex`` (16 or more
     hexadecimal digits), ``random`` (other strings that pass as random). NULL
-    and empty texts have none.
+    and empty texts have none. Repeated rows stay, and an input column named ``secrets`` is replaced.
     """
     def prepare():
         def per_texts(texts):
@@ -142,8 +142,10 @@ def scan_secrets(df: DataFrame, text: str = "text", keep: list[str] | None = Non
         return per_texts
 
     schema = f"known array<{SPAN}>, unbroken array<struct<start:int,end:int,band:int,step:int>>"
-    found = with_results(df, text_column(text, schema, prepare), ["known", "unbroken"])
-    found = materialize(found.select(*(df.columns if keep is None else keep), "known", "unbroken"))
+    kept = [F.col(f"`{c}`") for c in keep or df.columns if c.lower() != "secrets"]
+    packed = df.select(F.struct(*kept).alias("input"), F.col(f"`{text}`").alias("text"))
+    found = with_results(packed, text_column("text", schema, prepare), ["known", "unbroken"])
+    found = materialize(found.select("input", "known", "unbroken"))
     cuts = dismissal_steps(found)
 
     def passes(c: Column) -> Column:
@@ -154,4 +156,4 @@ def scan_secrets(df: DataFrame, text: str = "text", keep: list[str] | None = Non
 
     span = lambda c: F.struct(F.lit("random").alias("kind"), c["start"].alias("start"), c["end"].alias("end"))
     spans = F.concat("known", F.transform(F.filter("unbroken", passes), span))
-    return found.withColumn("secrets", ordered(spans, KINDS, by_start=True)).drop("known", "unbroken")
+    return found.select("input.*", ordered(spans, KINDS, by_start=True).alias("secrets"))

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from bisect import bisect_right
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,6 +12,23 @@ from pyspark.sql import functions as F
 SPAN = "struct<kind:string,start:int,end:int>"
 
 
+def overlap_test(spans: Iterable[tuple[str, int, int]]) -> Callable[[int, int], bool]:
+    """Whether a stretch of text overlaps any of the spans, which are sorted and merged once."""
+    starts, ends = [], []
+    for _, lo, hi in sorted(spans, key=lambda s: s[1]):
+        if ends and lo <= ends[-1]:
+            ends[-1] = max(ends[-1], hi)
+        else:
+            starts.append(lo)
+            ends.append(hi)
+
+    def overlaps(lo: int, hi: int) -> bool:
+        k = bisect_right(ends, lo)
+        return k < len(ends) and starts[k] < hi
+
+    return overlaps
+
+
 def ordered(spans: Column, kinds: Sequence[str], by_start: bool) -> Column:
     """Spans sorted by start and then by the order of ``kinds``, or the other way round."""
     rank = F.array(*[F.lit(k) for k in kinds])

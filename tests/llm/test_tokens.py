@@ -1,6 +1,7 @@
 """Token counts and ids against the tokenizer libraries, on texts made up for the tests."""
 
 import os
+import re
 
 import pytest
 from hypothesis import given, settings
@@ -44,3 +45,15 @@ def test_cutting_long_texts_changes_nothing(enc, text, size):
     parts = list(bpe.pieces(text, size))
     assert "".join(parts) == text
     assert [i for p in parts for i in enc.encode_ordinary(p)] == enc.encode_ordinary(text)
+
+
+@settings(max_examples=300, deadline=None)
+@given(st.text("a' \n\t\x1c　.", max_size=40))
+def test_runs_of_white_space_taken_apart_change_nothing(enc, text):
+    short = re.compile(bpe.LONG_SPACE.pattern.replace("20000", "3"))
+    assert bpe.ids_of(text, enc, short).tolist() == enc.encode_ordinary(text)
+
+
+def test_very_long_white_space(enc):
+    text = "a" + " \n" * 1_000_000 + "b"
+    assert enc.decode(bpe.ids_of(text, enc).tolist()) == text

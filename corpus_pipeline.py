@@ -16,6 +16,10 @@ from riskloom.llm.jobs import tokenizer_path
 from riskloom.session import materialize
 from riskloom.sources.tables import read_table
 
+# What a copied document keeps after its shared lines are cut: less than this share of it, and fewer words.
+FRAGMENT_SHARE = 0.2
+FRAGMENT_WORDS = 50
+
 
 def reject_poor_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the documents that pass the fixed and the learned quality rules."""
@@ -25,11 +29,19 @@ def reject_poor_texts(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def remove_shared_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Cut boilerplate lines out of the texts; documents that held nothing else go."""
-    cleaned = line_dedup.remove_boilerplate(docs)
-    cleaned = cleaned.where(F.col("text").rlike(r"\S") | (F.col("n_removed") == 0))
-    length = F.length("text").cast(docs.schema["n_chars"].dataType)
-    return cleaned.withColumn("n_chars", F.when(F.col("n_removed") > 0, length).otherwise(F.col("n_chars"))).select(docs.columns)
+    """Cut boilerplate lines out of the texts; documents of which only a fragment is left go.
+
+    A text that was nearly all shared lines was a copy. Its lines stay in their first
+    document, and the few short ones left over here would be worthless by themselves.
+    """
+    size = F.struct(F.length("text").alias("before"), F.col("n_chars").alias("given"))
+    cleaned = line_dedup.remove_boilerplate(docs.withColumn("n_chars", size))
+    words = F.size(F.filter(F.split("text", r"[\x20\x09-\x0D]+"), lambda w: w != ""))
+    cut = F.col("n_removed") > 0
+    fragment = (words < FRAGMENT_WORDS) & (F.length("text") < FRAGMENT_SHARE * F.col("n_chars.before"))
+    cleaned = cleaned.where(~(cut & ((words == 0) | fragment)) | F.col("text").isNull())
+    length = F.when(cut, F.length("text").cast(docs.schema["n_chars"].dataType)).otherwise(F.col("n_chars.given"))
+    return cleaned.withColumn("n_chars", length).select(docs.columns)
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

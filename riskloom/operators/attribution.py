@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.expr import TRADING_DAYS
-from riskloom.operators.pairs import pairwise_moments
+from riskloom.operators.pairs import dates_by_tickers, pairwise_moments
 from riskloom.operators.skew import salted_fanout_join
 from riskloom.session import materialize
 
@@ -79,7 +79,7 @@ def _contributions(trading_days: int, cutoffs: list | None = None):
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         pid = int(pdf["portfolio_id"].iloc[0])
         weights = pdf.drop_duplicates("ticker").set_index("ticker")["weight"].sort_index()
-        wide = pdf.pivot_table(index="date", columns="ticker", values="r", aggfunc="first")[weights.index]
+        wide = dates_by_tickers(pdf)[weights.index]
         if cutoffs is None:
             return split(pid, weights, wide)
         runs = [pd.DataFrame(columns=[c.split()[0] for c in HISTORY_SCHEMA.split(", ")])]
@@ -247,7 +247,7 @@ def _sample_variance(trading_days: int):
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         pid = int(pdf["portfolio_id"].iloc[0])
         weights = pdf.drop_duplicates("ticker").set_index("ticker")["weight"].sort_index()
-        wide = pdf.pivot_table(index="date", columns="ticker", values="r", aggfunc="first")
+        wide = dates_by_tickers(pdf)
         names = [t for t in weights.index if t in wide.columns]
         m = pairwise_moments(wide[names], names, names)
         m = m[m["covariance"].notna()]

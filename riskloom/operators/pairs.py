@@ -29,6 +29,15 @@ CONSTANT_TOLERANCE = 1e-12
 PAIR_SCHEMA = "ticker_a string, ticker_b string, n_obs long, covariance double, correlation double"
 
 
+def dates_by_tickers(rows: pd.DataFrame) -> pd.DataFrame:
+    """Returns ``r`` as a matrix with sorted dates and tickers, NaN where a ticker has none; each occurs once a date."""
+    date, dates = pd.factorize(rows["date"], sort=True)
+    ticker, tickers = pd.factorize(rows["ticker"], sort=True)
+    wide = np.full((len(dates), len(tickers)), np.nan)
+    wide[date, ticker] = rows["r"].to_numpy(dtype=float)
+    return pd.DataFrame(wide, index=dates, columns=tickers)
+
+
 def pairwise_moments(wide: pd.DataFrame, left: list[str], right: list[str]) -> pd.DataFrame:
     """Sample covariance and correlation for every ``(a, b)``, ``a`` in ``left``, ``b`` in ``right``.
 
@@ -70,7 +79,7 @@ def pairwise_moments(wide: pd.DataFrame, left: list[str], right: list[str]) -> p
 def two_blocks(pdf: pd.DataFrame) -> tuple[pd.DataFrame, list[str], list[str]]:
     """The date-by-ticker matrix of a block pair and the sorted tickers of either block."""
     bi, bj = int(pdf["bi"].iloc[0]), int(pdf["bj"].iloc[0])
-    wide = pdf.pivot_table(index="date", columns="ticker", values="r", aggfunc="first")
+    wide = dates_by_tickers(pdf)
     blocks = pdf.drop_duplicates("ticker").set_index("ticker")["block"]
     left = sorted(t for t in wide.columns if blocks[t] == bi)
     right = sorted(t for t in wide.columns if blocks[t] == bj)

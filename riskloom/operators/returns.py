@@ -78,3 +78,14 @@ def sharpe(values: DataFrame, key: str, value: str, risk_free_rate: float = 0.0,
     return values.groupBy(key).agg(
         F.when(sd > 0, F.avg(x) / sd * F.lit(math.sqrt(trading_days))).alias("sharpe")
     )
+
+
+def date_by_ticker(returns: DataFrame, value: str = "daily_return") -> DataFrame:
+    """Wide matrix with one row per date and one column per ticker, both in order; missing returns are NULL.
+
+    The names are read first (one per ticker, as the result's header needs), so
+    the number of columns has no limit of its own and rows are aggregated once.
+    """
+    named = returns.where("ticker IS NOT NULL")
+    tickers = sorted(r["ticker"] for r in named.select("ticker").distinct().collect())
+    return named.groupBy("date").pivot("ticker", tickers).agg(F.first(value)).orderBy("date")

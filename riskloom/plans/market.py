@@ -123,13 +123,9 @@ def ticker_drawdown(spark: SparkSession, base: str) -> DataFrame:
 
 
 def pivot_returns(spark: SparkSession, base: str) -> DataFrame:
-    """Date-by-ticker matrix of daily returns for export (one column per ticker).
-
-    The ticker list is computed by Spark's pivot itself; a wide export is only
-    meaningful for universes whose column count a consumer can hold.
-    """
-    r = returns(spark, base)
-    return r.groupBy("date").pivot("ticker").agg(F.first("daily_return")).orderBy("date")
+    """Date-by-ticker matrix of daily returns for export (one column per ticker)."""
+    # Written once: the names of the columns and their values come from the same copy.
+    return RT.date_by_ticker(materialize(returns(spark, base)))
 
 
 def hmm_fit(spark: SparkSession, base: str) -> DataFrame:

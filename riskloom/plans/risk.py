@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from riskloom.operators import attribution as AT
 from riskloom.operators import pairs as PR
+from riskloom.operators.rebalance import minimum_volatility
 from riskloom.plans import market, portfolio
 from riskloom.session import materialize, run_folder
 from riskloom.sinks.catalog import open_table
@@ -104,3 +105,8 @@ def sample_portfolio_volatility(spark: SparkSession, base: str) -> DataFrame:
     h = portfolio.holdings(spark, base)
     vol = AT.sample_volatility(h, market.returns(spark, base))
     return h.select("portfolio_id").distinct().join(vol, "portfolio_id", "left")
+
+
+def min_volatility_weights(spark: SparkSession, base: str) -> DataFrame:
+    """Rebalancing proposal: long-only weights of each portfolio's own tickers with the lowest volatility, beside the current ones."""
+    return minimum_volatility(portfolio.holdings(spark, base), portfolio.shared_returns(spark, base))

@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 # Settings every job relies on: UTC timestamps, adaptive execution (runtime
 # coalescing and skew-join splitting) and Arrow transfer for grouped pandas work.
@@ -76,3 +76,13 @@ def materialize(df: DataFrame) -> DataFrame:
     path = run_folder(spark, "intermediate")
     df.write.mode("errorifexists").parquet(f"{path}/data")
     return spark.read.parquet(f"{path}/data")
+
+
+def materialize_observed(df: DataFrame, metrics: dict[str, Column]) -> tuple[DataFrame, dict]:
+    """``materialize``, and the values of named aggregates taken from the rows as they are written.
+
+    The writing tasks take them, whose results count once even if a task runs again.
+    """
+    seen = Observation()
+    copy = materialize(df.observe(seen, *[c.alias(name) for name, c in metrics.items()]))
+    return copy, seen.get

@@ -42,7 +42,7 @@ def _initial(x: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray,
     groups = np.clip(np.searchsorted(edges, dev, side="right") - 1, 0, k - 1)
     floor = max(np.var(x) * 1e-3, 1e-12)
     means = np.array([x[groups == s].mean() if np.any(groups == s) else x.mean() for s in range(k)])
-    variances = np.array([max(x[groups == s].var(), floor) if np.sum(groups == s) > 1 else np.var(x) for s in range(k)])
+    variances = np.array([max(x[groups == s].var(), floor) if np.sum(groups == s) > 1 else max(np.var(x), floor) for s in range(k)])
     trans = np.full((k, k), 0.1 / (k - 1))
     np.fill_diagonal(trans, 0.9)
     start = np.full(k, 1.0 / k)
@@ -55,73 +55,107 @@ def fit(x: np.ndarray, k: int = N_STATES, max_iter: int = MAX_ITER, tol: float =
     return tuple(v[0] for v in out)
 
 
+def _steps(x: np.ndarray, matrices: np.ndarray) -> np.ndarray:
+    """``x @ matrices`` over the last axis, where the number of states is small."""
+    out = x[..., 0, None] * matrices[..., 0, :]
+    for s in range(1, x.shape[-1]):
+        out += x[..., s, None] * matrices[..., s, :]
+    return out
+
+
+def _scan(first: np.ndarray, trans: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Normalised ``a[t] = (a[t-1] @ trans) * b[t]`` with ``a[0] = first``, for many series at once.
+
+    ``b`` is ``(T, m, k)``. Time is cut into about ``sqrt(T)`` blocks that advance
+    together: once from every possible state, which tells how each block maps its
+    start to its end, and again from the true starts, chained from those maps.
+    """
+    t_len, m, k = b.shape
+    size = max(1, math.isqrt(t_len - 1))
+    blocks = -(-(t_len - 1) // size)
+    padded = np.ones((blocks * size, m, k))
+    padded[: t_len - 1] = b[1:]
+    steps = np.ascontiguousarray(padded.reshape(blocks, size, m, k).swapaxes(0, 1))
+    ends = np.broadcast_to(np.eye(k), (blocks, m, k, k))
+    logs = np.zeros((blocks, m, k))
+    for e in steps:
+        ends = _steps(ends, trans[:, None]) * e[:, :, None]
+        total = ends.sum(axis=3)
+        ends = ends / total[..., None]
+        logs += np.log(total)
+    starts = np.empty((blocks, m, k))
+    now = first / first.sum(axis=1, keepdims=True)
+    for j in range(blocks):
+        starts[j] = now
+        share = np.log(np.maximum(now, 1e-300)) + logs[j]
+        share = np.exp(share - share.max(axis=1, keepdims=True))
+        now = _steps(share, ends[j])
+        now /= now.sum(axis=1, keepdims=True)
+    out = np.empty((size, blocks, m, k))
+    now = starts
+    for j, e in enumerate(steps):
+        now = _steps(now, trans) * e
+        now /= now.sum(axis=2, keepdims=True)
+        out[j] = now
+    rest = out.swapaxes(0, 1).reshape(blocks * size, m, k)[: t_len - 1]
+    return np.concatenate([starts[:1].reshape(1, m, k), rest])
+
+
+def _reestimate(xs: np.ndarray, mask: np.ndarray, floor: np.ndarray, start: np.ndarray, trans: np.ndarray, means: np.ndarray,
+                variances: np.ndarray) -> tuple[tuple[np.ndarray, ...], np.ndarray]:
+    """One Baum-Welch step for ``(T, m)`` stacked series: new parameters, and the likelihood of the old ones."""
+    maskf = mask[:, :, None].astype(float)
+    d = xs[:, :, None] - means[None]
+    b = np.exp(-0.5 * d * d / variances[None]) / np.sqrt(2 * np.pi * variances[None])
+    b = np.where(mask[:, :, None], np.maximum(b, 1e-300), 1.0)
+    alpha = _scan(start * b[0], trans, b)
+    scale = np.concatenate([(start * b[0]).sum(axis=1)[None], (_steps(alpha[:-1], trans) * b[1:]).sum(axis=2)])
+    # The backward variables times emissions follow the same recursion, from the last step and with transposed transitions.
+    ahead = _scan(b[-1], trans.swapaxes(1, 2), b[::-1])[::-1]
+    beta = np.concatenate([_steps(ahead[1:], trans.swapaxes(1, 2)), np.ones((1, *b.shape[1:]))])
+    gamma = alpha * beta
+    total = gamma.sum(axis=2, keepdims=True)
+    gamma = gamma / total * maskf
+    xi = np.einsum("tmi,tmj->mij", alpha[:-1] / total[:-1], ahead[1:] * maskf[1:]) * trans
+    new_trans = xi / np.maximum(xi.sum(axis=2, keepdims=True), 1e-300)
+    weight = np.maximum(gamma.sum(axis=0), 1e-300)
+    new_means = (gamma * xs[:, :, None]).sum(axis=0) / weight
+    spread = (gamma * (xs[:, :, None] - new_means[None]) ** 2).sum(axis=0) / weight
+    loglik = np.where(mask, np.log(scale), 0.0).sum(axis=0)
+    return (gamma[0], new_trans, new_means, np.maximum(spread, floor[:, None])), loglik
+
+
 def fit_many(series: list[np.ndarray], k: int = N_STATES, max_iter: int = MAX_ITER, tol: float = TOLERANCE):
     """Baum-Welch fits of several series at once, each with its own parameters.
 
-    The series are stacked into a padded ``(m, T)`` array so every recursion
+    The series are stacked into a padded ``(T, m)`` array so every recursion
     step advances all of them with one vectorised operation. Padding follows a
     series' end and has emission probability 1 in every state, which leaves its
     forward scaling, backward variables and likelihood unchanged; padded steps
-    are masked out of the re-estimation. A series stops updating once its
-    log-likelihood moves by less than ``tol``, exactly as if fitted alone.
+    are masked out of the re-estimation. A series leaves once its log-likelihood
+    moves by less than ``tol``, exactly as if fitted alone.
     """
     m, t_len = len(series), max(len(x) for x in series)
-    # Time-major layout: every recursion step reads one contiguous (m, k) slice.
     xs = np.zeros((t_len, m))
     mask = np.zeros((t_len, m), dtype=bool)
     for i, x in enumerate(series):
         xs[: len(x), i] = x
         mask[: len(x), i] = True
-    inits = [_initial(x, k) for x in series]
-    start = np.stack([v[0] for v in inits])
-    trans = np.stack([v[1] for v in inits])
-    means = np.stack([v[2] for v in inits])
-    variances = np.stack([v[3] for v in inits])
+    params = [np.stack(v) for v in zip(*[_initial(x, k) for x in series])]
     floor = np.array([max(np.var(x) * 1e-3, 1e-12) for x in series])
-    active = np.ones(m, dtype=bool)
-    prev = np.full(m, -np.inf)
     loglik = np.full(m, -np.inf)
-    maskf = mask[:, :, None].astype(float)
-    alpha = np.empty((t_len, m, k))
-    beta = np.empty((t_len, m, k))
-    scale = np.empty((t_len, m))
+    active = np.arange(m)
     for _ in range(max_iter):
-        d = xs[:, :, None] - means[None]
-        b = np.exp(-0.5 * d * d / variances[None]) / np.sqrt(2 * np.pi * variances[None])
-        b = np.where(mask[:, :, None], np.maximum(b, 1e-300), 1.0)
-        a = start * b[0]
-        scale[0] = a.sum(axis=1)
-        alpha[0] = a / scale[0, :, None]
-        for t in range(1, t_len):
-            a = np.einsum("mi,mij,mj->mj", alpha[t - 1], trans, b[t])
-            s = a.sum(axis=1)
-            scale[t] = s
-            np.divide(a, s[:, None], out=alpha[t])
-        # Emissions divided by the forward scale once, so the backward step is one product.
-        bs = b / scale[:, :, None]
-        beta[-1] = 1.0
-        for t in range(t_len - 2, -1, -1):
-            np.einsum("mij,mj->mi", trans, bs[t + 1] * beta[t + 1], out=beta[t])
-        ll = np.where(mask, np.log(scale), 0.0).sum(axis=0)
-        gamma = alpha * beta
-        gamma = gamma / gamma.sum(axis=2, keepdims=True) * maskf
-        xi = np.einsum("tmi,mij,tmj->mij", alpha[:-1], trans, bs[1:] * beta[1:] * maskf[1:])
-        new_trans = xi / np.maximum(xi.sum(axis=2, keepdims=True), 1e-300)
-        weight = np.maximum(gamma.sum(axis=0), 1e-300)
-        new_means = (gamma * xs[:, :, None]).sum(axis=0) / weight
-        spread = (gamma * (xs[:, :, None] - new_means[None]) ** 2).sum(axis=0) / weight
-        new_vars = np.maximum(spread, floor[:, None])
-        upd = active[:, None]
-        start = np.where(upd, gamma[0], start)
-        trans = np.where(upd[:, :, None], new_trans, trans)
-        means = np.where(upd, new_means, means)
-        variances = np.where(upd, new_vars, variances)
-        loglik = np.where(active, ll, loglik)
-        active = active & ~(np.abs(ll - prev) < tol)
-        prev = ll
-        if not active.any():
+        new, ll = _reestimate(xs, mask, floor[active], *[p[active] for p in params])
+        for p, v in zip(params, new):
+            p[active] = v
+        going = ~(np.abs(ll - loglik[active]) < tol)
+        loglik[active] = ll
+        if not going.any():
             break
-    return start, trans, means, variances, loglik
+        if not going.all():
+            active, xs, mask = active[going], xs[:, going], mask[:, going]
+    return *params, loglik
 
 
 def viterbi(x: np.ndarray, start: np.ndarray, trans: np.ndarray, means: np.ndarray, variances: np.ndarray) -> np.ndarray:

@@ -89,3 +89,22 @@ def test_alternating_stretches_are_told_apart(spark):
     assert (var_by_state == 1).all()
     again = H.hmm_states(H.hmm_fit(returns, returns.select("ticker", "date"))).toPandas().sort_values("date")
     pd.testing.assert_frame_equal(states.reset_index(drop=True), again.reset_index(drop=True))
+
+
+def test_blocked_recursion_equals_step_by_step():
+    rng = np.random.default_rng(2)
+    for t_len in (2, 3, 10, 50):
+        first, b = rng.random((4, 3)), rng.random((t_len, 4, 3)) ** 40
+        trans = rng.dirichlet(np.ones(3), (4, 3))
+        trans[0] = np.eye(3)
+        now = first / first.sum(axis=1, keepdims=True)
+        got = H._scan(first, trans, b)
+        assert len(got) == t_len and np.allclose(got[0], now)
+        for t in range(1, t_len):
+            now = np.einsum("mi,mij->mj", now, trans) * b[t]
+            now /= now.sum(axis=1, keepdims=True)
+            assert np.allclose(got[t], now, rtol=1e-8), t
+
+
+def test_constant_series_has_finite_parameters():
+    assert all(np.isfinite(v).all() for v in H.fit_many([np.full(60, 0.01), np.zeros(55)]))

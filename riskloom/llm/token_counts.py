@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+import unicodedata
 from collections import Counter
 from functools import lru_cache
 from operator import mul
@@ -18,6 +20,28 @@ MAX_KNOWN = 200_000
 ENCODE_ROWS = 5_000
 
 
+# Places where no pre-token can reach across: before a space between two ASCII characters, and between a
+# Chinese or Japanese character and a full stop or comma.
+SAFE_CUT = re.compile(r"(?<=[!-~])(?= [!-~])|(?<=[ぁ-ゖァ-ヺ一-龥])(?=[。、，])")
+
+
+def kind_of(category: str) -> str:
+    """What the split pattern makes of a Unicode category: letters, numbers, white space or other characters."""
+    return category[0] if category[0] in "LNZ" else "other"
+
+
+@lru_cache(maxsize=None)
+def is_settled(c: str) -> bool:
+    """Whether every version of Unicode in use gives the character the same kind.
+
+    Letters, numbers and white space have been added over the years, and
+    tokenizers and this process may know different versions. Symbols and marks
+    are split like unassigned characters, so their age doesn't matter.
+    """
+    now = unicodedata.category(c)
+    return c < "\u0530" or now != "Cn" and kind_of(now) == kind_of(unicodedata.ucd_3_2_0.category(c))
+
+
 class PieceCounter:
     """Counts tokens without building ids of a text.
 
@@ -32,28 +56,32 @@ class PieceCounter:
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.split = regex.compile(SPLIT).findall
-        added = [regex.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
-        # Added tokens inside a text cut it before pre-tokens are formed, and letters of scripts past
-        # Cyrillic may be newer than the tokenizer's tables: the tokenizer itself splits such texts.
-        self.irregular = regex.compile("|".join([r"[^\x00-ԯ]", *added])).search
+        self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.known: dict[str, int] = {}
         self.max_known = max_known
 
+    def pre_tokens(self, text: str) -> list[str]:
+        """A text's pre-tokens. Around added tokens and characters of unsettled kind, whole stretches stand for theirs."""
+        unsettled = [] if text.isascii() else [c for c in set(text) if not is_settled(c)]
+        marks = unsettled + [t for t in self.added if t in text]
+        if not marks:
+            return self.split(text)
+        marked = re.compile("|".join(map(re.escape, marks))).search
+        out = []
+        for part in SAFE_CUT.split(text):
+            out.extend([part] if marked(part) else self.split(part))
+        return out
+
     def count(self, texts: list[str]) -> list[int]:
-        frequencies = [None if self.irregular(t) else Counter(self.split(t)) for t in texts]
+        frequencies = [Counter(self.pre_tokens(t)) for t in texts]
         if len(self.known) > self.max_known:
             self.known.clear()
-        new = [p for p in set().union(*filter(None, frequencies)) if p not in self.known]
+        new = [p for p in set().union(*frequencies) if p not in self.known]
         for k in range(0, len(new), ENCODE_ROWS):
             block = new[k : k + ENCODE_ROWS]
             for pre_token, e in zip(block, self.tokenizer.encode_batch(block, add_special_tokens=False)):
                 self.known[pre_token] = len(e.ids)
-        return [
-            len(self.tokenizer.encode(text, add_special_tokens=False).ids)
-            if f is None
-            else sum(map(mul, f.values(), map(self.known.__getitem__, f)))
-            for text, f in zip(texts, frequencies)
-        ]
+        return [sum(map(mul, f.values(), map(self.known.__getitem__, f))) for f in frequencies]
 
 
 @lru_cache(maxsize=1)
@@ -66,7 +94,8 @@ def token_counts(df: DataFrame, tokenizer_file: str, text: str = "text") -> Data
     """Add ``n_tokens``: the tokens of each whole text as the byte-level BPE tokenizer file gives them.
 
     No begin, end or other added tokens are counted unless the text itself
-    holds their strings. NULL counts as empty.
+    holds their strings. NULL counts as empty. Repeated rows are counted each;
+    an input column ``n_tokens`` is replaced.
     """
     tokenizer = Path(tokenizer_file).read_text()
 

@@ -2,6 +2,7 @@
 
 import os
 import re
+from pathlib import Path
 
 import pytest
 from hypothesis import given, settings
@@ -31,6 +32,23 @@ def test_counts_equal_the_library(spark):
     assert [r.n_tokens for r in got] == [len(library.encode(t or "", add_special_tokens=False).ids) for t in TEXTS]
 
 
+@settings(max_examples=300, deadline=None)
+@given(st.lists(st.sampled_from(["a", "B", "1", " ", "\n", "'s", "’", "—", "漢", "。", "か", "😀", "Ꟈ", "𞤀", "\u180e", "\u200b", "<|endoftext|>", ".", "<|"]), max_size=30))
+def test_counts_of_mixed_scripts(parts):
+    counter = token_counts.piece_counter(Path(path("byte_bpe_50k.json")).read_text())
+    text = "".join(parts)
+    assert counter.count([text]) == [len(counter.tokenizer.encode(text, add_special_tokens=False).ids)]
+
+
+def test_settled_characters_are_split_like_the_tokenizer_splits_them():
+    counter = token_counts.piece_counter(Path(path("byte_bpe_50k.json")).read_text())
+    for start in range(0, 0x20000, 0x800):
+        settled = [c for c in map(chr, range(start, start + 0x800)) if not 0xD800 <= ord(c) < 0xE000 and token_counts.is_settled(c)]
+        text = "".join(f"a{c}1{c}." for c in settled)
+        parts = [text[a:b] for _, (a, b) in counter.tokenizer.pre_tokenizer.pre_tokenize_str(text)]
+        assert counter.split(text) == parts
+
+
 def test_ids_equal_the_library_and_decode_exactly(spark, enc):
     df = spark.createDataFrame(list(enumerate(TEXTS)), "doc_id int, text string")
     got = bpe.decode(bpe.encode(df, path("byte_bpe_50k.tiktoken")), path("byte_bpe_50k.tiktoken")).orderBy("doc_id").collect()

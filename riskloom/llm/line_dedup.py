@@ -40,6 +40,23 @@ def long_lines(docs: DataFrame, site: str) -> DataFrame:
     return rows.where(F.col("site").isNotNull())
 
 
+def placed_lines(docs: DataFrame) -> DataFrame:
+    """``(_doc, line, place)`` of every line that is long enough."""
+    placed = F.transform(F.split("text", "\n"), lambda x, k: F.when(F.length(F.trim(x)) >= MIN_CHARS, F.struct(line_key(x).alias("line"), k.alias("place"))))
+    return docs.select("_doc", F.explode(F.filter(placed, lambda p: p.isNotNull())).alias("p")).select("_doc", "p.*")
+
+
+def without_places(lines: Column, places: str) -> Column:
+    """An array without the elements at the given places, which are sorted and counted from 0, in one pass over both."""
+    def stretch(place, k):
+        before = F.when(k == 0, F.lit(-1)).otherwise(F.get(F.col(places), k - 1))
+        return F.concat(F.array_repeat(F.lit(True), place - before - 1), F.array(F.lit(False)))
+
+    keep = F.flatten(F.transform(places, stretch))
+    marked = F.arrays_zip(lines.alias("line"), keep.alias("keep"))
+    return F.filter(marked, lambda x: F.coalesce(x["keep"], F.lit(True)))["line"]
+
+
 def widespread_lines(lines: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
     """``(line, first_doc)`` of the lines on at least ``min_sites`` distinct sites, or on two if they are long."""
     spread = lines.groupBy("line").agg(
@@ -69,12 +86,12 @@ def remove_boilerplate(docs: DataFrame, site: str = "source", min_sites: int = M
     identity = F.struct(F.coalesce("doc_id", F.lit(2**63 - 1)).alias("id"), F.xxhash64("text").alias("text"))
     keyed = docs.select(*columns, identity.alias("_doc"))
     widespread = widespread_lines(long_lines(keyed, site), min_sites)
-    everywhere = long_lines(keyed.withColumn(site, F.lit("")), site)
-    copies = everywhere.join(widespread, "line").where(F.col("_doc") != F.col("first_doc"))
-    drops = copies.groupBy("_doc").agg(F.collect_set("line").alias("_drop"))
+    copies = placed_lines(keyed).join(widespread, "line").where(F.col("_doc") != F.col("first_doc"))
+    # Repeated rows of a document give the same places.
+    drops = copies.groupBy("_doc").agg(F.array_sort(F.collect_set("place")).alias("_drop"))
     joined = keyed.join(drops, "_doc", "left")
     lines = F.split("text", "\n")
-    kept = F.filter(lines, lambda x: ~F.array_contains("_drop", line_key(x)))
+    kept = without_places(lines, "_drop")
     cleaned = F.when(F.col("_drop").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
-    removed = F.when(F.col("_drop").isNull(), 0).otherwise(F.size(lines) - F.size(kept))
+    removed = F.when(F.col("_drop").isNull(), 0).otherwise(F.size("_drop"))
     return joined.select(*[cleaned.alias("text") if c == "`text`" else F.col(c) for c in columns], removed.alias("n_removed"))

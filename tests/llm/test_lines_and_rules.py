@@ -52,3 +52,12 @@ def test_judging_odd_rows(spark):
         (0, 40, True), (1, 40, True), (1, 40, True), (2, 0, False), (3, 0, False), (4, 60, False),
     ]
     assert quality_rules.judge(docs.limit(0), labels.limit(0)).count() == 0
+
+
+def test_mirrored_text_of_very_many_lines(spark):
+    lines = [f"line number {k} of a long mirrored text" for k in range(60_000)]
+    rows = [(1, "a", "\n".join(lines)), (2, "b", "\n".join(["own", *lines, "end", lines[5]]))]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    got = {r.doc_id: r for r in line_dedup.remove_boilerplate(docs, min_sites=2).collect()}
+    assert got[1].text == rows[0][2] and got[1].n_removed == 0
+    assert (got[2].text, got[2].n_removed) == ("own\nend", 60_001)

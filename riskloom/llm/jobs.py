@@ -74,14 +74,17 @@ def document_personal_data(spark: SparkSession, base: str) -> DataFrame:
 
 
 def document_toxicity(spark: SparkSession, base: str) -> DataFrame:
-    """Toxicity of every document: abusive at all, and abusive in text of poor quality."""
+    """Toxicity of every document: abusive at all, and abusive in text of poor quality.
+
+    Without usable labels every probability is a half, which flags nothing.
+    """
     docs = read_table(spark, base, "documents").select("doc_id", "text")
     junk = F.col("toxic") * (1 - F.col("quality"))
     labels = read_table(spark, base, "labels").withColumn("toxic_junk", junk)
     categories = ["toxic", "toxic_junk"]
     chain = toxicity.fit_toxicity_chain(docs, labels, categories)
     scored = toxicity.score_toxicity(docs, chain, categories)
-    flags = [(F.col(f"p_{c}") >= 0.5).cast("int").alias(c) for c in categories]
+    flags = [(F.col(f"p_{c}") > 0.5).cast("int").alias(c) for c in categories]
     return scored.select("doc_id", *[f"p_{c}" for c in categories], *flags)
 
 

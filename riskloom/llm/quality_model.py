@@ -27,6 +27,7 @@ BUCKETS = 1 << 17
 DIMENSIONS = 8
 EPOCHS = 4
 TRAINING_ROWS = 2_500
+# Characters of a training text; longer ones are read in parts.
 TRAINING_CHARS = 6_000
 RATE = 0.5
 # The table row of "the same word twice"; it counts as many rows as a word's n-grams do together.

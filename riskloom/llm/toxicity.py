@@ -19,10 +19,14 @@ from pyspark.sql import DataFrame
 from riskloom.llm.labelled import labelled_sample
 from riskloom.llm.text import plain_words, text_column, with_results
 
-FEATURES = 2_000
+FEATURES = 500
+# Longer words also count by so much of their beginning (UTF-8).
+STEM_BYTES = 6
 MIN_TEXTS = 5
 FOLDS = 4
-PENALTY = 1.0
+# Characters of a training text; longer ones are read in parts.
+TRAINING_CHARS = 20_000
+PENALTY = 0.2
 
 
 def sigmoid(z):
@@ -48,6 +52,12 @@ def fit_logistic(x: np.ndarray, y: np.ndarray, penalty: float = PENALTY, steps:
     return w
 
 
+def terms(text: bytes) -> set[bytes]:
+    """The distinct words of a text, and the beginnings that inflected and compound words share."""
+    words = set(plain_words(text))
+    return words | {w[:STEM_BYTES] + b"*" for w in words if len(w) > STEM_BYTES}
+
+
 def telling_words(sets: list[set[bytes]], targets: np.ndarray, size: int) -> list[bytes]:
     """Words whose share of texts differs most, in standard errors, between a category and the rest."""
     total, best = Counter(), Counter()
@@ -71,7 +81,7 @@ class ToxicityChain:
     links: list[np.ndarray]  # weights of words, of earlier probabilities, and the bias
 
     def probabilities(self, text: bytes) -> tuple[float, ...]:
-        rows = [self.words[w] for w in set(plain_words(text)) & self.words.keys()]
+        rows = [self.words[w] for w in terms(text) & self.words.keys()]
         out: list[float] = []
         for w in self.links:
             z = w[rows].sum() + w[-1] + sum(a * b for a, b in zip(w[len(self.words) : -1], out))
@@ -81,7 +91,7 @@ class ToxicityChain:
 
 def train(texts: Sequence[bytes], targets: np.ndarray, size: int = FEATURES, seed: int = 0) -> ToxicityChain:
     """Fit the chain; ``targets`` has a 0/1 column per category, in chain order."""
-    sets = [set(plain_words(t)) for t in texts]
+    sets = [terms(t) for t in texts]
     words = {w: i for i, w in enumerate(telling_words(sets, targets, size))}
     x = np.zeros((len(sets), len(words)), np.float32)
     for i, s in enumerate(sets):
@@ -101,7 +111,7 @@ def train(texts: Sequence[bytes], targets: np.ndarray, size: int = FEATURES, see
 
 def fit_toxicity_chain(docs: DataFrame, labels: DataFrame, categories: list[str]) -> ToxicityChain:
     """A chain from a bounded sample of labelled documents; ``categories`` are 0/1 columns of ``labels``."""
-    rows = labelled_sample(docs, labels, categories).toPandas().sort_values("doc_id", ignore_index=True)
+    rows = labelled_sample(docs, labels, categories, chars=TRAINING_CHARS).toPandas().sort_values("doc_id", ignore_index=True)
     return train([t.encode() for t in rows["text"]], rows[categories].to_numpy())
 
 

@@ -15,8 +15,13 @@ from riskloom.streaming import prices as SP
 
 
 def price_source(spark: SparkSession, base: str) -> DataFrame:
+    """Landed bars as a stream that takes all files waiting at its start as one batch.
+
+    Each batch rewrites the stored months it touches and refreshes its tickers from their
+    whole history, so a backlog taken file by file would cost that once a file.
+    """
     schema = read_table(spark, base, "price_bars").schema
-    return SP.landed_stream(spark, base, "price_bars.parquet", schema)
+    return SP.landed_stream(spark, base, "price_bars.parquet", schema, files_per_batch=None)
 
 
 def price_ingest_stream(spark: SparkSession, base: str) -> DataFrame:

@@ -30,11 +30,11 @@ RETURNS_SCHEMA = T.StructType([T.StructField("date", T.DateType()), T.StructFiel
 VOL_SCHEMA = T.StructType([T.StructField("date", T.DateType()), T.StructField("ticker", T.StringType()), T.StructField("rolling_vol", T.DoubleType()), T.StructField("regime", T.StringType()), T.StructField("regime_hmm", T.IntegerType())])
 
 
-def landed_stream(spark: SparkSession, folder: str, pattern: str, schema: StructType, files_per_batch: int = 1) -> DataFrame:
+def landed_stream(spark: SparkSession, folder: str, pattern: str, schema: StructType, files_per_batch: int | None = 1) -> DataFrame:
     """A file-source stream over the Parquet files of ``folder`` whose names match ``pattern``.
 
     If ``pattern`` names a table stored as a folder of part files, its parts are
-    the stream. Finding nothing raises, since a stream without files would end
+    the stream. Without ``files_per_batch``, all files that wait are one batch. Finding nothing raises, since a stream without files would end
     quietly with an empty result.
     """
     path = spark._jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/{pattern}")
@@ -42,7 +42,9 @@ def landed_stream(spark: SparkSession, folder: str, pattern: str, schema: Struct
     matches = fs.globStatus(path) or []
     if not len(matches):
         raise FileNotFoundError(f"no landed files match {pattern} in {folder}")
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(schema)
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if all(m.isDirectory() for m in matches):
         return reader.parquet(str(path))
     return reader.option("pathGlobFilter", pattern).parquet(folder)

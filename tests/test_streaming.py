@@ -8,6 +8,7 @@ from riskloom.operators import macro as MC
 from riskloom.operators import prices as P
 from riskloom.operators import regimes as R
 from riskloom.operators import returns as RT
+from riskloom.plans import streams
 from riskloom.sources.tables import read_table
 from riskloom.streaming import macro as SM
 from riskloom.streaming import prices as SP
@@ -94,3 +95,11 @@ def test_macro_stream_equals_batch_table(spark, odd, tmp_path):
         SM.run_macro_stream(spark, source, store, checkpoint)
     expected = MC.macro_table(points)
     assert sorted_rows(store.table().select(*expected.columns), ["date"]) == sorted_rows(expected, ["date"])
+
+
+def test_waiting_price_files_are_one_batch(spark, sf0001, tmp_path):
+    bars = read_table(spark, sf0001, "price_bars")
+    bars.repartition(3).write.parquet(str(tmp_path / "price_bars.parquet"))
+    store = SP.PriceStore(spark, str(tmp_path / "store"), hidden_states=False)
+    query = SP.run_price_stream(spark, streams.price_source(spark, str(tmp_path)), store, str(tmp_path / "checkpoint"))
+    assert [p["numInputRows"] for p in query.recentProgress if p["numInputRows"]] == [bars.count()]

@@ -126,7 +126,8 @@ def track_record(history: DataFrame, returns: DataFrame) -> DataFrame:
     traded = history.join(returns, "ticker", "left_semi").select("portfolio_id", "valid_from").distinct()
     held = materialize(held.join(traded, ["portfolio_id", "valid_from"], "left_semi"))
 
-    days = held.select("portfolio_id", "valid_from", F.explode(F.sequence("first", "until")).alias("date")).join(returns.select("date").distinct(), "date")
+    calendar = F.broadcast(returns.select("date").distinct())
+    days = held.select("portfolio_id", "valid_from", F.explode(F.sequence("first", "until")).alias("date")).join(calendar, "date")
     # Ticker and month as one key: a period meets only the months that it covers.
     months = F.explode(F.sequence(F.trunc("first", "month"), F.trunc("until", "month"), F.expr("INTERVAL 1 MONTH"))).alias("month")
     tickers = history.join(held, ["portfolio_id", "valid_from"]).select("portfolio_id", "valid_from", "first", "until", "weight", "ticker", months)

@@ -6,12 +6,13 @@ import math
 from bisect import bisect_left, insort
 from fractions import Fraction
 
+import numpy as np
 import pandas as pd
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.expr import TRADING_DAYS, utc_date
-from riskloom.functions.quantiles import exact_position, interpolate
 from riskloom.operators.portfolio import drawdown
 from riskloom.operators.returns import running
 from riskloom.operators.skew import salted_fanout_join
@@ -22,23 +23,38 @@ EVENT_ROWS = 5
 EVENT_SPAN_DAYS = 10
 
 
+EXCEPTIONS = "portfolio_id long, n_days long, exceptions_95 long, exceptions_99 long, worst_excess_95 double, worst_excess_99 double"
+
+
+def _exceptions(days: int):
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        losses = -pdf.sort_values("date")["portfolio_return"].to_numpy(dtype=float)
+        row = {"portfolio_id": pdf["portfolio_id"].iloc[0], "n_days": len(losses) - days}
+        if row["n_days"] < 1:
+            return pd.DataFrame(columns=[c.split()[0] for c in EXCEPTIONS.split(", ")])
+        past, now = sliding_window_view(losses, days)[:-1], losses[days:]
+        for q in (95, 99):
+            position = (days - 1) * Fraction(q, 100)
+            k = int(position)
+            around = np.partition(past, [k, min(k + 1, days - 1)], axis=1)
+            forecast = around[:, k]
+            if position > k:
+                forecast = forecast + (around[:, k + 1] - forecast) * float(position - k)
+            beyond = (now - forecast)[now > forecast]
+            row[f"exceptions_{q}"] = len(beyond)
+            row[f"worst_excess_{q}"] = beyond.max() if len(beyond) else None
+        return pd.DataFrame([row])
+
+    return run
+
+
 def var_exceptions(series: DataFrame, days: int = FORECAST_DAYS) -> DataFrame:
     """Per portfolio, how often and how far losses exceeded the VaR of the ``days`` rows before.
 
     Dates with fewer earlier rows have no forecast; portfolios without any forecast have no row.
     """
-    before = Window.partitionBy("portfolio_id").orderBy("date").rowsBetween(-days, -1)
-    losses = series.select("portfolio_id", "date", (-F.col("portfolio_return")).alias("loss"))
-    past = losses.withColumn("_past", F.array_sort(F.collect_list("loss").over(before))).where(F.size("_past") == days)
-    aggs = [F.count("*").alias("n_days")]
-    worst = []
-    for q in (0.95, 0.99):
-        k, frac = exact_position(F.lit(days), q)
-        forecast = interpolate(F.get("_past", k.cast("int")), F.get("_past", (k + 1).cast("int")), frac)
-        beyond = F.when(F.col("loss") > forecast, F.col("loss") - forecast)
-        aggs.append(F.count(beyond).alias(f"exceptions_{round(q * 100)}"))
-        worst.append(F.max(beyond).alias(f"worst_excess_{round(q * 100)}"))
-    return past.groupBy("portfolio_id").agg(*aggs, *worst)
+    known = series.where(F.col("portfolio_return").isNotNull())
+    return known.groupBy("portfolio_id").applyInPandas(_exceptions(days), EXCEPTIONS)
 
 
 def event_returns(series: DataFrame, events: DataFrame, rows: int = EVENT_ROWS, span: int = EVENT_SPAN_DAYS) -> DataFrame:

@@ -56,10 +56,10 @@ def fit(x: np.ndarray, k: int = N_STATES, max_iter: int = MAX_ITER, tol: float =
 
 
 def _steps(x: np.ndarray, matrices: np.ndarray) -> np.ndarray:
-    """``x @ matrices`` over the last axis, where the number of states is small."""
-    out = x[..., 0, None] * matrices[..., 0, :]
-    for s in range(1, x.shape[-1]):
-        out += x[..., s, None] * matrices[..., s, :]
+    """``x @ matrices`` with the states on the first axes: ``x`` is ``(k, ...)``, ``matrices`` ``(k, k, ...)``."""
+    out = x[0] * matrices[0]
+    for s in range(1, len(x)):
+        out += x[s] * matrices[s]
     return out
 
 
@@ -69,60 +69,68 @@ def _scan(first: np.ndarray, trans: np.ndarray, b: np.ndarray) -> np.ndarray:
     ``b`` is ``(T, m, k)``. Time is cut into about ``sqrt(T)`` blocks that advance
     together: once from every possible state, which tells how each block maps its
     start to its end, and again from the true starts, chained from those maps.
+    In memory the few states come first and the series last, so that every operation runs over long rows.
     """
     t_len, m, k = b.shape
     size = max(1, math.isqrt(t_len - 1))
     blocks = -(-(t_len - 1) // size)
-    padded = np.ones((blocks * size, m, k))
-    padded[: t_len - 1] = b[1:]
-    steps = np.ascontiguousarray(padded.reshape(blocks, size, m, k).swapaxes(0, 1))
-    ends = np.broadcast_to(np.eye(k), (blocks, m, k, k))
-    logs = np.zeros((blocks, m, k))
+    padded = np.ones((k, blocks * size, m))
+    padded[:, : t_len - 1] = np.moveaxis(b[1:], 2, 0)
+    steps = np.ascontiguousarray(padded.reshape(k, blocks, size, m).transpose(2, 0, 1, 3))
+    moves = np.ascontiguousarray(trans.transpose(1, 2, 0))[:, :, None]
+    # The state now, the state at the block's start, blocks, series.
+    ends = np.broadcast_to(np.eye(k)[:, :, None, None], (k, k, blocks, m))
+    logs = np.zeros((k, blocks, m))
     for e in steps:
-        ends = _steps(ends, trans[:, None]) * e[:, :, None]
-        total = ends.sum(axis=3)
-        ends = ends / total[..., None]
+        ends = _steps(ends[:, None], moves[:, :, None]) * e[:, None]
+        total = ends.sum(axis=0)
+        ends /= total
         logs += np.log(total)
-    starts = np.empty((blocks, m, k))
-    now = first / first.sum(axis=1, keepdims=True)
+    starts = np.empty((k, blocks, m))
+    now = (first / first.sum(axis=1, keepdims=True)).T
     for j in range(blocks):
-        starts[j] = now
-        share = np.log(np.maximum(now, 1e-300)) + logs[j]
-        share = np.exp(share - share.max(axis=1, keepdims=True))
-        now = _steps(share, ends[j])
-        now /= now.sum(axis=1, keepdims=True)
-    out = np.empty((size, blocks, m, k))
+        starts[:, j] = now
+        share = np.log(np.maximum(now, 1e-300)) + logs[:, j]
+        share = np.exp(share - share.max(axis=0))
+        now = _steps(share, ends[:, :, j].swapaxes(0, 1))
+        now /= now.sum(axis=0)
+    out = np.empty((k, t_len, m))
+    out[:, 0] = starts[:, 0]
+    rest = np.empty((k, blocks, size, m))
     now = starts
     for j, e in enumerate(steps):
-        now = _steps(now, trans) * e
-        now /= now.sum(axis=2, keepdims=True)
-        out[j] = now
-    rest = out.swapaxes(0, 1).reshape(blocks * size, m, k)[: t_len - 1]
-    return np.concatenate([starts[:1].reshape(1, m, k), rest])
+        now = _steps(now, moves) * e
+        now /= now.sum(axis=0)
+        rest[:, :, j] = now
+    out[:, 1:] = rest.reshape(k, blocks * size, m)[:, : t_len - 1]
+    return np.moveaxis(out, 0, 2)
 
 
 def _reestimate(xs: np.ndarray, mask: np.ndarray, floor: np.ndarray, start: np.ndarray, trans: np.ndarray, means: np.ndarray,
                 variances: np.ndarray) -> tuple[tuple[np.ndarray, ...], np.ndarray]:
     """One Baum-Welch step for ``(T, m)`` stacked series: new parameters, and the likelihood of the old ones."""
-    maskf = mask[:, :, None].astype(float)
-    d = xs[:, :, None] - means[None]
-    b = np.exp(-0.5 * d * d / variances[None]) / np.sqrt(2 * np.pi * variances[None])
-    b = np.where(mask[:, :, None], np.maximum(b, 1e-300), 1.0)
-    alpha = _scan(start * b[0], trans, b)
-    scale = np.concatenate([(start * b[0]).sum(axis=1)[None], (_steps(alpha[:-1], trans) * b[1:]).sum(axis=2)])
+    d = xs - means.T[:, None]
+    spread = variances.T[:, None]
+    b = np.exp(-0.5 * d * d / spread) / np.sqrt(2 * np.pi * spread)
+    b = np.where(mask, np.maximum(b, 1e-300), 1.0)
+    moves = np.ascontiguousarray(trans.transpose(1, 2, 0))[:, :, None]
+    by_time = np.moveaxis(b, 0, 2)
+    alpha = np.moveaxis(_scan(start * by_time[0], trans, by_time), 2, 0)
+    scale = np.concatenate([(start.T * b[:, 0]).sum(axis=0)[None], (_steps(alpha[:, :-1], moves) * b[:, 1:]).sum(axis=0)])
     # The backward variables times emissions follow the same recursion, from the last step and with transposed transitions.
-    ahead = _scan(b[-1], trans.swapaxes(1, 2), b[::-1])[::-1]
-    beta = np.concatenate([_steps(ahead[1:], trans.swapaxes(1, 2)), np.ones((1, *b.shape[1:]))])
-    gamma = alpha * beta
-    total = gamma.sum(axis=2, keepdims=True)
-    gamma = gamma / total * maskf
-    xi = np.einsum("tmi,tmj->mij", alpha[:-1] / total[:-1], ahead[1:] * maskf[1:]) * trans
+    ahead = np.moveaxis(_scan(by_time[-1], trans.swapaxes(1, 2), by_time[::-1])[::-1], 2, 0)
+    gamma = alpha.copy()
+    gamma[:, :-1] *= _steps(ahead[:, 1:], moves.swapaxes(0, 1))
+    total = gamma.sum(axis=0)
+    gamma *= mask / total
+    before, after = alpha[:, :-1] / total[:-1], ahead[:, 1:] * mask[1:]
+    xi = np.stack([[np.einsum("tm,tm->m", i, j) for j in after] for i in before]).transpose(2, 0, 1) * trans
     new_trans = xi / np.maximum(xi.sum(axis=2, keepdims=True), 1e-300)
-    weight = np.maximum(gamma.sum(axis=0), 1e-300)
-    new_means = (gamma * xs[:, :, None]).sum(axis=0) / weight
-    spread = (gamma * (xs[:, :, None] - new_means[None]) ** 2).sum(axis=0) / weight
+    weight = np.maximum(gamma.sum(axis=1), 1e-300)
+    new_means = (gamma * xs).sum(axis=1) / weight
+    new_variances = (gamma * (xs - new_means[:, None]) ** 2).sum(axis=1) / weight
     loglik = np.where(mask, np.log(scale), 0.0).sum(axis=0)
-    return (gamma[0], new_trans, new_means, np.maximum(spread, floor[:, None])), loglik
+    return (gamma[:, 0].T, new_trans, new_means.T, np.maximum(new_variances.T, floor[:, None])), loglik
 
 
 def fit_many(series: list[np.ndarray], k: int = N_STATES, max_iter: int = MAX_ITER, tol: float = TOLERANCE):

@@ -108,3 +108,9 @@ def test_blocked_recursion_equals_step_by_step():
 
 def test_constant_series_has_finite_parameters():
     assert all(np.isfinite(v).all() for v in H.fit_many([np.full(60, 0.01), np.zeros(55)]))
+
+
+def test_recursion_keeps_the_series_together_in_memory():
+    # Steps over the two or three states of a series at a time would take several times as long.
+    b = np.random.default_rng(4).random((30, 5, 3))
+    assert np.moveaxis(H._scan(b[0], np.full((5, 3, 3), 1 / 3), b), 2, 0).flags.c_contiguous

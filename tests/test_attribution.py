@@ -122,3 +122,14 @@ def test_runs_of_the_past_see_only_earlier_returns(spark):
         run = {r.ticker: r.sigma_w for r in history if r.cutoff == cutoff}
         full = AT.risk_contributions(holdings, returns.where(F.col("date") <= cutoff)).collect()
         assert run == pytest.approx({r.ticker: r.sigma_w for r in full}) and len(run) == 4
+
+
+def test_running_product_equals_that_of_each_stretch():
+    rng = np.random.default_rng(8)
+    x, w = rng.normal(0.001, 0.01, (90, 7)), rng.random(7)
+    growing = AT.GrowingProduct(x, w)
+    for n in (2, 21, 60, 90):
+        product, delta = AT.shrunk_product(x[:n], w)
+        got, same = growing.upto(n)
+        np.testing.assert_allclose(got, product, rtol=1e-9)
+        assert same == pytest.approx(delta, rel=1e-9)

@@ -9,6 +9,7 @@ import pytest
 from riskloom.operators import pairs as PR
 from riskloom.operators.returns import packed_returns, unpacked
 from riskloom.operators.skew import salted_fanout_join
+from riskloom.plans import portfolio
 
 RETURNS = "ticker string, date date, daily_return double"
 
@@ -58,3 +59,11 @@ def test_holder_counts_are_not_broadcast(spark):
     joined = salted_fanout_join(held, values, "ticker", "portfolio_id")
     assert "ResolvedHint (strategy=merge)" in joined._jdf.queryExecution().analyzed().toString()
     assert [tuple(r) for r in joined.collect()] == [("AA", 1, 1.0)]
+
+
+def test_holdings_are_not_broadcast_to_find_their_last_dates(spark):
+    held = spark.createDataFrame([(1, "AA"), (1, "BB")], "portfolio_id long, ticker string")
+    returns = spark.createDataFrame([("AA", dt.date(2024, 1, 2), 0.1), ("BB", dt.date(2024, 1, 3), 0.1)], RETURNS)
+    last = portfolio.last_return_dates(spark, "", returns, held)
+    assert "ResolvedHint (strategy=merge)" in last._jdf.queryExecution().analyzed().toString()
+    assert [tuple(r) for r in last.collect()] == [(1, dt.date(2024, 1, 3))]

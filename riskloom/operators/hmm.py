@@ -264,8 +264,8 @@ def fit_tickers(pdf: pd.DataFrame) -> pd.DataFrame:
     return pd.concat(frames, ignore_index=True)
 
 
-def hmm_fit(returns: DataFrame, vol: DataFrame, tickers_per_group: int = TICKERS_PER_GROUP) -> DataFrame:
-    """Fit every ticker on its returns at the dates that have a volatility row.
+def hmm_fit(returns: DataFrame, vol: DataFrame | None = None, tickers_per_group: int = TICKERS_PER_GROUP) -> DataFrame:
+    """Fit every ticker on its returns, at the dates that have a row in ``vol`` if it is given.
 
     The series are hash-partitioned by ticker, so a partition holds whole
     tickers, each bounded by the calendar, and one task fits all of them in
@@ -277,7 +277,9 @@ def hmm_fit(returns: DataFrame, vol: DataFrame, tickers_per_group: int = TICKERS
     merges partitions by bytes, does not pack this compute-bound work into
     fewer tasks.
     """
-    series = returns.select("ticker", "date", "daily_return").join(vol.select("ticker", "date"), ["ticker", "date"])
+    series = returns.select("ticker", "date", "daily_return")
+    if vol is not None:
+        series = series.join(vol.select("ticker", "date"), ["ticker", "date"])
     # Sized on the return panel alone (a superset of the fitted tickers), so the
     # count does not evaluate the volatility window a second time.
     tickers = returns.select(F.approx_count_distinct("ticker")).first()[0] or 0

@@ -75,20 +75,21 @@ class PriceStore:
     def apply_prices(self, batch: DataFrame) -> DataFrame:
         """Upsert a batch of landed bars; returns the distinct tickers it touched."""
         updates = materialize(newest_bars(batch))
-        self.prices.update(updates, merge_newest)
+        # A first load has nothing to compare its bars with.
+        self.prices.update(updates, merge_newest if self.prices.exists() else lambda stored, new: new)
         return updates.select("ticker").distinct()
 
     def refresh(self, changed: DataFrame) -> None:
         """Recompute returns, volatility and regimes of ``changed`` tickers from their stored history."""
         tickers = materialize(changed.select("ticker").distinct())
         history = self.prices.rows().join(tickers, "ticker", "left_semi")
-        rets = materialize(RT.returns_table(history.select(*P.BAR_COLUMNS)))
+        panel = materialize(RT.with_volatility(RT.returns_table(history.select(*P.BAR_COLUMNS))))
+        rets, vol = panel.drop("rolling_vol"), panel.where("rolling_vol IS NOT NULL")
         anew = lambda stored, new: replace_groups(stored, new, ["ticker"], tickers)
         self.returns.update(rets, anew, recomputed=tickers)
-        vol = materialize(RT.rolling_volatility(rets))
         labelled = R.percentile_regimes(vol)
         if self.hidden_states:
-            states = H.hmm_states(H.hmm_fit(rets, vol)).select("ticker", "date", F.col("state").alias("regime_hmm"))
+            states = H.hmm_states(H.hmm_fit(vol)).select("ticker", "date", F.col("state").alias("regime_hmm"))
             labelled = labelled.join(states, ["ticker", "date"], "left")
         else:
             labelled = labelled.withColumn("regime_hmm", F.lit(None).cast("int"))

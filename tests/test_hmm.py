@@ -9,6 +9,7 @@ import numpy as np
 import pandas as pd
 
 from riskloom.operators import hmm as H
+from riskloom.operators import returns as RT
 
 
 def test_viterbi_matches_brute_force():
@@ -114,3 +115,13 @@ def test_recursion_keeps_the_series_together_in_memory():
     # Steps over the two or three states of a series at a time would take several times as long.
     b = np.random.default_rng(4).random((30, 5, 3))
     assert np.moveaxis(H._scan(b[0], np.full((5, 3, 3), 1 / 3), b), 2, 0).flags.c_contiguous
+
+
+def test_series_chosen_beforehand_need_no_join(spark):
+    r = np.random.default_rng(3).normal(0, 0.01, 120)
+    start = dt.date(2024, 1, 1)
+    returns = spark.createDataFrame([("AA", start + dt.timedelta(i), float(v)) for i, v in enumerate(r)], "ticker string, date date, daily_return double")
+    panel = RT.with_volatility(returns).where("rolling_vol IS NOT NULL")
+    alone = H.hmm_states(H.hmm_fit(panel))
+    assert sorted(alone.collect()) == sorted(H.hmm_states(H.hmm_fit(returns, RT.rolling_volatility(returns))).collect())
+    assert alone.count() == 91 and "Join" not in alone._jdf.queryExecution().optimizedPlan().toString()

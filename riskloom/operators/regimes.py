@@ -85,17 +85,14 @@ def latest_per_ticker(regimes: DataFrame) -> DataFrame:
 def latest_regime(regimes: DataFrame) -> DataFrame:
     """On the greatest date: the largest label group (NULL is a group) and its mean volatility.
 
-    Ties go to the non-NULL label first in byte order, NULL last.
+    Ties go to the non-NULL label first in byte order, NULL last. All dates are
+    grouped, a few rows each, so that the labelled rows are worked out only once.
     """
-    last_day = regimes.select(F.max("date")).scalar()
-    day = regimes.where(F.col("date") == last_day)
-    groups = day.groupBy("date", "regime").agg(
+    groups = regimes.where(F.col("date").isNotNull()).groupBy("date", "regime").agg(
         F.count("*").alias("ticker_count"), F.avg("rolling_vol").alias("market_vol")
     )
-    w = Window.orderBy(F.desc("ticker_count"), F.asc_nulls_last("regime"))
-    return groups.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").select(
-        "date", "regime", "market_vol", "ticker_count"
-    )
+    first = groups.orderBy(F.desc("date"), F.desc("ticker_count"), F.asc_nulls_last("regime")).limit(1)
+    return first.select("date", "regime", "market_vol", "ticker_count")
 
 
 def sector_regime_exposure(regimes: DataFrame, stocks: DataFrame) -> DataFrame:

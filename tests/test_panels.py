@@ -32,3 +32,11 @@ def test_judged_closes_give_the_returns_of_whole_bars(spark):
 def test_only_one_number_a_bar_is_moved(spark, odd):
     plan = market.returns(spark, odd)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("max_by(") == 1
+
+
+def test_latest_regime_labels_rows_once(spark):
+    first, last = dt.date(2024, 1, 1), dt.date(2024, 1, 2)
+    rows = [(first, "AA", 0.9, "Stress"), (last, "AA", 0.1, "Normal"), (last, "BB", 0.3, "Normal"), (last, "CC", 0.5, None), (last, "DD", 0.5, None)]
+    latest = R.latest_regime(spark.createDataFrame(rows, "date date, ticker string, rolling_vol double, regime string"))
+    assert [tuple(r) for r in latest.collect()] == [(last, "Normal", pytest.approx(0.2), 2)]
+    assert latest._jdf.queryExecution().optimizedPlan().toString().count("Aggregate") == 1

@@ -114,16 +114,18 @@ def _month_ends(pdf: pd.DataFrame) -> pd.DataFrame:
     return out
 
 
-def month_end_risk(series: DataFrame, daily: DataFrame) -> DataFrame:
+def month_end_risk(series: DataFrame, daily: DataFrame | None = None) -> DataFrame:
     """The risk summary as a run at each month's last date would have given it, with that ``cutoff``.
 
     ``series`` has each portfolio on every date of one calendar, ``daily`` the dates on which some
-    holding has a return: they date a run's row, and a portfolio takes part from its first one on.
+    holding has a return (by default those that ``series`` marks as ``traded``): they date a run's row,
+    and a portfolio takes part from its first one on.
     A portfolio's days are read once; its losses are kept in order, so that each month's quantiles are looked up.
     """
-    traded = daily.select("portfolio_id", "date", F.lit(True).alias("traded"))
-    days = series.join(traded, ["portfolio_id", "date"], "left").na.fill(False, ["traded"])
-    return days.groupBy("portfolio_id").applyInPandas(_month_ends, HISTORY)
+    if daily is not None:
+        traded = daily.select("portfolio_id", "date", F.lit(True).alias("traded"))
+        series = series.join(traded, ["portfolio_id", "date"], "left").na.fill(False, ["traded"])
+    return series.groupBy("portfolio_id").applyInPandas(_month_ends, HISTORY)
 
 
 def track_record(history: DataFrame, returns: DataFrame) -> DataFrame:

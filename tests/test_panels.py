@@ -34,6 +34,19 @@ def test_only_one_number_a_bar_is_moved(spark, odd):
     assert plan.count("max_by(") == 1
 
 
+def test_series_covers_the_calendar_without_joining_it(spark):
+    jan, feb = dt.date(2024, 1, 31), dt.date(2024, 2, 1)
+    returns = spark.createDataFrame([("AA", jan, 0.1), ("BB", feb, 0.2), ("CC", feb, None)], "ticker string, date date, daily_return double")
+    held = spark.createDataFrame([(1, "AA", 0.5), (1, "BB", 0.5), (2, "AA", 1.0), (3, "CC", 1.0), (4, "NONE", 1.0)], "portfolio_id long, ticker string, weight double")
+    series = PF.return_series(held, returns, block_holdings=2)
+    got = {(r.portfolio_id, r.date): (r.portfolio_return, r.traded) for r in series.collect()}
+    assert got == {
+        (1, jan): (pytest.approx(0.05), True), (1, feb): (pytest.approx(0.1), True), (2, jan): (0.1, True), (2, feb): (0.0, False),
+        (3, jan): (0.0, False), (3, feb): (0.0, True),
+    }
+    assert "Explode" not in series._jdf.queryExecution().analyzed().toString()
+
+
 def test_latest_regime_labels_rows_once(spark):
     first, last = dt.date(2024, 1, 1), dt.date(2024, 1, 2)
     rows = [(first, "AA", 0.9, "Stress"), (last, "AA", 0.1, "Normal"), (last, "BB", 0.3, "Normal"), (last, "CC", 0.5, None), (last, "DD", 0.5, None)]

@@ -29,8 +29,9 @@ def test_judged_closes_give_the_returns_of_whole_bars(spark):
     assert len(expected) == 3 and sorted(slim.collect()) == expected
 
 
-def test_only_one_number_a_bar_is_moved(spark, odd):
-    plan = market.returns(spark, odd)._jdf.queryExecution().optimizedPlan().toString()
+def test_only_one_number_a_bar_is_moved(spark, tmp_path):
+    spark.createDataFrame([(1, "AA", dt.date(2024, 1, 1), 1.0, 1.0, 1.0, 1.0, 1.0, 5)], BARS).write.parquet(f"{tmp_path}/price_bars.parquet")
+    plan = market.returns(spark, str(tmp_path))._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("max_by(") == 1
 
 

@@ -12,6 +12,7 @@ by ascending variance, parameters included, so reruns give identical output.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -23,7 +24,9 @@ MIN_ROWS = 50
 MAX_ITER = 200
 # Stop when the log-likelihood gain falls below this (the customary Baum-Welch default).
 TOLERANCE = 1e-2
-TICKERS_PER_GROUP = 64
+TICKERS_PER_GROUP = 256
+# So many series fill numpy's operations by themselves, without several blocks of time beside each other.
+WIDE_SERIES = 64
 
 HMM_SCHEMA = (
     "ticker string, date date, state int, state_mean double, state_variance double, "
@@ -66,7 +69,30 @@ def _steps(x: np.ndarray, matrices: np.ndarray) -> np.ndarray:
 def _scan(first: np.ndarray, trans: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Normalised ``a[t] = (a[t-1] @ trans) * b[t]`` with ``a[0] = first``, for many series at once.
 
-    ``b`` is ``(T, m, k)``. Time is cut into about ``sqrt(T)`` blocks that advance
+    ``b`` is ``(T, m, k)``. Blocks of time take four times the arithmetic, so they are for few series.
+    """
+    return _scan_by_step(first, trans, b) if b.shape[1] >= WIDE_SERIES else _scan_in_blocks(first, trans, b)
+
+
+def _scan_by_step(first: np.ndarray, trans: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """``_scan``, one point in time after the other."""
+    out = np.ascontiguousarray(b.swapaxes(1, 2))
+    moves = np.ascontiguousarray(trans.transpose(1, 2, 0))
+    out[0] = (first / first.sum(axis=1, keepdims=True)).T
+    now, products, total = out[0], np.empty_like(moves), np.empty(len(first))
+    for following in out[1:]:
+        np.multiply(now[:, None], moves, out=products)
+        following *= np.add.reduce(products, axis=0)
+        np.add.reduce(following, axis=0, out=total)
+        following /= total
+        now = following
+    return out.swapaxes(1, 2)
+
+
+def _scan_in_blocks(first: np.ndarray, trans: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """``_scan`` with several points in time at once.
+
+    Time is cut into about ``sqrt(T)`` blocks that advance
     together: once from every possible state, which tells how each block maps its
     start to its end, and again from the true starts, chained from those maps.
     In memory the few states come first and the series last, so that every operation runs over long rows.
@@ -206,12 +232,8 @@ def viterbi_many(series: list[np.ndarray], start: np.ndarray, trans: np.ndarray,
     return [paths[: lens[i], i].copy() for i in range(m)]
 
 
-def _empty() -> pd.DataFrame:
-    return pd.DataFrame(columns=["ticker", "date", "state", "state_mean", "state_variance", "kind", "transition", "start_prob"])
-
-
-def fit_tickers(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Fit every ticker in a group of tickers: state rows per date plus one parameter row per state."""
+def fit_tickers(pdf: pd.DataFrame, decode: bool = True) -> Iterator[pd.DataFrame]:
+    """Fit every ticker in a group of tickers: one parameter row per state, and a state row per date if they are decoded."""
     k = N_STATES
     pdf = pdf.sort_values(["ticker", "date"])
     names, dates, series = [], [], []
@@ -222,57 +244,51 @@ def fit_tickers(pdf: pd.DataFrame) -> pd.DataFrame:
             dates.append(g["date"].to_numpy())
             series.append(x)
     if not series:
-        return _empty()
+        return
     starts, transes, meanses, varses, _ = fit_many(series, k)
     # Renumber each ticker's states by ascending variance, then decode all paths in one pass.
     orders = np.argsort(varses, axis=1, kind="stable")
     rows = np.arange(len(series))[:, None]
     starts, meanses, varses = starts[rows, orders], meanses[rows, orders], varses[rows, orders]
     transes = transes[rows[:, :, None], orders[:, :, None], orders[:, None, :]]
-    paths = viterbi_many(series, starts, transes, meanses, varses)
-    frames = []
-    for i, ticker in enumerate(names):
-        start, trans, means, variances, path = starts[i], transes[i], meanses[i], varses[i], paths[i]
-        frames.append(
-            pd.DataFrame(
-                {
-                    "ticker": ticker,
-                    "date": dates[i],
-                    "state": path.astype(np.int32),
-                    "state_mean": means[path],
-                    "state_variance": variances[path],
-                    "kind": "state",
-                    "transition": None,
-                    "start_prob": np.nan,
-                }
-            )
-        )
-        frames.append(
-            pd.DataFrame(
-                {
-                    "ticker": ticker,
-                    "date": None,
-                    "state": np.arange(k, dtype=np.int32),
-                    "state_mean": means,
-                    "state_variance": variances,
-                    "kind": "param",
-                    "transition": [list(row) for row in trans],
-                    "start_prob": start,
-                }
-            )
-        )
-    return pd.concat(frames, ignore_index=True)
-
-
-def hmm_fit(returns: DataFrame, vol: DataFrame | None = None, tickers_per_group: int = TICKERS_PER_GROUP) -> DataFrame:
+    tickers = np.array(names, dtype=object)
+    yield pd.DataFrame({
+        "ticker": np.repeat(tickers, k),
+        "date": None,
+        "state": np.tile(np.arange(k, dtype=np.int32), len(series)),
+        "state_mean": meanses.ravel(),
+        "state_variance": varses.ravel(),
+        "kind": "param",
+        "transition": list(transes.reshape(-1, k)),
+        "start_prob": starts.ravel(),
+    })
+    if decode:
+        path = np.concatenate(viterbi_many(series, starts, transes, meanses, varses))
+        each = np.repeat(np.arange(len(series)), [len(x) for x in series])
+        yield pd.DataFrame({
+            "ticker": tickers[each],
+            "date": np.concatenate(dates),
+            "state": path.astype(np.int32),
+            "state_mean": meanses[each, path],
+            "state_variance": varses[each, path],
+            "kind": "state",
+            "transition": None,
+            "start_prob": np.nan,
+        })
+
+
+def hmm_fit(returns: DataFrame, vol: DataFrame | None = None, tickers_per_group: int = TICKERS_PER_GROUP,
+            decode: bool = True) -> DataFrame:
     """Fit every ticker on its returns, at the dates that have a row in ``vol`` if it is given.
 
+    Without ``decode`` there are only the parameters, for uses that need no state per day.
+
     The series are hash-partitioned by ticker, so a partition holds whole
     tickers, each bounded by the calendar, and one task fits all of them in
     a single vectorised pass. A task's cost is set by its slowest series'
-    iteration count more than by its size, so there are at least as many
-    partitions as task slots (one wave on a small universe) and at most
-    about ``tickers_per_group`` tickers per partition (bounded tasks on a
+    iteration count more than by its size, so the partitions fill
+    whole waves of task slots (one on a small universe) and have at most
+    about ``tickers_per_group`` tickers each (bounded tasks on a
     large one). The count is given explicitly, so adaptive execution, which
     merges partitions by bytes, does not pack this compute-bound work into
     fewer tasks.
@@ -284,15 +300,15 @@ def hmm_fit(returns: DataFrame, vol: DataFrame | None = None, tickers_per_group:
     # count does not evaluate the volatility window a second time.
     tickers = returns.select(F.approx_count_distinct("ticker")).first()[0] or 0
     slots = returns.sparkSession.sparkContext.defaultParallelism
-    groups = max(1, min(tickers, max(slots, math.ceil(tickers / tickers_per_group))))
-    return series.repartition(groups, "ticker").mapInPandas(_fit_partition, HMM_SCHEMA)
+    groups = max(1, min(tickers, slots * math.ceil(tickers / (slots * tickers_per_group))))
 
+    def fit_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Fit the whole tickers of one partition (its Arrow batches joined)."""
+        frames = [b for b in batches if len(b)]
+        if frames:
+            yield from fit_tickers(pd.concat(frames, ignore_index=True), decode)
 
-def _fit_partition(batches):
-    """Fit the whole tickers of one partition (its Arrow batches joined)."""
-    frames = [b for b in batches if len(b)]
-    if frames:
-        yield fit_tickers(pd.concat(frames, ignore_index=True))
+    return series.repartition(groups, "ticker").mapInPandas(fit_partition, HMM_SCHEMA)
 
 
 def hmm_states(fitted: DataFrame) -> DataFrame:

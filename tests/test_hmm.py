@@ -125,3 +125,18 @@ def test_series_chosen_beforehand_need_no_join(spark):
     alone = H.hmm_states(H.hmm_fit(panel))
     assert sorted(alone.collect()) == sorted(H.hmm_states(H.hmm_fit(returns, RT.rolling_volatility(returns))).collect())
     assert alone.count() == 91 and "Join" not in alone._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_many_series_advance_step_by_step_as_in_blocks():
+    rng = np.random.default_rng(3)
+    first, trans, b = rng.random((70, 3)), rng.random((70, 3, 3)), rng.random((41, 70, 3))
+    np.testing.assert_allclose(H._scan_by_step(first, trans, b), H._scan_in_blocks(first, trans, b), rtol=1e-12)
+
+
+def test_parameters_without_decoding_are_the_same(spark):
+    rng = np.random.default_rng(4)
+    rows = [("A", dt.date(2024, 1, 1) + dt.timedelta(i), float(r)) for i, r in enumerate(rng.normal(0, 0.01, 80))]
+    returns = spark.createDataFrame(rows, "ticker string, date date, daily_return double")
+    alone = H.hmm_fit(returns, decode=False)
+    assert H.hmm_states(alone).count() == 0
+    assert sorted(H.hmm_params(alone).collect()) == sorted(H.hmm_params(H.hmm_fit(returns)).collect())

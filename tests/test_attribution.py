@@ -104,6 +104,27 @@ def test_wide_portfolio_spread_over_tasks_equals_one_task(spark):
             assert tuple(got)[2:6] == pytest.approx(tuple(r)[2:6], rel=1e-9), key
 
 
+@pytest.mark.parametrize("block", [3, 1000])
+def test_sums_of_years_equal_all_returns_in_one_task(spark, block):
+    returns = panel(spark, 8, 800, 6).where("ticker <> 'T007' OR date < '2024-01-01'")
+    rows = [(1, f"T{i:03d}", 0.2) for i in range(5)] + [(2, f"T{i:03d}", 0.25) for i in (6, 3, 5, 7)] + [(3, "T001", 1.0), (4, "T001", 0.5), (4, "NONE", 0.5)]
+    holdings = spark.createDataFrame(rows, "portfolio_id long, ticker string, weight double")
+    one = {(r.portfolio_id, r.ticker): r for r in AT.grouped_contributions(AT.holding_returns(holdings, returns), 252).collect()}
+    summed = {(r.portfolio_id, r.ticker): r for r in AT.summed_contributions(holdings, returns, 252, block).collect()}
+    assert one.keys() == summed.keys() and len(one) == 11
+    for key, r in one.items():
+        assert (summed[key].status, summed[key].n_dates) == (r.status, r.n_dates)
+        if r.status == "ok":
+            assert tuple(summed[key])[2:6] == pytest.approx(tuple(r)[2:6], rel=1e-9), key
+
+
+def test_returns_travel_once_a_block_not_once_a_holding(spark):
+    returns = panel(spark, 3, 5, 7)
+    holdings = spark.createDataFrame([(i, f"T{t:03d}", 0.5) for i in range(50) for t in (1, 2)], "portfolio_id long, ticker string, weight double")
+    plan = AT.risk_contributions(holdings, returns)._jdf.queryExecution().analyzed().toString()
+    assert "_salt" not in plan and "FlatMapCoGroupsInArrow" in plan
+
+
 @pytest.mark.parametrize("shape", [(30, 8), (8, 30)])
 def test_product_without_the_matrix_equals_the_matrix(shape):
     rng = np.random.default_rng(3)

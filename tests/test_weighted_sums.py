@@ -24,3 +24,10 @@ def test_returns_do_not_travel_to_every_holding(spark):
     returns = spark.createDataFrame([("AA", dt.date(2024, 1, 31), 0.1)], RETURNS)
     plan = PF.weighted_returns(spark.createDataFrame([(1, "AA", 1.0)], HOLDINGS), returns)._jdf.queryExecution().analyzed().toString()
     assert "FlatMapCoGroupsInArrow" in plan and "Join Inner" not in plan.replace("Join Cross", "")
+
+
+def test_holdings_travel_as_one_row_a_portfolio(spark):
+    rows = [(1, "AA", 0.5), (1, "BB", None), (2, "BB", 1.0)]
+    packed = PF.packed_holdings(spark.createDataFrame(rows, HOLDINGS))
+    assert packed.count() == 2
+    assert sorted(tuple(r.values()) for r in PF.unpacked_holdings(packed.toArrow()).to_pylist()) == rows

@@ -22,12 +22,15 @@ def ticker_thresholds(vol: DataFrame) -> DataFrame:
     return grouped_quantiles(vol, ["ticker"], "rolling_vol", [LOWER, UPPER], ["lower", "upper"])
 
 
-def percentile_regimes(vol: DataFrame) -> DataFrame:
-    """Label each row against its own ticker's thresholds (a value on a threshold goes up)."""
+def with_regimes(vol: DataFrame) -> DataFrame:
+    """Every row and beside it its ``regime`` by its own ticker's thresholds (a value on a threshold goes up), NULL without volatility."""
     labelled = quantile_columns(vol, ["ticker"], "rolling_vol", [LOWER, UPPER], ["_lower", "_upper"])
-    return labelled.select(
-        "date", "ticker", "rolling_vol", regime_label("rolling_vol", "_lower", "_upper").alias("regime")
-    )
+    return labelled.withColumn("regime", regime_label("rolling_vol", "_lower", "_upper")).drop("_lower", "_upper")
+
+
+def percentile_regimes(vol: DataFrame) -> DataFrame:
+    """``with_regimes`` with the columns of the volatility table alone."""
+    return with_regimes(vol).select("date", "ticker", "rolling_vol", "regime")
 
 
 def global_thresholds(vol: DataFrame) -> DataFrame:

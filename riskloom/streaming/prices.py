@@ -83,17 +83,17 @@ class PriceStore:
         """Recompute returns, volatility and regimes of ``changed`` tickers from their stored history."""
         tickers = materialize(changed.select("ticker").distinct())
         history = self.prices.rows().join(tickers, "ticker", "left_semi")
-        panel = materialize(RT.with_volatility(RT.returns_table(history.select(*P.BAR_COLUMNS))))
-        rets, vol = panel.drop("rolling_vol"), panel.where("rolling_vol IS NOT NULL")
+        # Labels need the same rows in the same place as volatility, so one written panel has all three.
+        panel = materialize(R.with_regimes(RT.with_volatility(RT.returns_table(history.select(*P.BAR_COLUMNS)))))
+        rets, labelled = panel.select(*RETURNS_SCHEMA.names), panel.where("rolling_vol IS NOT NULL")
         anew = lambda stored, new: replace_groups(stored, new, ["ticker"], tickers)
         self.returns.update(rets, anew, recomputed=tickers)
-        labelled = R.percentile_regimes(vol)
         if self.hidden_states:
-            states = H.hmm_states(H.hmm_fit(vol)).select("ticker", "date", F.col("state").alias("regime_hmm"))
-            labelled = labelled.join(states, ["ticker", "date"], "left")
+            states = H.hmm_states(H.hmm_fit(labelled)).select("ticker", "date", F.col("state").alias("regime_hmm"))
+            labelled = materialize(labelled.join(states, ["ticker", "date"], "left").select(*VOL_SCHEMA.names))
         else:
             labelled = labelled.withColumn("regime_hmm", F.lit(None).cast("int"))
-        self.volatility.update(materialize(labelled.select(*VOL_SCHEMA.names)), anew, recomputed=tickers)
+        self.volatility.update(labelled.select(*VOL_SCHEMA.names), anew, recomputed=tickers)
 
     def table(self, name: str) -> DataFrame:
         t = {"daily_prices": self.prices, "returns": self.returns, "volatility": self.volatility}[name]

@@ -3,12 +3,14 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import types as T
 
 from riskloom.operators import portfolio as PF
 from riskloom.operators import prices as P
 from riskloom.operators import regimes as R
 from riskloom.operators import returns as RT
 from riskloom.plans import market
+from riskloom.sinks.store import BucketedTable
 
 BARS = "ingest_seq long, ticker string, date date, open double, high double, low double, close double, adj_close double, volume long"
 
@@ -54,3 +56,18 @@ def test_latest_regime_labels_rows_once(spark):
     latest = R.latest_regime(spark.createDataFrame(rows, "date date, ticker string, rolling_vol double, regime string"))
     assert [tuple(r) for r in latest.collect()] == [(last, "Normal", pytest.approx(0.2), 2)]
     assert latest._jdf.queryExecution().optimizedPlan().toString().count("Aggregate") == 1
+
+
+def test_one_panel_has_returns_volatility_and_regimes(spark):
+    days = [dt.date(2024, 1, 1) + dt.timedelta(i) for i in range(40)]
+    returns = spark.createDataFrame([("AA", d, (-1) ** i * i / 1000) for i, d in enumerate(days)], "ticker string, date date, daily_return double")
+    panel = R.with_regimes(RT.with_volatility(returns)).collect()
+    assert len(panel) == 40 and sum(r.regime is None for r in panel) == 29
+    alone = R.percentile_regimes(RT.rolling_volatility(returns)).collect()
+    assert sorted((r.date, r.regime) for r in panel if r.regime) == sorted((r.date, r.regime) for r in alone)
+
+
+def test_a_table_never_written_costs_no_join(spark, tmp_path):
+    store = BucketedTable(spark, f"{tmp_path}/none", T.StructType().add("ticker", "string").add("v", "double"), "ticker")
+    plan = store.rows().join(spark.range(3).selectExpr("string(id) AS ticker"), "ticker", "left_anti")._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan and store.rows().count() == 0
